@@ -60,17 +60,17 @@ def with_decoded(df: DataFrame, jwt_col: str, prefix: str = "_c_") -> DataFrame:
     def c(name):
         return F.col(p + name)
 
-    df = df.withColumn(p + "parts", F.split(F.coalesce(F.col(jwt_col), F.lit("")), r"\.", -1))
-    df = (df.withColumn(p + "hb", b64url_decode(F.get(c("parts"), 0)))
-          .withColumn(p + "pb", b64url_decode(F.get(c("parts"), 1)))
-          .withColumn(p + "sig", b64url_decode(F.get(c("parts"), 2))))
-    df = (df.withColumn(p + "hv", F.try_parse_json(c("hb").cast("string")))
-          .withColumn(p + "pv", F.try_parse_json(c("pb").cast("string"))))
-    df = df.withColumn(p + "kinds", F.struct(
+    df = df.withColumns({p + "parts": F.split(F.coalesce(F.col(jwt_col), F.lit("")), r"\.", -1)})
+    df = df.withColumns({p + "hb": b64url_decode(F.get(c("parts"), 0)),
+                         p + "pb": b64url_decode(F.get(c("parts"), 1)),
+                         p + "sig": b64url_decode(F.get(c("parts"), 2))})
+    df = df.withColumns({p + "hv": F.try_parse_json(c("hb").cast("string")),
+                         p + "pv": F.try_parse_json(c("pb").cast("string"))})
+    df = df.withColumns({p + "kinds": F.struct(
         F.schema_of_variant(c("hv")).alias("header"), F.schema_of_variant(c("pv")).alias("payload"),
         _kind(c("hv"), "$.alg").alias("alg"),
         *[_kind(c("pv"), f"$.{k}").alias(k) for k in ("iss", "exp", "nbf", "iat", "userID",
-                                                       "isEmailVerified")]))
+                                                       "isEmailVerified")])})
 
     def k(name):
         return F.col(p + "kinds")[name]
@@ -96,16 +96,17 @@ def with_decoded(df: DataFrame, jwt_col: str, prefix: str = "_c_") -> DataFrame:
     def claim(name, path, typ):
         return F.when(~_absent(k(name)), F.try_variant_get(c("pv"), path, typ))
 
-    return (df.withColumn(p + "malformed", ~well_formed)
-            .withColumn(p + "alg_ok", alg_ok)
-            .withColumn(p + "signing_input", F.concat(F.get(c("parts"), 0), F.lit("."), F.get(c("parts"), 1)))
-            .withColumn(p + "iss", claim("iss", "$.iss", "string"))
-            .withColumn(p + "exp", claim("exp", "$.exp", "double"))
-            .withColumn(p + "nbf", claim("nbf", "$.nbf", "double"))
-            .withColumn(p + "iat", claim("iat", "$.iat", "double"))
-            .withColumn(p + "user_id", claim("userID", "$.userID", "bigint"))
-            .withColumn(p + "is_email_verified", claim("isEmailVerified", "$.isEmailVerified", "boolean"))
-            .drop(p + "parts", p + "hb", p + "pb", p + "hv", p + "pv", p + "kinds"))
+    return df.withColumns({
+        p + "malformed": ~well_formed,
+        p + "alg_ok": alg_ok,
+        p + "signing_input": F.concat(F.get(c("parts"), 0), F.lit("."), F.get(c("parts"), 1)),
+        p + "iss": claim("iss", "$.iss", "string"),
+        p + "exp": claim("exp", "$.exp", "double"),
+        p + "nbf": claim("nbf", "$.nbf", "double"),
+        p + "iat": claim("iat", "$.iat", "double"),
+        p + "user_id": claim("userID", "$.userID", "bigint"),
+        p + "is_email_verified": claim("isEmailVerified", "$.isEmailVerified", "boolean"),
+    }).drop(p + "parts", p + "hb", p + "pb", p + "hv", p + "pv", p + "kinds")
 
 
 def first_failure(prefix: str, ts_seconds: Column, issuer: Column,

@@ -53,15 +53,17 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     """
     r = distinct_requests(requests.select("seq", "endpoint", "body"))
     r = _members(r)
+    cols = {}
     for f in ALL_FIELDS:
         expected = F.col("endpoint").isin(*[e for e, fs in ENDPOINT_FIELDS.items() if f in fs])
         kind = _kind_name(F.col(f"_k_{f}"))
         text = F.when(F.col(f"_k_{f}") == "STRING", F.try_variant_get(F.col(f"_v_{f}"), "$", "string"))
-        r = (r.withColumn(f"_{f}_pos", F.when(expected & kind.isNotNull(),
-                                              F.array_position(F.col("_keys"), F.col(f"_lk_{f}"))))
-             .withColumn(f"_{f}_kind", kind)
-             .withColumn(f"_{f}_missing", expected & (F.coalesce(text, F.lit("")) == ""))
-             .withColumn(f"_{f}", F.when(expected, text)))
+        cols[f"_{f}_pos"] = F.when(expected & kind.isNotNull(),
+                                   F.array_position(F.col("_keys"), F.col(f"_lk_{f}")))
+        cols[f"_{f}_kind"] = kind
+        cols[f"_{f}_missing"] = expected & (F.coalesce(text, F.lit("")) == "")
+        cols[f"_{f}"] = F.when(expected, text)
+    r = r.withColumns(cols)
     wrong = F.array_sort(F.array_compact(F.array(*[
         F.when(F.col(f"_{f}_pos").isNotNull(),
                F.struct(F.col(f"_{f}_pos").alias("pos"), F.lit(f).alias("field"),
@@ -85,16 +87,13 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 def _members(r: DataFrame) -> DataFrame:
     """Add the body's keys in order, and per field the last matching key, its value and type."""
-    r = r.withColumn("_v", F.try_parse_json(F.col("body"))).withColumn(
-        "_keys", F.json_object_keys(F.col("body")))
-    r = (r.withColumn("_obj", F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False)))
-         .withColumn("_m", F.try_variant_get(F.col("_v"), "$", "map<string,variant>")))
-    for f in ALL_FIELDS:
-        r = r.withColumn(f"_lk_{f}", _last_key_for(F.col("_keys"), f))
-    for f in ALL_FIELDS:
-        r = r.withColumn(f"_v_{f}", F.try_element_at(F.col("_m"), F.col(f"_lk_{f}")))
-    for f in ALL_FIELDS:
-        r = r.withColumn(f"_k_{f}", F.schema_of_variant(F.col(f"_v_{f}")))
+    r = r.withColumns({"_v": F.try_parse_json(F.col("body")), "_keys": F.json_object_keys(F.col("body"))})
+    r = r.withColumns({
+        "_obj": F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False)),
+        "_m": F.try_variant_get(F.col("_v"), "$", "map<string,variant>"),
+        **{f"_lk_{f}": _last_key_for(F.col("_keys"), f) for f in ALL_FIELDS}})
+    r = r.withColumns({f"_v_{f}": F.try_element_at(F.col("_m"), F.col(f"_lk_{f}")) for f in ALL_FIELDS})
+    r = r.withColumns({f"_k_{f}": F.schema_of_variant(F.col(f"_v_{f}")) for f in ALL_FIELDS})
     return r
 
 
@@ -105,10 +104,12 @@ def lenient_fields(requests: DataFrame) -> DataFrame:
     short password is a validation failure even in a body with other faults.
     """
     out = _members(requests)
+    cols = {}
     for f in ALL_FIELDS:
         kind = F.col(f"_k_{f}")
         scalar = kind.isNotNull() & ~kind.startswith("ARRAY") & ~kind.startswith("OBJECT") & (kind != "VOID")
-        out = out.withColumn(f"v_{f}", F.when(scalar, F.try_variant_get(F.col(f"_v_{f}"), "$", "string")))
+        cols[f"v_{f}"] = F.when(scalar, F.try_variant_get(F.col(f"_v_{f}"), "$", "string"))
+    out = out.withColumns(cols)
     return out.drop(*[c for c in out.columns if c.startswith("_")])
 
 

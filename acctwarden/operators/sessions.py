@@ -49,12 +49,12 @@ def check_tokens(presented: DataFrame, signing_keys: DataFrame, jwt_col: str = "
     j = j.withColumn("reason", jwt.first_failure("_c_", epoch_seconds(F.col(ts_col)), F.col("issuer"),
                                                  F.col("ipad"), F.col("opad")))
     valid = F.col("reason").isNull()
-    return (j.withColumn("valid", valid)
-            .withColumn("claim_user_id", F.when(valid, F.coalesce(F.col("_c_user_id"), F.lit(0))))
-            .withColumn("claim_verified",
-                        F.when(valid, F.coalesce(F.col("_c_is_email_verified"), F.lit(False))))
-            .withColumn("claim_exp", F.when(valid, F.col("_c_exp").cast("long")))
-            .drop(*[c for c in j.columns if c.startswith("_c_")], "issuer", "ttl_seconds", "ipad", "opad"))
+    return j.withColumns({
+        "valid": valid,
+        "claim_user_id": F.when(valid, F.coalesce(F.col("_c_user_id"), F.lit(0))),
+        "claim_verified": F.when(valid, F.coalesce(F.col("_c_is_email_verified"), F.lit(False))),
+        "claim_exp": F.when(valid, F.col("_c_exp").cast("long")),
+    }).drop(*[c for c in j.columns if c.startswith("_c_")], "issuer", "ttl_seconds", "ipad", "opad")
 
 
 def audit_sessions(presented: DataFrame, signing_keys: DataFrame) -> DataFrame:
@@ -84,10 +84,10 @@ def authorize(requests: DataFrame, signing_keys: DataFrame, require_verified: bo
     cut = F.instr(F.coalesce(h, F.lit("")), " ")
     scheme = F.when(cut > 0, F.substr(h, F.lit(1), cut - 1))
     rest = F.when(cut > 0, F.substr(h, cut + 1, F.lit(1 << 30)))
-    r = (requests.withColumn("_missing", h.isNull() | (h == ""))
-         .withColumn("_malformed", (cut == 0) | (F.lower(scheme) != "bearer"))
-         .withColumn("_bearer", F.when(~F.col("_missing") & ~F.col("_malformed"), rest))
-         .withColumn("_kind", F.lit("access")))
+    missing = h.isNull() | (h == "")
+    malformed = (cut == 0) | (F.lower(scheme) != "bearer")
+    r = requests.withColumns({"_missing": missing, "_malformed": malformed,
+                              "_bearer": F.when(~missing & ~malformed, rest), "_kind": F.lit("access")})
     c = check_tokens(r, signing_keys, jwt_col="_bearer", kind_col="_kind")
     outcome = (F.when(F.col("_missing"), F.lit("header_missing"))
                .when(F.col("_malformed"), F.lit("header_malformed"))
@@ -96,9 +96,9 @@ def authorize(requests: DataFrame, signing_keys: DataFrame, require_verified: bo
         outcome = outcome.when(~F.col("claim_verified"), F.lit("unverified"))
     outcome = outcome.otherwise(F.lit("ok"))
     ok = F.col("auth_outcome") == "ok"
-    return (c.withColumn("auth_outcome", outcome)
-            .withColumn("auth_user_id", F.when(ok, F.col("claim_user_id")))
-            .withColumn("auth_verified", F.when(ok, F.col("claim_verified")))
+    c = c.withColumns({"auth_outcome": outcome})
+    return (c.withColumns({"auth_user_id": F.when(ok, F.col("claim_user_id")),
+                           "auth_verified": F.when(ok, F.col("claim_verified"))})
             .drop("_missing", "_malformed", "_bearer", "_kind", "reason", "valid",
                   "claim_user_id", "claim_verified", "claim_exp"))
 

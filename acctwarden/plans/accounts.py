@@ -176,8 +176,16 @@ def decide_logins(logins: DataFrame, users: DataFrame, hasher=None) -> DataFrame
 
     Only rows that matched an account reach the hasher.
     """
+    return _decide_logins(distinct_requests(logins.select("seq", "ts", "email", "password")), users, hasher)
+
+
+def decide_logins_stream(logins: DataFrame, users: DataFrame, hasher=None) -> DataFrame:
+    """``decide_logins`` for a stream already deduplicated on seq (stream-static join)."""
+    return _decide_logins(logins.select("seq", "ts", "email", "password"), users, hasher)
+
+
+def _decide_logins(r: DataFrame, users: DataFrame, hasher=None) -> DataFrame:
     hasher = hasher or TestHasher()
-    r = distinct_requests(logins.select("seq", "ts", "email", "password"))
     r = r.withColumn("details", V.login_details(F.col("email"), F.col("password"))).withColumn(
         "_valid", F.size("details") == 0)
     acct = users.select(F.col("email").alias("_aemail"), F.col("id").alias("_aid"),
@@ -306,7 +314,10 @@ def process_request_log(requests: DataFrame, users: DataFrame, tokens: DataFrame
     parsed = rq.parse_requests(r).select(
         "seq", F.col("outcome").alias("bind_outcome"), F.col("message").alias("bind_message"),
         "email", "password", "username", "code")
-    x = fields.join(parsed, "seq")
+    # Stage boundaries are checkpointed: each later stage reads a short plan,
+    # and a lost executor recomputes one stage, not the whole log.
+    work_dir(requests.sparkSession)
+    x = fields.join(parsed, "seq").checkpoint(eager=True)
     endpoint = F.col("endpoint")
 
     # Registrations.
@@ -316,14 +327,16 @@ def process_request_log(requests: DataFrame, users: DataFrame, tokens: DataFrame
     reg_pre = reg.filter((F.size("details") > 0) | F.col("bind_outcome").isNotNull())
     reg_ok = reg.filter((F.size("details") == 0) & F.col("bind_outcome").isNull())
     registered = register_users(reg_ok.select("seq", "ts", "email", "password", "username"),
-                                users, tokens, signing_keys, hasher, generator, pol)
+                                users, tokens, signing_keys, hasher, generator, pol, materialize=True)
+    tokens_after_reg = registered.tokens.checkpoint(eager=True)
+    users_after_reg = registered.users.checkpoint(eager=True)
 
     # Verifications against the tokens table as registrations left it.
     ver = x.filter(endpoint == "/api/v1/users/verify")
     ver_bind = ver.filter(F.col("bind_outcome").isNotNull())
     ver_clean = ver.filter(F.col("bind_outcome").isNull()).select(
         "seq", "ts", "auth_header", F.col("v_code").alias("code"))
-    verified = decide_verifications(ver_clean, registered.tokens, signing_keys, pol)
+    verified = decide_verifications(ver_clean, tokens_after_reg, signing_keys, pol).checkpoint(eager=True)
     # A binding fault ranks after authorization and validation.
     ver_bind_auth = ss.authorize(ver_bind.select("seq", "ts", "auth_header", "v_code", "bind_outcome",
                                                  "bind_message"), signing_keys, pol.require_verified)
@@ -333,7 +346,7 @@ def process_request_log(requests: DataFrame, users: DataFrame, tokens: DataFrame
     log = log.withColumn("details", V.login_details(F.col("v_email"), F.col("v_password")))
     log_pre = log.filter((F.size("details") > 0) | F.col("bind_outcome").isNotNull())
     log_ok = log.filter((F.size("details") == 0) & F.col("bind_outcome").isNull())
-    decided_logins = decide_logins(log_ok.select("seq", "ts", "email", "password"), registered.users, hasher)
+    decided_logins = decide_logins(log_ok.select("seq", "ts", "email", "password"), users_after_reg, hasher)
     first_ok = (verified.filter(F.col("status") == 200).groupBy("user_id")
                 .agg(F.min("ts").alias("_first_ok")))
     decided_logins = (decided_logins.join(first_ok, "user_id", "left")
@@ -384,8 +397,8 @@ def process_request_log(requests: DataFrame, users: DataFrame, tokens: DataFrame
     outcomes = reduce(DataFrame.unionByName, parts).join(r.select("seq", "endpoint"), "seq")
 
     ok = verified.filter(F.col("status") == 200)
-    tokens_next = tb.delete_tokens(ok.select(F.col("code").alias("token")), registered.tokens)
-    users_next = tb.mark_verified(ok.select("user_id", "ts"), registered.users)
+    tokens_next = tb.delete_tokens(ok.select(F.col("code").alias("token")), tokens_after_reg)
+    users_next = tb.mark_verified(ok.select("user_id", "ts"), users_after_reg)
     login_sessions = ss.issue_sessions(
         decided_logins.filter(F.col("status") == 200).select("seq", "ts", "user_id", "is_email_verified"),
         signing_keys)
