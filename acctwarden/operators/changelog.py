@@ -46,6 +46,14 @@ FROM w WHERE last.op = 'set'
 """
 
 
+# Reference SQL (DuckDB): the last write per key.
+KV_COMPACT_SQL = """
+WITH d AS (SELECT DISTINCT seq, ts, op, key, value, ttl_seconds FROM kv_log WHERE op IN ('set', 'del'))
+SELECT key, seq, ts, op, value, ttl_seconds FROM d
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY ts DESC, seq DESC) = 1
+"""
+
+
 def _writes(kv_log: DataFrame) -> DataFrame:
     return distinct_requests(kv_log.select("seq", "ts", "op", "key", "value", "ttl_seconds")).filter(
         F.col("op").isin(*WRITE_OPS))

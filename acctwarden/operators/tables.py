@@ -22,6 +22,31 @@ USER_COLUMNS = ["id", "email", "password", "username", "is_email_verified", "cre
 TOKEN_COLUMNS = ["token", "user_id", "type", "expires_at", "created_at"]
 
 
+# Reference SQL (DuckDB) for the key-table operators, over the stored tables.
+USERS_BY_ID_SQL = """
+SELECT k.id, u.id IS NOT NULL AS found, u.email, u.username, u.is_email_verified, u.created_at, u.updated_at
+FROM (SELECT DISTINCT user_id AS id FROM attempts) k LEFT JOIN users u ON u.id = k.id
+"""
+TOKENS_BY_USER_SQL = """
+SELECT * FROM tokens WHERE user_id IN (SELECT user_id FROM attempts)
+"""
+DELETE_TOKENS_SQL = """
+SELECT * FROM tokens WHERE token NOT IN (SELECT token FROM attempts)
+"""
+CASCADE_DELETE_SQL = """
+SELECT * FROM tokens WHERE user_id IN (SELECT id FROM users)
+"""
+PUBLIC_USERS_SQL = """
+SELECT id, email, username, is_email_verified AS "isEmailVerified", created_at AS "createdAt",
+       updated_at AS "updatedAt" FROM users
+"""
+MARK_VERIFIED_SQL = """
+SELECT u.id, u.email, u.password, u.username, u.is_email_verified OR k.ts IS NOT NULL AS is_email_verified,
+       u.created_at, coalesce(k.ts, u.updated_at) AS updated_at
+FROM users u LEFT JOIN (SELECT user_id, max(ts) AS ts FROM attempts GROUP BY user_id) k ON k.user_id = u.id
+"""
+
+
 # ---------------------------------------------------------------- lookups
 
 def users_by_id(keys: DataFrame, users: DataFrame, key: str = "id") -> DataFrame:

@@ -71,6 +71,35 @@ FROM d GROUP BY user_id HAVING count(*) FILTER (WHERE status = 404) >= 5
 """
 
 
+# Reference SQL (DuckDB) for the token-table questions at their default cut-offs.
+LIVE_TOKENS_ASOF_SQL = """
+SELECT *, CAST(floor((epoch_us(expires_at) - epoch_us(TIMESTAMPTZ '2026-03-15 00:00:00+00')) / 1e6) AS BIGINT)
+       AS remaining_seconds
+FROM tokens WHERE created_at <= TIMESTAMPTZ '2026-03-15 00:00:00+00'
+              AND TIMESTAMPTZ '2026-03-15 00:00:00+00' <= expires_at
+"""
+PURGE_EXPIRED_TOKENS_SQL = """
+SELECT * FROM tokens WHERE expires_at >= TIMESTAMPTZ '2026-04-01 00:00:00+00'
+"""
+TOKEN_COUNTS_BY_USER_SQL = """
+SELECT user_id, type, CAST(count(*) AS BIGINT) AS n,
+       CAST(count(*) FILTER (WHERE created_at <= TIMESTAMPTZ '2026-03-15 00:00:00+00'
+                              AND TIMESTAMPTZ '2026-03-15 00:00:00+00' <= expires_at) AS BIGINT) AS n_live,
+       max(expires_at) AS last_expires_at
+FROM tokens GROUP BY user_id, type
+"""
+UNVERIFIED_WITHOUT_LIVE_CODE_SQL = """
+WITH c AS (SELECT user_id, count(*) AS n_codes, max(expires_at) AS last_expires_at,
+                  bool_or(TIMESTAMPTZ '2026-04-01 00:00:00+00' <= expires_at) AS has_live
+           FROM tokens WHERE type = 'verify_token' AND created_at <= TIMESTAMPTZ '2026-04-01 00:00:00+00'
+           GROUP BY user_id)
+SELECT u.id, u.email, u.created_at, CAST(coalesce(c.n_codes, 0) AS BIGINT) AS n_codes, c.last_expires_at
+FROM users u LEFT JOIN c ON c.user_id = u.id
+WHERE NOT u.is_email_verified AND u.created_at <= TIMESTAMPTZ '2026-04-01 00:00:00+00'
+  AND NOT coalesce(c.has_live, false)
+"""
+
+
 def _outcome_of(status: Column) -> tuple[Column, Column]:
     outcome = (F.when(status == 200, F.lit("ok")).when(status == 400, F.lit("token_mismatch"))
                .otherwise(F.lit("token_not_found")))

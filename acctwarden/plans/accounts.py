@@ -36,6 +36,75 @@ def _no_details():
     return F.lit(None).cast(DETAILS)
 
 
+# Shared DuckDB pieces of the reference SQL below: the field rules of the
+# validators, written with RE2 classes (RE2's \s is ASCII only).
+_SQL_BLANK = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*"
+_SQL_EMAIL = V.EMAIL_PATTERN.replace("'", "''")
+_SQL_EMAIL_FAIL = ("CASE WHEN NOT regexp_matches(e, '" + _SQL_EMAIL + "') THEN {'field': 'email', "
+                   "'message': 'Invalid email address: \"' || e || '\"'} END")
+_SQL_PASSWORD_FAIL = ("CASE WHEN length(p) < 8 THEN {'field': 'password', "
+                      "'message': 'Password must be at least 8 characters long'} END")
+_SQL_USERNAME_FAIL = ("CASE WHEN regexp_full_match(u, '" + _SQL_BLANK + "') OR length(u) < 4 OR length(u) > 50 "
+                      "THEN {'field': 'username', 'message': 'Username must be between 4 and 50 characters'} END")
+
+# Reference SQL (DuckDB): the outcome of every login with the test hasher.
+RESOLVE_LOGINS_SQL = """
+WITH r AS (SELECT DISTINCT seq, ts, email, password FROM logins),
+v AS (SELECT r.*, coalesce(email, '') AS e, coalesce(password, '') AS p FROM r),
+d AS (SELECT v.*, list_filter([""" + _SQL_EMAIL_FAIL + ", " + _SQL_PASSWORD_FAIL + """], lambda x: x IS NOT NULL) AS details FROM v),
+j AS (SELECT d.*, u.id AS uid, u.password AS upw, u.is_email_verified AS uver
+      FROM d LEFT JOIN users u ON u.email = d.email AND u.created_at <= d.ts AND len(d.details) = 0),
+o AS (SELECT j.*, CASE WHEN len(details) > 0 THEN 400
+                       WHEN uid IS NOT NULL AND strlen(p) <= 72 AND 'test:' || md5(p) = upw THEN 200
+                       ELSE 401 END AS status FROM j)
+SELECT seq,
+       CASE status WHEN 400 THEN 'validation_failed' WHEN 401 THEN 'bad_credentials' ELSE 'ok' END AS outcome,
+       CAST(status AS INTEGER) AS status,
+       CASE status WHEN 400 THEN 'Validation failed' WHEN 401 THEN 'Invalid email or password' END AS message,
+       CASE WHEN status = 400 THEN details END AS details,
+       CASE WHEN status = 200 THEN uid END AS user_id,
+       CASE WHEN status = 200 THEN uver END AS is_email_verified
+FROM o
+"""
+
+# Reference SQL (DuckDB): the decision of every registration, with new ids.
+_DECIDED_REGISTRATIONS_SQL = """
+WITH r AS (SELECT DISTINCT seq, ts, email, password, username FROM registrations),
+v AS (SELECT r.*, coalesce(email, '') AS e, coalesce(password, '') AS p, coalesce(username, '') AS u FROM r),
+d AS (SELECT v.*, list_filter([""" + _SQL_USERNAME_FAIL + ", " + _SQL_EMAIL_FAIL + ", " + _SQL_PASSWORD_FAIL + """],
+                              lambda x: x IS NOT NULL) AS details FROM v),
+ex AS (SELECT email, min(created_at) AS created FROM users GROUP BY email),
+x AS (SELECT d.*, len(details) = 0 AS valid, coalesce(ex.created <= d.ts, false) AS taken,
+             strlen(p) > 72 AS too_long
+      FROM d LEFT JOIN ex ON ex.email = d.email),
+f AS (SELECT email, min((ts, seq)) AS first FROM x WHERE valid AND NOT taken AND NOT too_long GROUP BY email),
+s AS (SELECT x.*, CASE WHEN NOT valid THEN 400 WHEN taken THEN 409 WHEN (x.ts, x.seq) = f.first THEN 201
+                       WHEN (x.ts, x.seq) > f.first THEN 409 ELSE 500 END AS status
+      FROM x LEFT JOIN f ON f.email = x.email)
+"""
+
+REGISTER_USERS_SQL = _DECIDED_REGISTRATIONS_SQL + """
+SELECT seq,
+       CASE status WHEN 201 THEN 'created' WHEN 400 THEN 'validation_failed' WHEN 409 THEN 'email_taken'
+            ELSE 'error' END AS outcome,
+       CAST(status AS INTEGER) AS status,
+       CASE status WHEN 201 THEN NULL WHEN 400 THEN 'Validation failed' WHEN 409 THEN 'User with email already exists'
+            ELSE 'Internal Server Error' END AS message,
+       CAST(NULL AS VARCHAR) AS code,
+       CASE WHEN status = 400 THEN details END AS details,
+       CASE WHEN status = 201 THEN (SELECT max(id) FROM users)
+            + row_number() OVER (PARTITION BY status = 201 ORDER BY ts, seq) END AS user_id
+FROM s
+"""
+
+REGISTRATION_OUTCOME_COUNTS_SQL = _DECIDED_REGISTRATIONS_SQL + """
+SELECT CASE status WHEN 201 THEN 'created' WHEN 400 THEN 'validation_failed' WHEN 409 THEN 'email_taken'
+            ELSE 'error' END AS outcome,
+       CAST(status AS INTEGER) AS status, CAST(count(*) AS BIGINT) AS n
+FROM s GROUP BY status
+"""
+
+
 def _msg(outcome: str):
     return F.lit(policy.OUTCOMES[outcome][1])
 
