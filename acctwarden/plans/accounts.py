@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections import namedtuple
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctwarden import policy
@@ -249,11 +249,16 @@ def decide_logins(logins: DataFrame, users: DataFrame, hasher=None) -> DataFrame
 
 
 def decide_logins_stream(logins: DataFrame, users: DataFrame, hasher=None) -> DataFrame:
-    """``decide_logins`` for a stream already deduplicated on seq (stream-static join)."""
-    return _decide_logins(logins.select("seq", "ts", "email", "password"), users, hasher)
+    """``decide_logins`` for a stream already deduplicated on seq (stream-static join).
+
+    Streams allow no ranking window, so the static accounts are first
+    reduced to the smallest id per email.
+    """
+    first = users.groupBy("email").agg(F.min_by(F.struct(*users.columns), F.col("id")).alias("u")).select("u.*")
+    return _decide_logins(logins.select("seq", "ts", "email", "password"), first, hasher, rank=False)
 
 
-def _decide_logins(r: DataFrame, users: DataFrame, hasher=None) -> DataFrame:
+def _decide_logins(r: DataFrame, users: DataFrame, hasher=None, rank: bool = True) -> DataFrame:
     hasher = hasher or TestHasher()
     r = r.withColumn("details", V.login_details(F.col("email"), F.col("password"))).withColumn(
         "_valid", F.size("details") == 0)
@@ -261,6 +266,13 @@ def _decide_logins(r: DataFrame, users: DataFrame, hasher=None) -> DataFrame:
                         F.col("password").alias("_ahash"), F.col("is_email_verified").alias("_aver"),
                         F.col("created_at").alias("_acreated"))
     j = r.join(acct, (r["email"] == acct["_aemail"]) & (acct["_acreated"] <= r["ts"]) & r["_valid"], "left")
+    # Two accounts can share an email when one was created after the request
+    # stream began; the lookup takes the smallest id, as a primary-key
+    # ordered fetch of the first match does.  The window is clustered on
+    # (email, seq), which the join's partitioning on email already satisfies.
+    if rank:
+        first_match = Window.partitionBy("email", "seq").orderBy(F.col("_aid").asc_nulls_last())
+        j = j.withColumn("_rn", F.row_number().over(first_match)).filter(F.col("_rn") == 1).drop("_rn")
     candidate = F.col("_aid").isNotNull() & ~V.password_too_long(F.col("password"))
     checked = j.filter(candidate).withColumn("_ok", hasher.verify(F.col("password"), F.col("_ahash")))
     unchecked = j.filter(~candidate).withColumn("_ok", F.lit(False))
