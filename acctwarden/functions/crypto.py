@@ -23,11 +23,12 @@ BLOCK = 64  # SHA-256 block size in bytes
 
 
 def _xor_block(key_block: Column, pad: int) -> Column:
+    """The 64-byte block XOR a repeated pad byte, four bytes (one 32-bit word) at a time."""
     hexed = F.hex(key_block)
-    return F.unhex(F.array_join(F.transform(
-        F.sequence(F.lit(0), F.lit(BLOCK - 1)),
-        lambda i: F.lpad(F.hex(F.conv(F.substr(hexed, i * 2 + 1, F.lit(2)), 16, 10)
-                                .cast("int").bitwiseXOR(F.lit(pad))), 2, "0")), ""))
+    word = int(f"{pad:02x}" * 4, 16)
+    parts = [F.lpad(F.hex(F.conv(F.substr(hexed, F.lit(8 * i + 1), F.lit(8)), 16, 10).cast("long")
+                          .bitwiseXOR(F.lit(word))), 8, "0") for i in range(BLOCK // 4)]
+    return F.unhex(F.concat(*parts))
 
 
 def prepare_keys(keys: DataFrame, secret_col: str = "secret") -> DataFrame:

@@ -333,7 +333,11 @@ def decide_verifications(verifications: DataFrame, tokens: DataFrame, signing_ke
     pre = (F.when(F.col("auth_outcome") != "ok", F.col("auth_outcome"))
            .when(~F.col("_code_ok"), F.lit("validation_failed"))
            .when(F.col("auth_verified"), F.lit("already_verified")))
-    a = a.withColumn("_pre", pre)
+    # The session checks are the costly part and feed both sides of the
+    # redemption (first redeemer and the join back); checkpointing the narrow
+    # authorized rows computes them once and cuts the lineage there.
+    work_dir(verifications.sparkSession)
+    a = a.withColumn("_pre", pre).select("seq", "ts", "code", "auth_user_id", "_pre").checkpoint(eager=True)
     # Every request goes through the redemption join; refused ones carry no
     # token, so they match nothing and spend nothing.  No filter sits on the
     # decoded-session columns, which keeps those expressions evaluated once.
