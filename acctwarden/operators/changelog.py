@@ -17,7 +17,7 @@ from acctwarden.sources.tables import distinct_requests
 
 WRITE_OPS = ("set", "del")
 
-# Reference SQL (DuckDB): the value each get saw.
+# Equivalent DuckDB SQL, checked against the job by the tests: the value each get saw.
 KV_LOOKUP_ASOF_SQL = """
 WITH d AS (SELECT DISTINCT seq, ts, op, key, value, ttl_seconds FROM kv_log),
 e AS (
@@ -33,7 +33,7 @@ SELECT seq, key,
 FROM e WHERE op = 'get'
 """
 
-# Reference SQL (DuckDB): live entries at 2026-03-16 00:00:00 UTC.
+# Equivalent DuckDB SQL, checked against the job by the tests: live entries at 2026-03-16 00:00:00 UTC.
 KV_SNAPSHOT_SQL = """
 WITH d AS (SELECT DISTINCT seq, ts, op, key, value, ttl_seconds FROM kv_log),
 w AS (SELECT key, arg_max({'seq': seq, 'ts': ts, 'op': op, 'value': value, 'ttl': ttl_seconds}, (ts, seq)) AS last
@@ -46,7 +46,7 @@ FROM w WHERE last.op = 'set'
 """
 
 
-# Reference SQL (DuckDB): the last write per key.
+# Equivalent DuckDB SQL, checked against the job by the tests: the last write per key.
 KV_COMPACT_SQL = """
 WITH d AS (SELECT DISTINCT seq, ts, op, key, value, ttl_seconds FROM kv_log WHERE op IN ('set', 'del'))
 SELECT key, seq, ts, op, value, ttl_seconds FROM d

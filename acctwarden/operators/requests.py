@@ -25,7 +25,7 @@ def _last_key_for(keys: Column, field: str) -> Column:
     target = F.lit(field)
     return F.try_element_at(F.filter(keys, lambda k: F.lower(k) == target), F.lit(-1))
 
-# Reference SQL (DuckDB) for late login rows.
+# Equivalent DuckDB SQL, checked against the job by the tests for late login rows.
 LATE_REQUEST_ROWS_SQL = """
 WITH r AS (SELECT DISTINCT seq, ts FROM logins),
 m AS (SELECT seq, ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before FROM r)

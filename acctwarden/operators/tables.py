@@ -22,7 +22,7 @@ USER_COLUMNS = ["id", "email", "password", "username", "is_email_verified", "cre
 TOKEN_COLUMNS = ["token", "user_id", "type", "expires_at", "created_at"]
 
 
-# Reference SQL (DuckDB) for the key-table operators, over the stored tables.
+# Equivalent DuckDB SQL, checked against the job by the tests for the key-table operators, over the stored tables.
 USERS_BY_ID_SQL = """
 SELECT k.id, u.id IS NOT NULL AS found, u.email, u.username, u.is_email_verified, u.created_at, u.updated_at
 FROM (SELECT DISTINCT user_id AS id FROM attempts) k LEFT JOIN users u ON u.id = k.id

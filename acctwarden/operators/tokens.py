@@ -25,7 +25,7 @@ from acctwarden.sources.tables import distinct_requests
 Redemption = namedtuple("Redemption", ["outcomes", "tokens"])
 Issue = namedtuple("Issue", ["issued", "tokens"])
 
-# Reference SQL (DuckDB): every distinct attempt with its redemption status.
+# Equivalent DuckDB SQL, checked against the job by the tests: every distinct attempt with its redemption status.
 _DECIDED_ATTEMPTS_SQL = """
 WITH a AS (SELECT DISTINCT seq, ts, user_id, token, type FROM attempts),
 j AS (
@@ -41,7 +41,7 @@ d AS (
   FROM j LEFT JOIN f ON f.token = j.token)
 """
 
-# Reference SQL (DuckDB) for consume_tokens outcomes.
+# Equivalent DuckDB SQL, checked against the job by the tests for consume_tokens outcomes.
 CONSUME_TOKENS_SQL = _DECIDED_ATTEMPTS_SQL + """
 SELECT seq,
        CASE status WHEN 200 THEN 'ok' WHEN 400 THEN 'token_mismatch' ELSE 'token_not_found' END AS outcome,
@@ -51,7 +51,7 @@ SELECT seq,
 FROM d
 """
 
-# Reference SQL (DuckDB) for the outcome counts of all redemption attempts.
+# Equivalent DuckDB SQL, checked against the job by the tests for the outcome counts of all redemption attempts.
 REDEMPTION_OUTCOME_COUNTS_SQL = _DECIDED_ATTEMPTS_SQL + """
 SELECT CAST(status AS INTEGER) AS status,
        CASE status WHEN 200 THEN 'ok' WHEN 400 THEN 'token_mismatch' ELSE 'token_not_found' END AS outcome,
@@ -59,7 +59,7 @@ SELECT CAST(status AS INTEGER) AS status,
 FROM d GROUP BY status
 """
 
-# Reference SQL (DuckDB) for users with many attempts at codes that are not live.
+# Equivalent DuckDB SQL, checked against the job by the tests for users with many attempts at codes that are not live.
 CODE_GUESSING_SUSPECTS_SQL = _DECIDED_ATTEMPTS_SQL + """
 SELECT user_id,
        CAST(count(*) FILTER (WHERE status = 404) AS BIGINT) AS n_not_found,
@@ -71,7 +71,7 @@ FROM d GROUP BY user_id HAVING count(*) FILTER (WHERE status = 404) >= 5
 """
 
 
-# Reference SQL (DuckDB) for the token-table questions at their default cut-offs.
+# Equivalent DuckDB SQL, checked against the job by the tests for the token-table questions at their default cut-offs.
 LIVE_TOKENS_ASOF_SQL = """
 SELECT *, CAST(floor((epoch_us(expires_at) - epoch_us(TIMESTAMPTZ '2026-03-15 00:00:00+00')) / 1e6) AS BIGINT)
        AS remaining_seconds

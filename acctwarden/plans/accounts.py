@@ -36,7 +36,7 @@ def _no_details():
     return F.lit(None).cast(DETAILS)
 
 
-# Shared DuckDB pieces of the reference SQL below: the field rules of the
+# Shared pieces of the DuckDB SQL below: the field rules of the
 # validators, written with RE2 classes (RE2's \s is ASCII only).
 _SQL_BLANK = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*"
 _SQL_EMAIL = V.EMAIL_PATTERN.replace("'", "''")
@@ -47,7 +47,7 @@ _SQL_PASSWORD_FAIL = ("CASE WHEN length(p) < 8 THEN {'field': 'password', "
 _SQL_USERNAME_FAIL = ("CASE WHEN regexp_full_match(u, '" + _SQL_BLANK + "') OR length(u) < 4 OR length(u) > 50 "
                       "THEN {'field': 'username', 'message': 'Username must be between 4 and 50 characters'} END")
 
-# Reference SQL (DuckDB): the outcome of every login with the test hasher.
+# Equivalent DuckDB SQL, checked against the job by the tests: the outcome of every login with the test hasher.
 RESOLVE_LOGINS_SQL = """
 WITH r AS (SELECT DISTINCT seq, ts, email, password FROM logins),
 v AS (SELECT r.*, coalesce(email, '') AS e, coalesce(password, '') AS p FROM r),
@@ -67,7 +67,7 @@ SELECT seq,
 FROM o
 """
 
-# Reference SQL (DuckDB): the decision of every registration, with new ids.
+# Equivalent DuckDB SQL, checked against the job by the tests: the decision of every registration, with new ids.
 _DECIDED_REGISTRATIONS_SQL = """
 WITH r AS (SELECT DISTINCT seq, ts, email, password, username FROM registrations),
 v AS (SELECT r.*, coalesce(email, '') AS e, coalesce(password, '') AS p, coalesce(username, '') AS u FROM r),

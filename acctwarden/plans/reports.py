@@ -17,7 +17,7 @@ from acctwarden.operators.quality import classify_errors
 from acctwarden.plans import accounts as ac
 from acctwarden.sources.tables import distinct_requests
 
-# Reference SQL (DuckDB): email groups that differ only by letter case.
+# Equivalent DuckDB SQL, checked against the job by the tests: email groups that differ only by letter case.
 EMAIL_CASE_COLLISIONS_SQL = """
 WITH f AS (SELECT id, email, lower(email) AS folded FROM users)
 SELECT id, email, folded, CAST(count(*) OVER (PARTITION BY folded) AS BIGINT) AS group_size
