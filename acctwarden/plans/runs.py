@@ -365,15 +365,29 @@ def write_register_job(spark, root, out, generator=None, hasher=None):
     return res
 
 
-def write_token_maintenance(spark, root, out, cutoff="2026-04-01 00:00:00"):
-    """Purge expired tokens, enforce the foreign key, and write the next tokens table.
+def write_purged_tokens(spark, root, out, cutoff="2026-04-01 00:00:00"):
+    """Drop tokens that expired before ``cutoff``, write the next tokens table and return the rows removed."""
+    (tokens,) = _t(spark, root, "tokens")
+    write_table(tk.purge_expired_tokens(tokens, cutoff), f"{out}/tokens", sort_by=["token"])
+    return tokens.count() - spark.read.parquet(f"{out}/tokens").count()
+
 
-    Returns the number of rows removed.
-    """
+def write_cascaded_tokens(spark, root, out):
+    """Enforce the foreign key and write the next tokens table."""
     tokens, users = _t(spark, root, "tokens", "users")
-    nxt = tb.cascade_delete(tk.purge_expired_tokens(tokens, cutoff), users)
-    write_table(nxt, f"{out}/tokens", sort_by=["token"])
-    return tokens.count() - spark.read.parquet(f"{out}/tokens").count()
+    write_table(tb.cascade_delete(tokens, users), f"{out}/tokens", sort_by=["token"])
+
+
+def write_reissue_job(spark, root, out, cutoff="2026-04-01 00:00:00", digits=6, generator=None):
+    """Reissue codes to unverified accounts without a live code; write codes, tokens and outbox."""
+    users, tokens = _t(spark, root, "users", "tokens")
+    res = tk.reissue_codes(users, tokens, cutoff, digits, generator)
+    write_table(res.issued, f"{out}/codes")
+    write_table(res.tokens, f"{out}/tokens", sort_by=["token"])
+    codes = res.issued.select("token", F.col("id").alias("user_id")).join(
+        users.select(F.col("id").alias("user_id"), "email", "username"), "user_id")
+    write_table(ob.outbox_rows(codes), f"{out}/outbox")
+    return res
 
 
 def write_constraint_quarantine(spark, root, out):
