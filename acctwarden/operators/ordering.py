@@ -1,9 +1,9 @@
 """Dense positions in (ts, seq) order without a single-partition window.
 
 A global ``row_number()`` moves every row into one task.  Here rows are cut
-into time buckets, numbered inside each bucket by a window partitioned on
-the bucket, and shifted by the prefix sum of the bucket counts, a table of
-at most ``buckets`` rows that is broadcast back.
+into fixed spans of event time, numbered inside each span by a window
+partitioned on the span, and shifted by the prefix sum of the span counts,
+a small table (one row per occupied span) that is broadcast back.
 """
 
 from __future__ import annotations
@@ -13,20 +13,19 @@ from pyspark.sql import functions as F
 
 
 def ordered_positions(df: DataFrame, ts: str = "ts", seq: str = "seq",
-                      buckets: int | None = None, name: str = "pos") -> DataFrame:
-    """Add ``name``: 1, 2, ... in (ts, seq) order.  ``df`` must be deterministic."""
-    spark = df.sparkSession
-    b = buckets or max(1, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    micros = F.unix_micros(F.col(ts))
-    lo, hi = df.agg(F.min(micros), F.max(micros)).first()
-    if lo is None:
-        return df.withColumn(name, F.lit(None).cast("long"))
-    width = max(1, (hi - lo) // b + 1)
-    bucketed = df.withColumn("_bucket", F.floor((micros - F.lit(lo)) / F.lit(width)).cast("int"))
+                      bucket_seconds: int = 3600, name: str = "pos") -> DataFrame:
+    """Add ``name``: 1, 2, ... in (ts, seq) order.  ``df`` must be deterministic.
+
+    Buckets are fixed spans of event time (an hour by default), so no pass
+    over the data is needed to choose them; the bucket-count table has one
+    row per span that holds rows, bounded by the time range, not the volume.
+    """
+    width = bucket_seconds * 1_000_000
+    bucketed = df.withColumn("_bucket", F.floor(F.unix_micros(F.col(ts)) / F.lit(width)).cast("long"))
     ranked = bucketed.withColumn(
         "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(ts, seq)))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # At most ``b`` rows: one window over them is cheap.
+    # One row per occupied time span: one window over them is cheap.
     offsets = counts.select(
         "_bucket",
         F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(

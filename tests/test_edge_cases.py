@@ -414,6 +414,6 @@ def test_ordered_positions_are_dense(spark):
 
     df = spark.createDataFrame([(i, T0 + timedelta(seconds=(i * 7919) % 1000)) for i in range(500)],
                                "seq bigint, ts timestamp")
-    got = ordered_positions(df.repartition(7), buckets=9).collect()
+    got = ordered_positions(df.repartition(7), bucket_seconds=60).collect()
     ordered = sorted(got, key=lambda r: (r["ts"], r["seq"]))
     assert [r["pos"] for r in ordered] == list(range(1, 501))
