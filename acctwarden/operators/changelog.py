@@ -33,6 +33,24 @@ SELECT seq, key,
 FROM e WHERE op = 'get'
 """
 
+# Equivalent DuckDB SQL, checked against the job by the tests: daily reads and hits.
+KV_HIT_RATE_DAILY_SQL = """
+WITH d AS (SELECT DISTINCT seq, ts, op, key, value, ttl_seconds FROM kv_log),
+e AS (
+  SELECT seq, ts, op, key,
+         last(CASE WHEN op IN ('set', 'del') THEN {'ts': ts, 'op': op, 'value': value, 'ttl': ttl_seconds} END
+              IGNORE NULLS) OVER (PARTITION BY key ORDER BY ts, seq
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS w
+  FROM d WHERE op IN ('set', 'del', 'get')),
+g AS (SELECT ts, coalesce(w.op = 'set' AND (w.ttl IS NULL OR w.ttl <= 0
+                                            OR ts <= w.ts + w.ttl * INTERVAL 1 SECOND), false) AS hit
+      FROM e WHERE op = 'get')
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, CAST(count(*) AS BIGINT) AS n_gets,
+       CAST(count(*) FILTER (WHERE hit) AS BIGINT) AS n_hits,
+       count(*) FILTER (WHERE hit) / count(*) AS hit_rate
+FROM g GROUP BY ALL
+"""
+
 # Equivalent DuckDB SQL, checked against the job by the tests: live entries at 2026-03-16 00:00:00 UTC.
 KV_SNAPSHOT_SQL = """
 WITH d AS (SELECT DISTINCT seq, ts, op, key, value, ttl_seconds FROM kv_log),

@@ -17,6 +17,28 @@ from acctwarden import policy
 KNOWN_TOKEN_TYPES = (policy.VERIFY_TOKEN, policy.RESET_TOKEN)
 
 
+# Equivalent DuckDB SQL, checked against the job by the tests: violations of the tokens table.
+CHECK_TOKEN_CONSTRAINTS_SQL = """
+SELECT * FROM (
+  SELECT 'null_field' AS rule, c AS subject, CAST(n AS BIGINT) AS n FROM (
+    SELECT 'token' AS c, count(*) FILTER (WHERE token IS NULL) AS n FROM tokens UNION ALL
+    SELECT 'user_id', count(*) FILTER (WHERE user_id IS NULL) FROM tokens UNION ALL
+    SELECT 'type', count(*) FILTER (WHERE type IS NULL) FROM tokens UNION ALL
+    SELECT 'expires_at', count(*) FILTER (WHERE expires_at IS NULL) FROM tokens UNION ALL
+    SELECT 'created_at', count(*) FILTER (WHERE created_at IS NULL) FROM tokens) WHERE n > 0
+  UNION ALL
+  SELECT 'duplicate_token', token, count(*) FROM tokens WHERE token IS NOT NULL GROUP BY token HAVING count(*) >= 2
+  UNION ALL
+  SELECT 'orphan_user', CAST(user_id AS VARCHAR), count(*) FROM tokens
+  WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM users WHERE id IS NOT NULL) GROUP BY user_id
+  UNION ALL
+  SELECT 'unknown_type', type, count(*) FROM tokens
+  WHERE type IS NOT NULL AND type NOT IN ('verify_token', 'reset_token') GROUP BY type
+  UNION ALL
+  SELECT 'expires_before_created', token, count(*) FROM tokens WHERE expires_at < created_at GROUP BY token)
+"""
+
+
 def _null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     agg = df.agg(*[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(c) for c in columns])
     stacked = agg.select(F.explode(F.array(*[

@@ -25,6 +25,14 @@ def _last_key_for(keys: Column, field: str) -> Column:
     target = F.lit(field)
     return F.try_element_at(F.filter(keys, lambda k: F.lower(k) == target), F.lit(-1))
 
+# Equivalent DuckDB SQL, checked against the job by the tests: one row per login request number.
+DEDUPE_REQUESTS_SQL = """
+WITH v AS (SELECT seq, ts, email, password, count(*) AS c FROM logins GROUP BY ALL),
+s AS (SELECT seq, count(*) AS variants, sum(c) AS copies, any_value(ts) AS ts, any_value(email) AS email,
+             any_value(password) AS password FROM v GROUP BY seq)
+SELECT seq, ts, email, password, CAST(copies AS BIGINT) AS copies FROM s WHERE variants = 1
+"""
+
 # Equivalent DuckDB SQL, checked against the job by the tests for late login rows.
 LATE_REQUEST_ROWS_SQL = """
 WITH r AS (SELECT DISTINCT seq, ts FROM logins),

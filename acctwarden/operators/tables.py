@@ -27,6 +27,14 @@ USERS_BY_ID_SQL = """
 SELECT k.id, u.id IS NOT NULL AS found, u.email, u.username, u.is_email_verified, u.created_at, u.updated_at
 FROM (SELECT DISTINCT user_id AS id FROM attempts) k LEFT JOIN users u ON u.id = k.id
 """
+USERS_BY_EMAIL_SQL = """
+SELECT k.email, u.id IS NOT NULL AS found, u.id, u.username, u.is_email_verified, u.created_at
+FROM (SELECT DISTINCT email FROM logins WHERE email IS NOT NULL) k LEFT JOIN users u ON u.email = k.email
+"""
+TOKENS_BY_VALUE_SQL = """
+SELECT k.token, t.token IS NOT NULL AS found, t.user_id, t.type, t.expires_at, t.created_at
+FROM (SELECT DISTINCT token FROM attempts) k LEFT JOIN tokens t ON t.token = k.token
+"""
 TOKENS_BY_USER_SQL = """
 SELECT * FROM tokens WHERE user_id IN (SELECT user_id FROM attempts)
 """

@@ -47,8 +47,8 @@ _SQL_PASSWORD_FAIL = ("CASE WHEN length(p) < 8 THEN {'field': 'password', "
 _SQL_USERNAME_FAIL = ("CASE WHEN regexp_full_match(u, '" + _SQL_BLANK + "') OR length(u) < 4 OR length(u) > 50 "
                       "THEN {'field': 'username', 'message': 'Username must be between 4 and 50 characters'} END")
 
-# Equivalent DuckDB SQL, checked against the job by the tests: the outcome of every login with the test hasher.
-RESOLVE_LOGINS_SQL = """
+# Equivalent DuckDB SQL, checked against the job by the tests: every login decided with the test hasher.
+DECIDED_LOGINS_SQL = """
 WITH r AS (SELECT DISTINCT seq, ts, email, password FROM logins),
 v AS (SELECT r.*, coalesce(email, '') AS e, coalesce(password, '') AS p FROM r),
 d AS (SELECT v.*, list_filter([""" + _SQL_EMAIL_FAIL + ", " + _SQL_PASSWORD_FAIL + """], lambda x: x IS NOT NULL) AS details FROM v),
@@ -56,15 +56,18 @@ j AS (SELECT d.*, u.id AS uid, u.password AS upw, u.is_email_verified AS uver
       FROM d LEFT JOIN users u ON u.email = d.email AND u.created_at <= d.ts AND len(d.details) = 0),
 o AS (SELECT j.*, CASE WHEN len(details) > 0 THEN 400
                        WHEN uid IS NOT NULL AND strlen(p) <= 72 AND 'test:' || md5(p) = upw THEN 200
-                       ELSE 401 END AS status FROM j)
-SELECT seq,
-       CASE status WHEN 400 THEN 'validation_failed' WHEN 401 THEN 'bad_credentials' ELSE 'ok' END AS outcome,
-       CAST(status AS INTEGER) AS status,
+                       ELSE 401 END AS status FROM j),
+lo AS (SELECT o.*, CASE status WHEN 400 THEN 'validation_failed' WHEN 401 THEN 'bad_credentials'
+                               ELSE 'ok' END AS outcome FROM o)
+"""
+
+RESOLVE_LOGINS_SQL = DECIDED_LOGINS_SQL + """
+SELECT seq, outcome, CAST(status AS INTEGER) AS status,
        CASE status WHEN 400 THEN 'Validation failed' WHEN 401 THEN 'Invalid email or password' END AS message,
        CASE WHEN status = 400 THEN details END AS details,
        CASE WHEN status = 200 THEN uid END AS user_id,
        CASE WHEN status = 200 THEN uver END AS is_email_verified
-FROM o
+FROM lo
 """
 
 # Equivalent DuckDB SQL, checked against the job by the tests: the decision of every registration, with new ids.
@@ -97,6 +100,13 @@ SELECT seq,
 FROM s
 """
 
+TOP_CONFLICTING_EMAILS_SQL = _DECIDED_REGISTRATIONS_SQL + """
+, c AS (SELECT email, count(*) AS n_taken FROM s WHERE status = 409 GROUP BY email)
+SELECT CAST(row_number() OVER (ORDER BY n_taken DESC, encode(email) ASC) AS INTEGER) AS rank, email,
+       CAST(n_taken AS BIGINT) AS n_taken, email IN (SELECT email FROM users) AS existing
+FROM c ORDER BY rank LIMIT 10
+"""
+
 REGISTRATION_OUTCOME_COUNTS_SQL = _DECIDED_REGISTRATIONS_SQL + """
 SELECT CASE status WHEN 201 THEN 'created' WHEN 400 THEN 'validation_failed' WHEN 409 THEN 'email_taken'
             ELSE 'error' END AS outcome,

@@ -25,6 +25,42 @@ FROM f QUALIFY count(*) OVER (PARTITION BY folded) >= 2
 """
 
 
+_DAY = "CAST(ts AT TIME ZONE 'UTC' AS DATE)"
+
+# Equivalent DuckDB SQL, checked against the job by the tests: daily login outcomes.
+LOGIN_OUTCOME_COUNTS_SQL = ac.DECIDED_LOGINS_SQL + """
+SELECT """ + _DAY + """ AS day, outcome, CAST(status AS INTEGER) AS status, CAST(count(*) AS BIGINT) AS n
+FROM lo GROUP BY ALL
+"""
+
+# Equivalent DuckDB SQL, checked against the job by the tests: failures per email and day.
+FAILED_LOGIN_COUNTS_SQL = ac.DECIDED_LOGINS_SQL + """
+SELECT email, """ + _DAY + """ AS day,
+       CAST(count(*) FILTER (WHERE outcome = 'bad_credentials') AS BIGINT) AS n_bad,
+       CAST(count(*) FILTER (WHERE outcome = 'ok') AS BIGINT) AS n_ok,
+       CAST(count(*) FILTER (WHERE outcome = 'validation_failed') AS BIGINT) AS n_invalid
+FROM lo WHERE email IS NOT NULL GROUP BY ALL
+HAVING count(*) FILTER (WHERE outcome = 'bad_credentials') > 0
+"""
+
+# Equivalent DuckDB SQL, checked against the job by the tests: the 20 most refused emails.
+TOP_FAILED_LOGIN_EMAILS_SQL = ac.DECIDED_LOGINS_SQL + """
+, c AS (SELECT email, count(*) AS n_bad FROM lo WHERE outcome = 'bad_credentials' AND email IS NOT NULL
+        GROUP BY email)
+SELECT CAST(row_number() OVER (ORDER BY n_bad DESC, encode(email) ASC) AS INTEGER) AS rank, email,
+       CAST(n_bad AS BIGINT) AS n_bad, email IN (SELECT email FROM users) AS known
+FROM c ORDER BY rank LIMIT 20
+"""
+
+# Equivalent DuckDB SQL, checked against the job by the tests: latest ok login per account.
+LAST_SUCCESSFUL_LOGIN_SQL = ac.DECIDED_LOGINS_SQL + """
+, ok AS (SELECT uid AS user_id, max(ts) AS last_ok_ts, count(*) AS n_ok FROM lo WHERE status = 200 GROUP BY uid),
+bad AS (SELECT email, count(*) AS n_bad FROM lo WHERE status = 401 GROUP BY email)
+SELECT ok.user_id, ok.last_ok_ts, CAST(ok.n_ok AS BIGINT) AS n_ok, CAST(coalesce(bad.n_bad, 0) AS BIGINT) AS n_bad
+FROM ok LEFT JOIN users u ON u.id = ok.user_id LEFT JOIN bad ON bad.email = u.email
+"""
+
+
 def email_case_collisions(users: DataFrame) -> DataFrame:
     """Accounts whose lower-cased email is shared with another account."""
     f = users.select("id", "email", F.lower("email").alias("folded"))
