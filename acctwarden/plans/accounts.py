@@ -27,10 +27,12 @@ from acctwarden.sources.schemas import DETAILS
 from acctwarden.sources.sinks import work_dir
 from acctwarden.sources.tables import distinct_requests
 
-Registered = namedtuple("Registered", ["outcomes", "users", "tokens", "outbox", "sessions", "quarantine"])
+Registered = namedtuple("Registered", ["outcomes", "users", "tokens", "outbox", "sessions", "quarantine",
+                                       "created", "issued"], defaults=[None, None])
 Verified = namedtuple("Verified", ["outcomes", "users", "tokens", "sessions"])
 LoggedIn = namedtuple("LoggedIn", ["outcomes", "sessions"])
-Processed = namedtuple("Processed", ["outcomes", "users", "tokens", "outbox", "sessions"])
+Processed = namedtuple("Processed", ["outcomes", "users", "tokens", "outbox", "sessions",
+                                     "created", "issued", "redeemed", "verified"])
 
 def _no_details():
     return F.lit(None).cast(DETAILS)
@@ -198,13 +200,15 @@ def register_users(registrations: DataFrame, users: DataFrame, tokens: DataFrame
         F.col("ts").alias("updated_at"))
     users_next = users.select(*tb.USER_COLUMNS).unionByName(new_users)
     quarantine = decided.filter(F.col("status") == 400).select("seq", "ts", "email", "username", "details")
-    tokens_next = outbox = sessions = None
+    tokens_next = outbox = sessions = new_tokens = None
     if tokens is not None:
         requests = created.select("seq", "ts", F.col("id").alias("user_id"),
                                   F.lit(policy.VERIFY_TOKEN).alias("type"))
         drawn = tk.draw_tokens(requests, generator or RandomCodes(), pol.verify_code_digits, pol)
         issued = tk.store_drawn(drawn, tokens)
         tokens_next = issued.tokens
+        new_tokens = drawn.join(issued.issued.filter("stored").select("seq"), "seq", "left_semi").select(
+            "token", "user_id", "type", "expires_at", F.col("ts").alias("created_at"))
         outbox = ob.outbox_rows(
             drawn.select("seq", "token", "user_id").join(created.select("seq", "email", "username"), "seq"),
             pol)
@@ -212,7 +216,7 @@ def register_users(registrations: DataFrame, users: DataFrame, tokens: DataFrame
         sessions = ss.issue_sessions(
             created.select("seq", "ts", F.col("id").alias("user_id"),
                            F.lit(False).alias("is_email_verified")), signing_keys)
-    return Registered(outcomes, users_next, tokens_next, outbox, sessions, quarantine)
+    return Registered(outcomes, users_next, tokens_next, outbox, sessions, quarantine, new_users, new_tokens)
 
 
 def imported_users_table(registrations: DataFrame, users: DataFrame, hasher=None) -> DataFrame:
@@ -501,4 +505,5 @@ def process_request_log(requests: DataFrame, users: DataFrame, tokens: DataFrame
         ok.select("seq", "ts", "user_id", F.lit(True).alias("is_email_verified")), signing_keys
     ).filter(F.col("kind") == "access")
     sessions = registered.sessions.unionByName(verify_sessions).unionByName(login_sessions)
-    return Processed(outcomes, users_next, tokens_next, registered.outbox, sessions)
+    return Processed(outcomes, users_next, tokens_next, registered.outbox, sessions, registered.created,
+                     registered.issued, ok.select(F.col("code").alias("token")), ok.select("user_id", "ts"))

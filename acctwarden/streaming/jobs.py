@@ -338,33 +338,42 @@ def start_accounts(spark: SparkSession, requests_path: str, users: DataFrame, to
                    files_per_trigger: int | None = None, trigger=None):
     """Keep users, tokens, outcomes and the outbox current from a mixed request stream.
 
-    Each micro-batch runs the mixed-log job against the tables the previous
-    batch left (``<out>/users/batch_id=<n>``, ``<out>/tokens/...``) and
-    writes its own versions; requests are applied in arrival order between
-    batches and in (ts, seq) order within one.
+    Each micro-batch runs the mixed-log job against the starting tables plus
+    the deltas of earlier batches (accounts created, codes stored, codes
+    redeemed, accounts verified) and writes its own deltas; the current
+    tables are ``account_tables(spark, out, users, tokens)``.  Requests are
+    applied in arrival order between batches and in (ts, seq) order within one.
     """
     stream = _deduped(read_stream(spark, requests_path, "requests", files_per_trigger), watermark)
 
-    def latest(kind: str, schema, base: DataFrame, batch_id: int) -> DataFrame:
-        prior = read_batches(spark, f"{out}/{kind}", schema, before=batch_id)
-        last = prior.agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return base
-        return prior.filter(F.col("batch_id") == last).drop("batch_id")
-
     def batch(df: DataFrame, batch_id: int) -> None:
-        u = latest("users", schemas.USERS, users, batch_id)
-        t = latest("tokens", schemas.TOKENS, tokens, batch_id)
+        u, t = account_tables(spark, out, users, tokens, before=batch_id)
         res = ac.process_request_log(df, u, t, signing_keys, hasher, generator, pol)
         write_batch(res.outcomes, f"{out}/outcomes", batch_id)
         write_batch(res.outbox, f"{out}/outbox", batch_id)
         write_batch(res.sessions, f"{out}/sessions", batch_id)
-        write_batch(res.users, f"{out}/users", batch_id)
-        write_batch(res.tokens, f"{out}/tokens", batch_id)
+        write_batch(res.created, f"{out}/created", batch_id)
+        write_batch(res.issued, f"{out}/issued", batch_id)
+        write_batch(res.redeemed, f"{out}/redeemed", batch_id)
+        write_batch(res.verified, f"{out}/verified", batch_id)
 
     return _start(stream, checkpoint, batch, trigger)
 
 
+def account_tables(spark: SparkSession, out: str, users: DataFrame, tokens: DataFrame,
+                   before: int | None = None):
+    """Current users and tokens: the starting tables with the account stream's deltas applied."""
+    redeemed_schema = T.StructType([T.StructField("token", T.StringType())])
+    verified_schema = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("ts", T.TimestampType())])
+    created = read_batches(spark, f"{out}/created", schemas.USERS, before).drop("batch_id")
+    issued = read_batches(spark, f"{out}/issued", schemas.TOKENS, before).drop("batch_id")
+    redeemed = read_batches(spark, f"{out}/redeemed", redeemed_schema, before)
+    verified = read_batches(spark, f"{out}/verified", verified_schema, before)
+    u = tb.mark_verified(verified, users.select(*tb.USER_COLUMNS).unionByName(created))
+    t = tb.delete_tokens(redeemed, tokens.select(*tb.TOKEN_COLUMNS).unionByName(issued))
+    return u, t
+
+
 def dropped_late_rows(query) -> int:
     """Rows a stream's stateful operators dropped as older than the watermark."""
     n = 0
@@ -378,5 +387,5 @@ def dropped_late_rows(query) -> int:
 __all__ = [
     "start_login_outcomes", "start_failed_login_windows", "start_request_quarantine", "start_registrations",
     "start_verifications", "verified_tables", "start_outbox", "start_kv_state", "kv_state_table",
-    "start_token_lifecycle", "start_accounts", "dropped_late_rows",
+    "start_token_lifecycle", "start_accounts", "account_tables", "dropped_late_rows",
 ]

@@ -155,3 +155,20 @@ def test_failed_login_windows_are_closed_windows_of_batch_counts(spark, sf001, t
     last = read_table(spark, sf001, "logins").agg(F.max("ts")).first()[0]
     closed = [r for r in want_rows if r[2] <= last - timedelta(hours=4)]
     assert set(closed) <= set(got_rows)
+
+
+def test_account_stream_equals_mixed_log_batch(spark, sf001, tmp_path):
+    from acctwarden.functions.crypto import FixtureCodes
+
+    src = split_by_time(spark, sf001, "requests", str(tmp_path / "req"), parts=2)
+    users, toks, keys = (read_table(spark, sf001, n) for n in ("users", "tokens", "signing_keys"))
+    out = str(tmp_path / "out")
+    drain(jobs.start_accounts(spark, src, users, toks, keys, out, str(tmp_path / "ck"),
+                              generator=FixtureCodes(), files_per_trigger=1))
+    got = read_out(spark, f"{out}/outcomes")
+    want = accounts.process_request_log(read_table(spark, sf001, "requests"), users, toks, keys,
+                                        generator=FixtureCodes()).outcomes
+    assert rows_of(got.select(*OUTCOME_COLS)) == rows_of(want.select(*OUTCOME_COLS))
+    u, t = jobs.account_tables(spark, out, users, toks)
+    assert t.count() == t.select("token").distinct().count()
+    assert u.count() == users.count() + got.filter("status = 201").count()
