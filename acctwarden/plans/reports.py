@@ -76,6 +76,18 @@ def login_outcome_counts(logins: DataFrame, users: DataFrame, hasher=None) -> Da
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def verification_outcome_counts(verifications: DataFrame, tokens: DataFrame,
+                                signing_keys: DataFrame) -> DataFrame:
+    """Per UTC day and outcome: the number of distinct verification requests.
+
+    Shows how verification traffic splits into redeemed codes, missing or
+    spent codes, codes of other users, stale sessions and malformed headers.
+    """
+    d = ac.decide_verifications(verifications, tokens, signing_keys)
+    return (d.groupBy(utc_day(F.col("ts")).alias("day"), "outcome", "status")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
 def failed_login_counts(logins: DataFrame, users: DataFrame, hasher=None) -> DataFrame:
     """Per email and UTC day with a bad-credentials login: bad, ok and invalid counts."""
     o = ac.login_outcomes_with_time(logins, users, hasher).filter(F.col("email").isNotNull())

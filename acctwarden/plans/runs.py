@@ -339,6 +339,11 @@ def login_outcome_counts(spark, root):
     return rp.login_outcome_counts(logins, users)
 
 
+def verification_outcome_counts(spark, root):
+    ver, tokens, keys = _t(spark, root, "verifications", "tokens", "signing_keys")
+    return rp.verification_outcome_counts(ver, tokens, keys)
+
+
 def daily_distinct_login_emails(spark, root):
     (logins,) = _t(spark, root, "logins")
     return rp.daily_distinct_login_emails(logins)

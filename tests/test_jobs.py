@@ -48,3 +48,13 @@ def test_constraint_quarantine_and_documents(spark, sf001, tmp_path):
     assert orphans.count() > 0
     runs.write_user_documents(spark, sf001, out)
     assert spark.read.text(f"{out}/user_documents").count() == read_table(spark, sf001, "users").count()
+
+
+def test_verification_outcome_counts_cover_every_request(spark, sf001):
+    counts = runs.verification_outcome_counts(spark, sf001)
+    total = sum(r["n"] for r in counts.collect())
+    assert total == read_table(spark, sf001, "verifications").select("seq").distinct().count()
+    labels = {r["outcome"] for r in counts.collect()}
+    assert "ok" in labels and labels <= {"ok", "token_not_found", "token_mismatch", "already_verified",
+                                         "validation_failed", "session_invalid", "header_missing",
+                                         "header_malformed", "unverified"}
