@@ -124,8 +124,10 @@ def decide_redemptions(attempts: DataFrame, tokens: DataFrame) -> DataFrame:
     mine = F.coalesce((F.col("user_id") == F.col("_t_user")) & (F.col("type") == F.col("_t_type")),
                       F.lit(False))
     j = j.withColumn("_live", live).withColumn("_mine", mine)
-    first = (j.filter(F.col("_live") & F.col("_mine")).groupBy(F.col("token").alias("_ftok"))
-             .agg(F.min(F.struct("ts", "seq")).alias("_first")))
+    # The condition sits inside the aggregate, not in a filter, so both uses
+    # of the join share one plan below it and Spark reuses its shuffles.
+    first = (j.groupBy(F.col("token").alias("_ftok"))
+             .agg(F.min(F.when(F.col("_live") & F.col("_mine"), F.struct("ts", "seq"))).alias("_first")))
     d = j.join(first, j["token"] == first["_ftok"], "left").drop("_ftok")
     after_first = F.coalesce(F.struct("ts", "seq") > F.col("_first"), F.lit(False))
     status = (F.when(~F.col("_live") | after_first, F.lit(404))
