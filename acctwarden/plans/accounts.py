@@ -140,9 +140,11 @@ def decide_registrations(registrations: DataFrame, users: DataFrame) -> DataFram
          .withColumn("_valid", F.size("details") == 0)
          .withColumn("_taken", F.coalesce(F.col("_ucreated") <= F.col("ts"), F.lit(False)))
          .withColumn("_long", V.password_too_long(F.col("password"))))
-    eligible = r.filter(F.col("_valid") & ~F.col("_taken") & ~F.col("_long"))
-    first = eligible.groupBy(F.col("email").alias("_femail")).agg(
-        F.min(F.struct("ts", "seq")).alias("_first"))
+    eligible = F.col("_valid") & ~F.col("_taken") & ~F.col("_long")
+    # Conditional aggregate rather than a filter: both uses of ``r`` keep one
+    # plan, so the shuffle on email is computed once and reused.
+    first = r.groupBy(F.col("email").alias("_femail")).agg(
+        F.min(F.when(eligible, F.struct("ts", "seq"))).alias("_first"))
     d = r.join(first, r["email"] == first["_femail"], "left").drop("_femail")
     me = F.struct("ts", "seq")
     status = (F.when(~F.col("_valid"), F.lit(400))
