@@ -50,7 +50,7 @@ def _kind_name(kind: Column) -> Column:
             .when(kind.startswith("OBJECT"), F.lit("object")))
 
 
-def parse_requests(requests: DataFrame) -> DataFrame:
+def parse_requests(requests: DataFrame, keep: tuple[str, ...] = (), lenient: bool = False) -> DataFrame:
     """Typed fields per endpoint from raw JSON bodies.
 
     A body that is not a JSON object is ``invalid_body``.  Keys match field
@@ -58,8 +58,10 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     field, in body order, holding a number, boolean, array or object is
     ``wrong_type``; an expected field absent, null or empty is
     ``invalid_body``.  Field columns carry decoded strings on clean rows.
+    ``keep`` columns are carried through; with ``lenient`` the ``v_<field>``
+    columns give every scalar member as text, as a form validator reads it.
     """
-    r = distinct_requests(requests.select("seq", "endpoint", "body"))
+    r = distinct_requests(requests.select("seq", "endpoint", "body", *keep))
     r = _members(r)
     cols = {}
     for f in ALL_FIELDS:
@@ -89,8 +91,15 @@ def parse_requests(requests: DataFrame) -> DataFrame:
                      F.format_string("Field '%s' expects string, got %s",
                                      F.col("_wrong.field"), F.col("_wrong.kind"))))
     r = r.withColumn("message", message)
-    return r.select("seq", "endpoint", "outcome", "message", *[
-        F.when(F.col("outcome").isNull(), F.col(f"_{f}")).alias(f) for f in ALL_FIELDS])
+    extra = [_lenient_value(f).alias(f"v_{f}") for f in ALL_FIELDS] if lenient else []
+    return r.select("seq", "endpoint", *keep, "outcome", "message", *[
+        F.when(F.col("outcome").isNull(), F.col(f"_{f}")).alias(f) for f in ALL_FIELDS], *extra)
+
+
+def _lenient_value(f: str) -> Column:
+    kind = F.col(f"_k_{f}")
+    scalar = kind.isNotNull() & ~kind.startswith("ARRAY") & ~kind.startswith("OBJECT") & (kind != "VOID")
+    return F.when(scalar, F.try_variant_get(F.col(f"_v_{f}"), "$", "string"))
 
 
 def _members(r: DataFrame) -> DataFrame:

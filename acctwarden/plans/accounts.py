@@ -411,14 +411,12 @@ def process_request_log(requests: DataFrame, users: DataFrame, tokens: DataFrame
     """
     hasher = hasher or TestHasher()
     r = distinct_requests(requests.select("seq", "ts", "endpoint", "auth_header", "body"))
-    fields = rq.lenient_fields(r)
-    parsed = rq.parse_requests(r).select(
-        "seq", F.col("outcome").alias("bind_outcome"), F.col("message").alias("bind_message"),
-        "email", "password", "username", "code")
+    parsed = rq.parse_requests(r, keep=("ts", "auth_header"), lenient=True).withColumnsRenamed(
+        {"outcome": "bind_outcome", "message": "bind_message"})
     # Stage boundaries are checkpointed: each later stage reads a short plan,
     # and a lost executor recomputes one stage, not the whole log.
     work_dir(requests.sparkSession)
-    x = fields.join(parsed, "seq").checkpoint(eager=True)
+    x = parsed.checkpoint(eager=True)
     endpoint = F.col("endpoint")
 
     # Registrations.
