@@ -427,8 +427,10 @@ def process_request_log(requests: DataFrame, users: DataFrame, tokens: DataFrame
     reg_ok = reg.filter((F.size("details") == 0) & F.col("bind_outcome").isNull())
     registered = register_users(reg_ok.select("seq", "ts", "email", "password", "username"),
                                 users, tokens, signing_keys, hasher, generator, pol, materialize=True)
-    tokens_after_reg = registered.tokens.checkpoint(eager=True)
-    users_after_reg = registered.users.checkpoint(eager=True)
+    # The tables after registration are the stored tables plus the
+    # checkpointed new rows: short plans, so no copy of whole tables is made.
+    tokens_after_reg = registered.tokens
+    users_after_reg = registered.users
 
     # Verifications against the tokens table as registrations left it.
     ver = x.filter(endpoint == "/api/v1/users/verify")
