@@ -72,6 +72,19 @@ def session_audit_summary(presented: DataFrame, signing_keys: DataFrame) -> Data
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def session_token_lifetimes(presented: DataFrame) -> DataFrame:
+    """Per kind and lifetime (exp - iat in whole seconds): how many well-formed tokens carry it.
+
+    Tokens signed with a lifetime other than the key's TTL stand out here
+    whether or not their signature checks.
+    """
+    p = distinct_requests(presented.select("seq", "ts", "kind", "jwt"))
+    d = jwt.with_decoded(p, "jwt", "_c_")
+    lifetime = F.floor(F.col("_c_exp") - F.col("_c_iat")).cast("long")
+    return (d.filter(~F.col("_c_malformed") & F.col("_c_exp").isNotNull() & F.col("_c_iat").isNotNull())
+            .groupBy("kind", lifetime.alias("lifetime_s")).agg(F.count(F.lit(1)).alias("n")))
+
+
 def authorize(requests: DataFrame, signing_keys: DataFrame, require_verified: bool = False,
               header_col: str = "auth_header") -> DataFrame:
     """Add ``auth_outcome`` and the session claims for each request row (seq, ts, header).

@@ -184,6 +184,11 @@ def session_audit_summary(spark, root):
     return ss.session_audit_summary(presented, keys)
 
 
+def session_token_lifetimes(spark, root):
+    (presented,) = _t(spark, root, "presented_tokens")
+    return ss.session_token_lifetimes(presented)
+
+
 def authorize_requests(spark, root):
     verifications, keys = _t(spark, root, "verifications", "signing_keys")
     return ss.authorize_requests(verifications, keys)

@@ -58,3 +58,14 @@ def test_verification_outcome_counts_cover_every_request(spark, sf001):
     assert "ok" in labels and labels <= {"ok", "token_not_found", "token_mismatch", "already_verified",
                                          "validation_failed", "session_invalid", "header_missing",
                                          "header_malformed", "unverified"}
+
+
+def test_session_token_lifetimes_show_key_ttls(spark, sf001):
+    rows = runs.session_token_lifetimes(spark, sf001).collect()
+    by_kind = {}
+    for r in rows:
+        by_kind.setdefault(r["kind"], {})[r["lifetime_s"]] = r["n"]
+    assert max(by_kind["access"], key=by_kind["access"].get) == 3600
+    assert max(by_kind["refresh"], key=by_kind["refresh"].get) == 604800
+    total = sum(r["n"] for r in rows)
+    assert 0 < total <= read_table(spark, sf001, "presented_tokens").select("seq").distinct().count()
