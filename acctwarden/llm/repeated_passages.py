@@ -23,6 +23,7 @@ passages; copies under another id go from the larger id.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Callable, Iterator
 
@@ -239,9 +240,22 @@ def removed_bytes(row: dict) -> tuple[Texts, np.ndarray]:
     return texts, np.cumsum(edge[:-1]) > 0
 
 
+def whole_characters(data: np.ndarray, gone: np.ndarray) -> bytes:
+    """The characters of UTF-8 ``data`` that keep all their bytes."""
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    hit = np.logical_or.reduceat(gone, starts)
+    return data[~np.repeat(hit, np.diff(starts, append=len(data)))].tobytes()
+
+
 def cut_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """For each row of ``docs``: key, n_bytes, n_removed, n_spans and ``kept``, the remaining bytes."""
+    """For each row of ``docs``: its key, what it loses and what it keeps.
+
+    ``n_bytes``, ``n_removed`` and ``n_spans`` count bytes and removed runs,
+    ``kept`` holds the remaining bytes, ``clean`` the text without the
+    characters that lose a byte, and ``digest`` the MD5 of the text as it was.
+    """
     marked, found = repeated_suffixes(packed_texts(docs, key, text))
+    kinds = {key: pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary(), "clean": pa.binary(), "digest": pa.binary()}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -251,14 +265,28 @@ def cut_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
                 for name, n, end in zip(texts.ids.tolist(), texts.lengths.tolist(), texts.ends.tolist()):
                     mask, data = gone[end - n:end], texts.data[end - n:end]
                     spans = int(mask[:1].sum() + (mask[1:] & ~mask[:-1]).sum())
-                    out.append((None if name == LAST_ID else name, n, int(mask.sum()), spans, data[~mask].tobytes() if spans else data.tobytes()))
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)],
-                                                 [key, "n_bytes", "n_removed", "n_spans", "kept"])
+                    whole = data.tobytes()
+                    out.append((None if name == LAST_ID else name, n, int(mask.sum()), spans, data[~mask].tobytes() if spans else whole,
+                                whole_characters(data, mask) if spans else whole, hashlib.md5(whole).digest()))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds.values())], list(kinds))
+
+    return with_answers(marked, found).mapInArrow(
+        cut, f"`{key}` long, n_bytes long, n_removed long, n_spans long, kept binary, clean binary, digest binary")
+
+
+def without_repeated_passages(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text, ...) with shortened texts; ``n_chars``, if there, is counted anew.
 
-    return with_answers(marked, found).mapInArrow(cut, f"`{key}` long, n_bytes long, n_removed long, n_spans long, kept binary")
+    A text that earlier documents hold completely stays as an empty one.
+    """
+    cut = (cut_documents(docs).select(F.col("doc_id").alias("cut_id"), "digest", F.col("clean").cast("string").alias("clean"))
+           .dropDuplicates(["cut_id", "digest"]))  # equal rows lose the same
+    rest = docs.withColumn("cut_digest", F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))).drop("text")
+    joined = rest.join(cut, F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.col("cut_digest") == F.col("digest")))
+    new = {"text": F.col("clean"), "n_chars": F.length("clean").cast(docs.schema["n_chars"].dataType if "n_chars" in docs.columns else "long")}
+    return joined.select(*[new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
 
 
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What each document loses to earlier ones, and the digest of what it keeps."""
-    return cut_documents(read(spark, root, "documents")).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+    return cut_documents(read(spark, root, "documents")).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept", "clean", "digest")

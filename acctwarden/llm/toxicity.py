@@ -20,7 +20,9 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -28,6 +30,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from acctwarden.llm.common import read, stored
 
@@ -120,16 +123,14 @@ def features(text: str | None, lexicon: dict[str, float]) -> tuple[float, ...]:
 
 def with_features(df: DataFrame, lexicon: dict[str, float]) -> DataFrame:
     """Replace ``text`` by the columns of ``FEATURES``."""
-    rest = [c for c in df.columns if c != "text"]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name != "text"),
-                        *(f"{name} double" for name in FEATURES)])
+    rest = [f for f in df.schema if f.name != "text"]
 
-    def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            values = pd.DataFrame([features(t, lexicon) for t in frame["text"]], columns=list(FEATURES), index=frame.index)
-            yield pd.concat([frame[rest], values], axis=1)
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.array([features(t, lexicon) for t in batch.column("text").to_pylist()]).reshape(-1, len(FEATURES))
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in rest), *map(pa.array, values.T.copy())], [*(f.name for f in rest), *FEATURES])
 
-    return df.mapInPandas(measure, schema)
+    return df.mapInArrow(measure, StructType([*rest, *(StructField(name, DoubleType()) for name in FEATURES)]))
 
 
 class Toxicity:
@@ -176,6 +177,13 @@ def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(marks, "doc_id")
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, by a model of those that have a label."""
+    model = fit(labelled_documents(docs, labels))
+    whole = docs.select(F.struct("*").alias("row"), "text")  # keeps the columns apart from those of the model
+    return model.score(whole).where(F.col("score") < threshold).select("row.*")
+
+
 def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Scores of all documents by a model that never sees the labels of held-out ones."""
     held = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2, F.lit(False))
