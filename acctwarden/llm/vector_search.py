@@ -30,6 +30,8 @@ QUERY_BLOCK = 1_000
 ROW_BLOCK = 10_000
 #: Rows scored together; the k-th best score rises from one chunk to the next.
 CHUNK = 2_048
+#: Queries scored together.
+TOGETHER = 256
 
 
 def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -43,47 +45,52 @@ def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return ids[order], out[order]
 
 
-def best(query: np.ndarray, own: int, ids: np.ndarray, postings: np.ndarray, bounds: np.ndarray, k: int) -> list[tuple[int, int]]:
-    """The ``k`` best (score, row) of one block; ``postings`` holds one line of weights for each term."""
-    order = np.argsort(bounds)  # weakest terms first
-    reach = np.cumsum(bounds[order])
-    floor, top = -np.inf, np.empty((0, 2), dtype=np.int64)
-    for at in range(0, len(ids), CHUNK):
+def best(queries: np.ndarray, own: np.ndarray, ids: np.ndarray, postings: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` best rows of a block for each query, as score * rows + places left; -inf where there are fewer.
+
+    ``postings`` holds one line of weights for each term.  Such a key orders by
+    score and then by the smaller id.
+    """
+    size = len(ids)
+    bounds = np.maximum(0.0, np.maximum(queries * postings.max(axis=1), queries * postings.min(axis=1)))
+    order = np.argsort(bounds, axis=1)  # weakest terms first
+    reach = np.cumsum(np.take_along_axis(bounds, order, axis=1), axis=1)
+    rank = np.argsort(order, axis=1)
+    top, floor = np.full((len(queries), k), -np.inf), np.full(len(queries), -np.inf)
+    for at in range(0, size, CHUNK):
         chunk = postings[:, at:at + CHUNK]
-        spare = int(np.searchsorted(reach, floor, side="left"))  # terms that cannot lift a row to the floor alone
-        essential, other = order[spare:], order[:spare]
-        rows = np.flatnonzero(ids[at:at + CHUNK] != own)
-        if spare:
-            rows = rows[(chunk[essential][:, rows] != 0).any(axis=0)]
-        score = query[essential] @ chunk[np.ix_(essential, rows)]
-        for step in range(spare, 0, -8):  # probe the strongest remaining terms
-            alive = score + reach[step - 1] >= floor
-            rows, score = rows[alive], score[alive]
-            terms = other[max(0, step - 8):step]
-            score = score + query[terms] @ chunk[np.ix_(terms, rows)]
-        alive = score >= floor
-        top = np.concatenate([top, np.stack([score[alive].astype(np.int64), rows[alive] + at], axis=1)])
-        top = top[np.lexsort((top[:, 1], -top[:, 0]))][:k]
-        if len(top) == k:
-            floor = top[-1, 0]
-    return [(int(s), int(r)) for s, r in top]
+        spare = (reach < floor[:, None]).sum(axis=1)  # terms that together cannot lift a row to the floor
+        left = np.where(spare > 0, np.take_along_axis(reach, np.maximum(spare - 1, 0)[:, None], axis=1)[:, 0], 0.0)
+        essential = rank >= spare[:, None]
+        score = np.where(essential, queries, 0.0) @ chunk
+        score[own[:, None] == ids[None, at:at + CHUNK]] = -np.inf
+        if spare.any():  # probe the other terms where a row can still win
+            asked, rows = np.nonzero(score + left[:, None] >= floor[:, None])
+            exact = score[asked, rows] + np.einsum("ij,ij->i", np.where(essential, 0.0, queries)[asked], chunk.T[rows])
+            score = np.full_like(score, -np.inf)
+            score[asked, rows] = exact
+        keys = score * size + (size - 1 - np.arange(at, at + chunk.shape[1]))
+        keys[score < floor[:, None]] = -np.inf
+        top = np.partition(np.concatenate([top, keys], axis=1), -k, axis=1)[:, -k:]
+        floor = np.floor(top.min(axis=1) / size)
+    return top
 
 
 def searcher(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
-        found: list[tuple[int, int, int]] = []
+        found = [np.zeros((3, 0), dtype=np.int64)]
         if queries.num_rows and rows.num_rows:
             asked, wanted = matrix(queries)
             ids, vectors = matrix(rows)
             width = max(wanted.shape[1], vectors.shape[1])
             wanted = np.pad(wanted, ((0, 0), (0, width - wanted.shape[1])))
             postings = np.ascontiguousarray(np.pad(vectors, ((0, 0), (0, width - vectors.shape[1]))).T)
-            high, low = postings.max(axis=1), postings.min(axis=1)
-            for own, query in zip(asked, wanted):
-                bounds = np.maximum(0.0, np.maximum(query * high, query * low))
-                found += [(int(own), int(ids[r]), s) for s, r in best(query, own, ids, postings, bounds, k)]
-        columns = list(zip(*found)) or [[], [], []]
-        return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "vec_id", "score"), columns)})
+            for at in range(0, len(asked), TOGETHER):
+                top = best(wanted[at:at + TOGETHER], asked[at:at + TOGETHER], ids, postings, k)
+                query, place = np.nonzero(np.isfinite(top))
+                score, after = np.divmod(top[query, place].astype(np.int64), len(ids))
+                found.append(np.stack([asked[at + query], ids[len(ids) - 1 - after], score]))
+        return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "vec_id", "score"), np.concatenate(found, axis=1))})
     return search
 
 
