@@ -32,6 +32,8 @@ MARK = "▁"
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Encoded words a task keeps for its next batches.
 KEPT_WORDS = 400_000
+#: Rows encoded together.
+TOGETHER = 1_000
 
 
 class Pieces:
@@ -122,7 +124,7 @@ def encoder(model_file: str, columns: list[str], text: str):
     """A batch function that adds ``ids`` and ``restored``, whether decoding gives the text back."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, known = Pieces(model_file), {}
-        for batch in batches:
+        for batch in (whole.slice(at, TOGETHER) for whole in batches for at in range(0, whole.num_rows, TOGETHER)):
             texts = batch.column(text).to_pylist()
             split = [marked_words(t or "") for t in texts]
             new = sorted({w for ws in split for w in ws} - known.keys())
