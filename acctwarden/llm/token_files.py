@@ -38,9 +38,11 @@ LANES, STRETCH = 2_048, 256
 #: Frequencies add up to 2 ** BITS.  A state stays at or above LOW and moves out 32 bits at a time.
 BITS, LOW, WORD = 20, np.uint64(1 << 31), np.uint64(32)
 #: Encoded words a Python worker keeps.
-KEPT_WORDS = 1_000_000
-#: A tokenizer cuts before white space that follows a word, so these parts encode on their own.
-PART = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+KEPT_WORDS = 200_000
+#: Documents encoded together.
+TOGETHER = 500
+#: A tokenizer cuts before white space and signs that follow a word, so these parts encode on their own.
+PART = re.compile(r"[ \n]*[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ \n!-/:-@\[-`{-~])|[ \n]*[^ \n]+|[ \n]+")
 OTHER_SPACE = re.compile(r"[^\S \n]")
 
 
@@ -127,8 +129,10 @@ class Encoder:
         if len(self.known) + len(new) > KEPT_WORDS:
             self.known.clear()
             new = list({p for ps in parts for p in ps})
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((p, array("i", e.ids).tobytes()) for p, e in zip(new, found))
+        for at in range(0, len(new), 2_000):
+            some = new[at:at + 2_000]
+            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.known.update((p, array("i", e.ids).tobytes()) for p, e in zip(some, found))
         out = [b"".join(map(self.known.__getitem__, ps)) for ps in parts]
         for ps in parts:
             if len(ps) == 1 and len(ps[0]) > 100:
@@ -160,8 +164,8 @@ def gathered(tokenizer_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                 "lengths": pa.array([[len(f) // 4 for f in found]], pa.list_(pa.int64())),
                 "ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), pa.array(ids))})
 
-        for batch in batches:
-            for key, ids in zip(batch.column("key").to_pylist(), encoder(tokenizer_file).encode(batch.column("text").to_pylist())):
+        for some in (batch.slice(at, TOGETHER) for batch in batches for at in range(0, batch.num_rows, TOGETHER)):
+            for key, ids in zip(some.column("key").to_pylist(), encoder(tokenizer_file).encode(some.column("text").to_pylist())):
                 keys.append(key)
                 found.append(ids + np.int32(END).tobytes())
                 size += len(found[-1]) // 4
