@@ -37,6 +37,15 @@ def stored(df: DataFrame) -> DataFrame:
         spark.conf.set(free, before)
 
 
+def discard(step: DataFrame) -> None:
+    """Delete the files of a ``stored`` step that nothing reads any more."""
+    jvm, conf = step.sparkSession._jvm, step.sparkSession._jsc.hadoopConfiguration()
+    for folder in {f.rpartition("/")[0] for f in step.inputFiles()}:
+        if folder.rpartition("/")[2].startswith("step-"):
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(conf).delete(path, True)
+
+
 def words(text: Column) -> Column:
     """The words of a text, split on white space; an empty array for null or blank texts."""
     body = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACE))

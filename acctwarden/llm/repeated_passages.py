@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctwarden.llm.common import partitions, read, stored
+from acctwarden.llm.common import discard, partitions, read, stored
 
 LENGTH = 50
 #: A perfect difference cover: every difference modulo 31 occurs between two of these residues.
@@ -208,6 +208,8 @@ def repeated_suffixes(chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
     marked = stored(with_answers(chunks, ranks).mapInArrow(
         near_samples, "chunk long, ids array<long>, lengths array<long>, data binary, near binary"))
 
+    discard(chunks)  # the marked chunks hold the same texts
+
     def ask_suffixes(first: int, last: int) -> Callable:
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -247,15 +249,15 @@ def whole_characters(data: np.ndarray, gone: np.ndarray) -> bytes:
     return data[~np.repeat(hit, np.diff(starts, append=len(data)))].tobytes()
 
 
-def cut_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def cut_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", characters: bool = False) -> DataFrame:
     """For each row of ``docs``: its key, what it loses and what it keeps.
 
     ``n_bytes``, ``n_removed`` and ``n_spans`` count bytes and removed runs,
-    ``kept`` holds the remaining bytes, ``clean`` the text without the
-    characters that lose a byte, and ``digest`` the MD5 of the text as it was.
+    ``kept`` holds the remaining bytes.  With ``characters`` it leaves out every
+    character that loses a byte, and ``digest`` is the MD5 of the text as it was.
     """
     marked, found = repeated_suffixes(packed_texts(docs, key, text))
-    kinds = {key: pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary(), "clean": pa.binary(), "digest": pa.binary()}
+    kinds = {key: pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary(), "digest": pa.binary()}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -265,13 +267,12 @@ def cut_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
                 for name, n, end in zip(texts.ids.tolist(), texts.lengths.tolist(), texts.ends.tolist()):
                     mask, data = gone[end - n:end], texts.data[end - n:end]
                     spans = int(mask[:1].sum() + (mask[1:] & ~mask[:-1]).sum())
-                    whole = data.tobytes()
-                    out.append((None if name == LAST_ID else name, n, int(mask.sum()), spans, data[~mask].tobytes() if spans else whole,
-                                whole_characters(data, mask) if spans else whole, hashlib.md5(whole).digest()))
+                    kept = data.tobytes() if not spans else whole_characters(data, mask) if characters else data[~mask].tobytes()
+                    out.append((None if name == LAST_ID else name, n, int(mask.sum()), spans, kept, hashlib.md5(data).digest() if characters else None))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds.values())], list(kinds))
 
     return with_answers(marked, found).mapInArrow(
-        cut, f"`{key}` long, n_bytes long, n_removed long, n_spans long, kept binary, clean binary, digest binary")
+        cut, f"`{key}` long, n_bytes long, n_removed long, n_spans long, kept binary, digest binary")
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -279,7 +280,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
 
     A text that earlier documents hold completely stays as an empty one.
     """
-    cut = (cut_documents(docs).select(F.col("doc_id").alias("cut_id"), "digest", F.col("clean").cast("string").alias("clean"))
+    cut = (cut_documents(docs, characters=True).select(F.col("doc_id").alias("cut_id"), "digest", F.col("kept").cast("string").alias("clean"))
            .dropDuplicates(["cut_id", "digest"]))  # equal rows lose the same
     rest = docs.withColumn("cut_digest", F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))).drop("text")
     joined = rest.join(cut, F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.col("cut_digest") == F.col("digest")))
@@ -289,4 +290,4 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
 
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What each document loses to earlier ones, and the digest of what it keeps."""
-    return cut_documents(read(spark, root, "documents")).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept", "clean", "digest")
+    return cut_documents(read(spark, root, "documents")).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept", "digest")
