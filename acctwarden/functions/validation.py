@@ -20,6 +20,11 @@ EMAIL_LABEL = r"[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?"
 EMAIL_PATTERN = (
     r"\A" + EMAIL_ATOM + r"(?:\." + EMAIL_ATOM + r")*@(?:" + EMAIL_LABEL + r"\.)+[A-Za-z]{2,}\z"
 )
+# The same grammar in two flat steps, as nested repeats overflow the stack on
+# very long input: the characters of each part, and what may not stand there.
+EMAIL_CHARACTERS = r"\A[A-Za-z0-9!#$%&'*+/=?^_`{|}~.-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
+BAD_LOCAL_PART = r"\A\.|\.\.|\.\z"
+BAD_DOMAIN = r"\A[.-]|\.\.|-\.|\.-"
 # A numeric code: optional sign, then one or more ASCII digits, nothing else.
 CODE_PATTERN = r"\A[+-]?[0-9]+\z"
 # Only Unicode white space (or nothing).
@@ -40,12 +45,14 @@ def username_failure(username: Column) -> Column:
 
 
 def email_ok(email: Column) -> Column:
-    return F.coalesce(email, F.lit("")).rlike(EMAIL_PATTERN)
+    e = F.coalesce(email, F.lit(""))
+    return (e.rlike(EMAIL_CHARACTERS) & ~F.substring_index(e, "@", 1).rlike(BAD_LOCAL_PART)
+            & ~F.substring_index(e, "@", -1).rlike(BAD_DOMAIN))
 
 
 def email_failure(email: Column) -> Column:
     e = F.coalesce(email, F.lit(""))
-    return F.when(~e.rlike(EMAIL_PATTERN),
+    return F.when(~email_ok(e),
                   _failure("email", F.format_string(policy.EMAIL_MESSAGE_FORMAT, e)))
 
 

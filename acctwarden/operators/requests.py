@@ -103,7 +103,11 @@ def _lenient_value(f: str) -> Column:
 
 
 def _members(r: DataFrame) -> DataFrame:
-    """Add the body's keys in order, and per field the last matching key, its value and type."""
+    """Add the body's keys in order, and per field the last matching key, its value and type.
+
+    A body may repeat a key: the session is set to keep the last value instead of refusing it.
+    """
+    r.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     r = r.withColumns({"_v": F.try_parse_json(F.col("body")), "_keys": F.json_object_keys(F.col("body"))})
     r = r.withColumns({
         "_obj": F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False)),
@@ -114,22 +118,6 @@ def _members(r: DataFrame) -> DataFrame:
     return r
 
 
-def lenient_fields(requests: DataFrame) -> DataFrame:
-    """Field values as a form validator reads them: any scalar as text, else null.
-
-    Validation runs on these before strict binding (``parse_requests``), so a
-    short password is a validation failure even in a body with other faults.
-    """
-    out = _members(requests)
-    cols = {}
-    for f in ALL_FIELDS:
-        kind = F.col(f"_k_{f}")
-        scalar = kind.isNotNull() & ~kind.startswith("ARRAY") & ~kind.startswith("OBJECT") & (kind != "VOID")
-        cols[f"v_{f}"] = F.when(scalar, F.try_variant_get(F.col(f"_v_{f}"), "$", "string"))
-    out = out.withColumns(cols)
-    return out.drop(*[c for c in out.columns if c.startswith("_")])
-
-
 def dedupe_requests(logins: DataFrame) -> Deduped:
     """One row per seq with its copy count; seqs whose copies disagree go to a side table."""
     variants = logins.groupBy("seq", "ts", "email", "password").agg(F.count(F.lit(1)).alias("_c"))

@@ -11,9 +11,10 @@ reusing the join's partitioning instead of a window over a hot token.
 
 from __future__ import annotations
 
+import secrets
 from collections import namedtuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctwarden import policy
@@ -296,14 +297,29 @@ def unverified_without_live_code(users: DataFrame, tokens: DataFrame,
                     F.coalesce("n_codes", F.lit(0)).cast("long").alias("n_codes"), "last_expires_at"))
 
 
+def _free_codes(pending: DataFrame, taken: DataFrame, digits: int, free: int, salt: int) -> DataFrame:
+    """Pair accounts with codes that nobody holds, within groups of about a thousand free codes."""
+    low, groups = 10 ** (digits - 1), max(1, free // 1_000)
+    codes = (pending.sparkSession.range(low, 10 * low).select(F.col("id").cast("string").alias("token"))
+             .join(taken, "token", "left_anti"))
+
+    def placed(df: DataFrame, key: str) -> DataFrame:
+        lot = F.xxhash64(F.col(key), F.lit(salt))
+        order = Window.partitionBy("_group").orderBy(F.xxhash64(lot), key)
+        return df.withColumn("_group", F.pmod(lot, F.lit(groups))).withColumn("_place", F.row_number().over(order))
+
+    return placed(pending, "id").join(placed(codes, "token"), ["_group", "_place"]).select("id", "token")
+
+
 def reissue_codes(users: DataFrame, tokens: DataFrame, cutoff: str = "2026-04-01 00:00:00",
                   digits: int = policy.VERIFY_CODE_DIGITS, generator=None,
-                  pol: policy.Policy = policy.DEFAULT_POLICY, max_rounds: int = 64) -> Issue:
+                  pol: policy.Policy = policy.DEFAULT_POLICY) -> Issue:
     """A new stored code for every unverified account without a live code.
 
     Codes are drawn in rounds.  A draw equal to a stored value or to a code
     accepted earlier is redrawn next round; when two accounts draw the same
-    new value in one round the smaller id keeps it.  The loop runs on the
+    new value in one round the smaller id keeps it.  Once most codes are
+    taken, accounts get free ones instead of drawing.  The loop runs on the
     driver over rounds, never over rows: each round is one distributed job
     and its accepted codes are checkpointed.  Returns rows (id, token,
     expires_at, rounds) and the next tokens table.
@@ -314,16 +330,19 @@ def reissue_codes(users: DataFrame, tokens: DataFrame, cutoff: str = "2026-04-01
     pending = unverified_without_live_code(users, tokens, cutoff).select("id").checkpoint(eager=True)
     n_pending = pending.count()
     space = 9 * 10 ** (digits - 1)
-    if n_pending + tokens.filter(F.length("token") == digits).count() > space:
+    free = space - tokens.filter(F.length("token") == digits).count()
+    if n_pending > free:
         raise ValueError(f"{digits}-digit codes cannot give {n_pending} accounts distinct new codes")
     taken = tokens.select("token")
     accepted = None
     round_no = 0
     while n_pending:
         round_no += 1
-        if round_no > max_rounds:
-            raise RuntimeError("code draws kept colliding; use more digits")
-        drawn = pending.withColumn("token", generator.code(F.col("id"), digits, round_no))
+        if 2 * free >= space:
+            drawn = pending.withColumn("token", generator.code(F.col("id"), digits, round_no))
+        else:
+            salt = round_no if getattr(generator, "deterministic", False) else secrets.randbits(62)
+            drawn = _free_codes(pending, taken, digits, free, salt)
         if not getattr(generator, "deterministic", False):
             drawn = drawn.checkpoint(eager=True)
         fresh = drawn.join(taken, "token", "left_anti")
@@ -332,7 +351,8 @@ def reissue_codes(users: DataFrame, tokens: DataFrame, cutoff: str = "2026-04-01
         accepted = winners if accepted is None else accepted.unionByName(winners)
         taken = taken.unionByName(winners.select("token"))
         pending = pending.join(winners.select("id"), "id", "left_anti").checkpoint(eager=True)
-        n_pending = pending.count()
+        left = pending.count()
+        free, n_pending = free - (n_pending - left), left
     if accepted is None:
         schema = "id bigint, token string, expires_at timestamp, rounds int"
         empty = users.sparkSession.createDataFrame([], schema)

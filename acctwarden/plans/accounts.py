@@ -189,6 +189,8 @@ def register_users(registrations: DataFrame, users: DataFrame, tokens: DataFrame
     """
     hasher = hasher or TestHasher()
     decided = decide_registrations(registrations, users)
+    # Only hashes of the accepted passwords go further, also into checkpoints.
+    decided = decided.withColumn("password", F.when(F.col("status") == 201, hasher.hash(F.col("password"))))
     if materialize:
         work_dir(users.sparkSession)
         decided = decided.checkpoint(eager=True)
@@ -197,7 +199,7 @@ def register_users(registrations: DataFrame, users: DataFrame, tokens: DataFrame
         created = created.checkpoint(eager=True)
     outcomes = _register_outcomes(decided, created)
     new_users = created.select(
-        "id", "email", hasher.hash(F.col("password")).alias("password"), "username",
+        "id", "email", "password", "username",
         F.lit(False).alias("is_email_verified"), F.col("ts").alias("created_at"),
         F.col("ts").alias("updated_at"))
     users_next = users.select(*tb.USER_COLUMNS).unionByName(new_users)
@@ -265,30 +267,22 @@ def decide_logins(logins: DataFrame, users: DataFrame, hasher=None) -> DataFrame
 
 
 def decide_logins_stream(logins: DataFrame, users: DataFrame, hasher=None) -> DataFrame:
-    """``decide_logins`` for a stream already deduplicated on seq (stream-static join).
-
-    Streams allow no ranking window, so the static accounts are first
-    reduced to the smallest id per email.
-    """
-    first = users.groupBy("email").agg(F.min_by(F.struct(*users.columns), F.col("id")).alias("u")).select("u.*")
-    return _decide_logins(logins.select("seq", "ts", "email", "password"), first, hasher, rank=False)
+    """``decide_logins`` for a stream already deduplicated on seq (stream-static join)."""
+    return _decide_logins(logins.select("seq", "ts", "email", "password"), users, hasher)
 
 
-def _decide_logins(r: DataFrame, users: DataFrame, hasher=None, rank: bool = True) -> DataFrame:
+def _decide_logins(r: DataFrame, users: DataFrame, hasher=None) -> DataFrame:
     hasher = hasher or TestHasher()
     r = r.withColumn("details", V.login_details(F.col("email"), F.col("password"))).withColumn(
         "_valid", F.size("details") == 0)
-    acct = users.select(F.col("email").alias("_aemail"), F.col("id").alias("_aid"),
-                        F.col("password").alias("_ahash"), F.col("is_email_verified").alias("_aver"),
-                        F.col("created_at").alias("_acreated"))
-    j = r.join(acct, (r["email"] == acct["_aemail"]) & (acct["_acreated"] <= r["ts"]) & r["_valid"], "left")
-    # Two accounts can share an email when one was created after the request
-    # stream began; the lookup takes the smallest id, as a primary-key
-    # ordered fetch of the first match does.  The window is clustered on
-    # (email, seq), which the join's partitioning on email already satisfies.
-    if rank:
-        first_match = Window.partitionBy("email", "seq").orderBy(F.col("_aid").asc_nulls_last())
-        j = j.withColumn("_rn", F.row_number().over(first_match)).filter(F.col("_rn") == 1).drop("_rn")
+    # Two accounts can share an email when one was created after the requests
+    # began: a login takes the smallest id among those that existed at its time.
+    held = F.struct("id", "created_at", "password", "is_email_verified")
+    acct = users.groupBy(F.col("email").alias("_aemail")).agg(F.sort_array(F.collect_list(held)).alias("_accounts"))
+    j = r.join(acct, (r["email"] == acct["_aemail"]) & r["_valid"], "left")
+    first = F.get(F.filter("_accounts", lambda a: a["created_at"] <= F.col("ts")), F.lit(0))
+    j = j.withColumn("_a", first).withColumns(
+        {"_aid": F.col("_a.id"), "_ahash": F.col("_a.password"), "_aver": F.col("_a.is_email_verified")})
     candidate = F.col("_aid").isNotNull() & ~V.password_too_long(F.col("password"))
     checked = j.filter(candidate).withColumn("_ok", hasher.verify(F.col("password"), F.col("_ahash")))
     unchecked = j.filter(~candidate).withColumn("_ok", F.lit(False))
@@ -298,17 +292,17 @@ def _decide_logins(r: DataFrame, users: DataFrame, hasher=None, rank: bool = Tru
     return (d.withColumn("status", status.cast("int"))
             .withColumn("user_id", F.when(ok, F.col("_aid")))
             .withColumn("is_email_verified", F.when(ok, F.col("_aver")))
-            .drop("_valid", "_aemail", "_aid", "_ahash", "_aver", "_acreated", "_ok"))
+            .drop("_valid", "_aemail", "_accounts", "_a", "_aid", "_ahash", "_aver", "_ok"))
 
 
-def _login_outcomes(decided: DataFrame) -> DataFrame:
+def _login_outcomes(decided: DataFrame, *kept: str) -> DataFrame:
     s = F.col("status")
     outcome = (F.when(s == 400, F.lit("validation_failed")).when(s == 401, F.lit("bad_credentials"))
                .otherwise(F.lit("ok")))
     message = (F.when(s == 400, _msg("validation_failed")).when(s == 401, _msg("bad_credentials")))
     return decided.select("seq", outcome.alias("outcome"), "status", message.alias("message"),
                           F.when(s == 400, F.col("details")).otherwise(_no_details()).alias("details"),
-                          "user_id", "is_email_verified")
+                          "user_id", "is_email_verified", *kept)
 
 
 def resolve_logins(logins: DataFrame, users: DataFrame, signing_keys: DataFrame | None = None,
@@ -330,8 +324,7 @@ def resolve_logins(logins: DataFrame, users: DataFrame, signing_keys: DataFrame
 
 def login_outcomes_with_time(logins: DataFrame, users: DataFrame, hasher=None) -> DataFrame:
     """Login outcomes with ts and email kept, for reports."""
-    d = decide_logins(logins, users, hasher)
-    return _login_outcomes(d).join(d.select("seq", "ts", "email"), "seq")
+    return _login_outcomes(decide_logins(logins, users, hasher), "ts", "email")
 
 
 # --------------------------------------------------------------- verify

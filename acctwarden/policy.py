@@ -43,12 +43,6 @@ OUTCOMES = {
     "error": (500, "Internal Server Error"),
 }
 
-# Error codes carried by the two coded 500 outcomes.
-OUTCOME_CODES = {
-    "user_insert_failed": "USER_CREATE_FAILED",
-    "token_issue_failed": "TOKEN_ISSUE_FAILED",
-}
-
 # Validation detail messages per field.
 USERNAME_MESSAGE = "Username must be between 4 and 50 characters"
 EMAIL_MESSAGE_FORMAT = 'Invalid email address: "%s"'

@@ -1,17 +1,16 @@
 """Structured Streaming versions of the account jobs.
 
-Every job reads its request table as a stream with a declared schema and a
-watermark on ``ts``, drops repeated request numbers with
-``dropDuplicatesWithinWatermark`` (bounded state), and either
+Every job reads its request table as a stream with a declared schema and either
 
 * hands each micro-batch to the batch job (``foreachBatch``), writing its
-  outputs keyed by batch id so a retry overwrites its own output; state
-  carried between batches (accounts created, codes spent) is written as
+  outputs keyed by batch id so a retry overwrites its own output; requests
+  that an earlier batch has decided are left out, however late a row arrives;
+  state carried between batches (accounts created, codes spent) is written as
   per-batch deltas that later batches read back, so a restart from the
   checkpoint neither repeats nor loses work; or
 * runs a true stateful operator (windowed aggregation,
-  ``applyInPandasWithState``) whose state lives in the checkpoint and is
-  evicted by event-time timeouts.
+  ``applyInPandasWithState``) behind a watermark on ``ts``, whose state lives
+  in the checkpoint and is evicted by event-time timeouts.
 
 Each ``start_*`` returns the running ``StreamingQuery``; ``trigger`` takes the
 usual ``writeStream.trigger`` keywords (``availableNow=True`` to drain what
@@ -54,6 +53,14 @@ def _deduped(stream: DataFrame, watermark: str, ts: str = "ts", key: str = "seq"
     return stream.withWatermark(ts, watermark).dropDuplicatesWithinWatermark([key])
 
 
+def _unseen(df: DataFrame, spark: SparkSession, batch_id: int, *written: str, key: str = "seq") -> DataFrame:
+    """The rows of a micro-batch whose ``key`` no earlier one has written to the folders ``written``."""
+    schema = T.StructType([df.schema[key]])
+    for path in written:
+        df = df.join(read_batches(spark, path, schema, before=batch_id).select(key), key, "left_anti")
+    return df
+
+
 def _start(df: DataFrame, checkpoint: str, batch_fn=None, trigger=None, name=None, mode=None, **sink):
     w = df.writeStream.option("checkpointLocation", checkpoint)
     if name:
@@ -71,12 +78,12 @@ def _start(df: DataFrame, checkpoint: str, batch_fn=None, trigger=None, name=Non
 # --------------------------------------------------------------- logins
 
 def start_login_outcomes(spark: SparkSession, logins_path: str, users: DataFrame, out: str,
-                         checkpoint: str, hasher=None, watermark: str = DEFAULT_WATERMARK,
-                         files_per_trigger: int | None = None, trigger=None):
+                         checkpoint: str, hasher=None, files_per_trigger: int | None = None, trigger=None):
     """Decide streaming logins against a static users table; outcomes per micro-batch."""
-    stream = _deduped(read_stream(spark, logins_path, "logins", files_per_trigger), watermark)
+    stream = read_stream(spark, logins_path, "logins", files_per_trigger)
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        df = _unseen(df, spark, batch_id, f"{out}/outcomes")
         write_batch(ac.resolve_logins(df, users, hasher=hasher).outcomes, f"{out}/outcomes", batch_id)
 
     return _start(stream, checkpoint, batch, trigger)
@@ -106,12 +113,13 @@ def start_failed_login_windows(spark: SparkSession, logins_path: str, users: Dat
 # -------------------------------------------------------- registrations
 
 def start_request_quarantine(spark: SparkSession, registrations_path: str, out: str, checkpoint: str,
-                             watermark: str = DEFAULT_WATERMARK, files_per_trigger: int | None = None,
+                             files_per_trigger: int | None = None,
                              trigger=None):
     """Validate streaming registrations; clean rows and rejects go to separate sinks."""
-    stream = _deduped(read_stream(spark, registrations_path, "registrations", files_per_trigger), watermark)
+    stream = read_stream(spark, registrations_path, "registrations", files_per_trigger)
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        df = _unseen(df, spark, batch_id, f"{out}/clean", f"{out}/quarantine")
         split = q.quarantine_invalid(df)
         write_batch(split.clean, f"{out}/clean", batch_id)
         write_batch(split.rejected, f"{out}/quarantine", batch_id)
@@ -121,26 +129,24 @@ def start_request_quarantine(spark: SparkSession, registrations_path: str, out:
 
 def start_registrations(spark: SparkSession, registrations_path: str, users: DataFrame, tokens: DataFrame,
                         signing_keys: DataFrame, out: str, checkpoint: str, hasher=None, generator=None,
-                        pol: policy.Policy = policy.DEFAULT_POLICY, watermark: str = DEFAULT_WATERMARK,
-                        files_per_trigger: int | None = None, trigger=None):
+                        pol: policy.Policy = policy.DEFAULT_POLICY, files_per_trigger: int | None = None, trigger=None):
     """Bulk import from a stream; accounts created by earlier batches keep their emails taken.
 
     Each batch sees the starting users plus the created-account deltas of
     earlier batches, so new ids stay above every id ever given, also after
     a restart (a retried batch overwrites its own delta).
     """
-    stream = _deduped(read_stream(spark, registrations_path, "registrations", files_per_trigger), watermark)
+    stream = read_stream(spark, registrations_path, "registrations", files_per_trigger)
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        df = _unseen(df, spark, batch_id, f"{out}/outcomes")
         created = read_batches(spark, f"{out}/created", schemas.USERS, before=batch_id).drop("batch_id")
         issued = read_batches(spark, f"{out}/issued", schemas.TOKENS, before=batch_id).drop("batch_id")
         res = ac.register_users(df, users.unionByName(created), tokens.unionByName(issued), signing_keys,
                                 hasher, generator, pol, materialize=True)
         write_batch(res.outcomes, f"{out}/outcomes", batch_id)
-        write_batch(res.users.join(users.select("id"), "id", "left_anti").join(
-            created.select("id"), "id", "left_anti"), f"{out}/created", batch_id)
-        write_batch(res.tokens.join(tokens.select("token"), "token", "left_anti").join(
-            issued.select("token"), "token", "left_anti"), f"{out}/issued", batch_id)
+        write_batch(res.created, f"{out}/created", batch_id)
+        write_batch(res.issued, f"{out}/issued", batch_id)
         write_batch(res.outbox, f"{out}/outbox", batch_id)
         write_batch(res.sessions, f"{out}/sessions", batch_id)
 
@@ -151,14 +157,14 @@ def start_registrations(spark: SparkSession, registrations_path: str, users: Dat
 
 def start_verifications(spark: SparkSession, verifications_path: str, tokens: DataFrame, users: DataFrame,
                         signing_keys: DataFrame, out: str, checkpoint: str,
-                        pol: policy.Policy = policy.DEFAULT_POLICY, watermark: str = DEFAULT_WATERMARK,
-                        files_per_trigger: int | None = None, trigger=None):
+                        pol: policy.Policy = policy.DEFAULT_POLICY, files_per_trigger: int | None = None, trigger=None):
     """Decide streaming verifications; a code spent by an earlier batch stays spent."""
-    stream = _deduped(read_stream(spark, verifications_path, "verifications", files_per_trigger), watermark)
+    stream = read_stream(spark, verifications_path, "verifications", files_per_trigger)
     spent_schema = T.StructType([T.StructField("token", T.StringType()), T.StructField("user_id", T.LongType()),
                                  T.StructField("ts", T.TimestampType())])
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        df = _unseen(df, spark, batch_id, f"{out}/outcomes")
         spent = read_batches(spark, f"{out}/spent", spent_schema, before=batch_id)
         live_tokens = tokens.join(spent.select("token"), "token", "left_anti")
         d = ac.decide_verifications(df, live_tokens, signing_keys, pol)
@@ -181,13 +187,12 @@ def verified_tables(spark: SparkSession, out: str, tokens: DataFrame, users: Dat
 # ----------------------------------------------------------------- outbox
 
 def start_outbox(spark: SparkSession, tokens_path: str, users: DataFrame, out: str, checkpoint: str,
-                 pol: policy.Policy = policy.DEFAULT_POLICY, watermark: str = "1 day",
-                 files_per_trigger: int | None = None, trigger=None):
+                 pol: policy.Policy = policy.DEFAULT_POLICY, files_per_trigger: int | None = None, trigger=None):
     """One mail per newly stored verify code; a token value is mailed once, also across restarts."""
-    stream = (read_stream(spark, tokens_path, "tokens", files_per_trigger)
-              .withWatermark("created_at", watermark).dropDuplicatesWithinWatermark(["token"]))
+    stream = read_stream(spark, tokens_path, "tokens", files_per_trigger)
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        df = _unseen(df.dropDuplicates(["token"]), spark, batch_id, f"{out}/outbox", key="token")
         write_batch(ob.verification_outbox(df, users, pol), f"{out}/outbox", batch_id)
 
     return _start(stream, checkpoint, batch, trigger)
@@ -334,8 +339,7 @@ def start_token_lifecycle(spark: SparkSession, attempts_path: str, tokens: DataF
 
 def start_accounts(spark: SparkSession, requests_path: str, users: DataFrame, tokens: DataFrame,
                    signing_keys: DataFrame, out: str, checkpoint: str, hasher=None, generator=None,
-                   pol: policy.Policy = policy.DEFAULT_POLICY, watermark: str = DEFAULT_WATERMARK,
-                   files_per_trigger: int | None = None, trigger=None):
+                   pol: policy.Policy = policy.DEFAULT_POLICY, files_per_trigger: int | None = None, trigger=None):
     """Keep users, tokens, outcomes and the outbox current from a mixed request stream.
 
     Each micro-batch runs the mixed-log job against the starting tables plus
@@ -344,9 +348,10 @@ def start_accounts(spark: SparkSession, requests_path: str, users: DataFrame, to
     tables are ``account_tables(spark, out, users, tokens)``.  Requests are
     applied in arrival order between batches and in (ts, seq) order within one.
     """
-    stream = _deduped(read_stream(spark, requests_path, "requests", files_per_trigger), watermark)
+    stream = read_stream(spark, requests_path, "requests", files_per_trigger)
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        df = _unseen(df, spark, batch_id, f"{out}/outcomes")
         u, t = account_tables(spark, out, users, tokens, before=batch_id)
         res = ac.process_request_log(df, u, t, signing_keys, hasher, generator, pol)
         write_batch(res.outcomes, f"{out}/outcomes", batch_id)
