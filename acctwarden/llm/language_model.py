@@ -8,29 +8,33 @@ over.  Following failure arcs once, when the table is built, gives each state a
 next state and a log-probability for every symbol, so scoring is one traversal
 from left to right that carries the state and adds up.
 
-A second arc spans each whole word seen in training, weighted by its share of
-all words.  Both ways through a word count half, so the score is the
-log-probability of a proper distribution over texts.
-
-N-grams are counted over all training texts.  Those below a fixed share of all
-symbols are dropped, which bounds the automaton at any corpus size: at most one
-state for each ``1 / STATE_SHARE`` symbols and order.
-
-Beside the model's score stands that of an add-one word model.  Its counts cover
-every word of the corpus; each chunk of texts asks for the counts of its distinct
-words only.  Null texts count as empty: they hold the end mark alone.  Rows with
-a null id are training rows.  Without training texts all symbols are equally likely.
+Two more kinds of arcs span whole words.  One is weighted by the word's share of
+all training words.  The other leaves from the state of the word before and is
+weighted by how often the two followed each other; its failure arc leads to the
+arcs that ignore that word.  Where several ways through a word exist, each choice
+counts half, so the probabilities of all texts add up to at most one.
+
+Words and word pairs are counted over all training texts and none is dropped:
+their tables grow with the corpus and stay distributed.  Each chunk of texts asks
+for the counts of its distinct words and pairs only.  Pairs are told apart by 64-bit
+hashes.  Only the character automaton is sent whole to every task.  It leaves out
+n-grams below a fixed share of all symbols, which bounds it at any corpus size: at
+most one state for each ``1 / STATE_SHARE`` symbols and order.
+
+Beside the model's score stands that of an add-one word model over the same counts.
+Null texts count as empty: they hold the end mark alone.  Rows with a null id are
+training rows.  Without training texts all symbols are equally likely.
 """
 
 from __future__ import annotations
 
 import math
-import zlib
-from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,34 +90,60 @@ def lines(data: bytes) -> list[bytes]:
 
 # ------------------------------------------------------------------ words
 
-def chunk_words(data: bytes, held: list[bool], buckets: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Distinct words in bucket order, their buckets and training counts; the end mark is the empty word."""
-    counts: Counter = Counter()
-    others: set[bytes] = {b""}
-    for text, out in zip(data.split(b"\n"), held):
-        words = text.split(b" ") if text else []
-        if out:
-            others.update(words)
-        else:
-            counts.update(words)
-            counts[b""] += 1
-    for word in others:
-        counts.setdefault(word, 0)
-    placed = sorted((zlib.crc32(w) % buckets, w) for w in counts)
-    words = [w for _, w in placed]
-    return words, np.array([b for b, _ in placed]), np.array([counts[w] for w in words], dtype=np.int64)
+class Words(NamedTuple):
+    """The words of a chunk.  Distinct words and pairs stand in the order of their buckets."""
+
+    words: list[bytes]
+    counts: np.ndarray  # of each distinct word in training texts
+    cuts: np.ndarray  # where each bucket begins among the words
+    at: np.ndarray  # place of each word of the text among the distinct ones
+    pairs: np.ndarray  # hash of each distinct word and its predecessor
+    pair_counts: np.ndarray
+    pair_cuts: np.ndarray
+    pair_at: np.ndarray
+    end: int  # place of the end mark, which also precedes the first word of a text
+
+
+def chunk_words(data: bytes, held: list[bool], buckets: int) -> Words:
+    text = [w for w in data.replace(b"\n", b" \n ").split(b" ") if w]
+    distinct = list(dict.fromkeys(text))
+    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), dtype=np.uint64, count=len(distinct))
+    order = np.argsort(codes % buckets, kind="stable")
+    words, codes = [distinct[i] for i in order], codes[order]
+    place = dict(zip(words, range(len(words))))
+    at, end = np.fromiter(map(place.__getitem__, text), dtype=np.int64, count=len(text)), place[b"\n"]
+    closed = np.flatnonzero(at == end)
+    learned = ~np.repeat(np.array(held, dtype=bool), np.diff(closed, prepend=-1))
+
+    pairs, pair_at = np.unique(codes[np.concatenate([[end], at[:-1]])] * np.uint64(0x9E3779B97F4A7C15) + codes[at], return_inverse=True)
+    pair_order = np.argsort(pairs % buckets, kind="stable")
+    moved = np.empty_like(pair_order)
+    moved[pair_order] = np.arange(len(pairs))
+    pairs, pair_at = pairs[pair_order], moved[pair_at]
+    cuts = [np.searchsorted(c % buckets, np.arange(buckets + 1)) for c in (codes, pairs)]
+    return Words(words, np.bincount(at[learned], minlength=len(words)), cuts[0], at,
+                 pairs, np.bincount(pair_at[learned], minlength=len(pairs)), cuts[1], pair_at, end)
+
+
+def column_arrays(table: pa.Table, name: str, dtype: type) -> list[np.ndarray]:
+    return [np.frombuffer(v.as_py(), dtype=dtype) for v in table.column(name)]
 
 
 def word_totals(table: pa.Table) -> pa.Table:
-    """Sum one bucket's counts and send each chunk those of its words."""
+    """Sum one bucket's counts and send each chunk those of its words and pairs."""
     totals: dict[bytes, int] = {}
-    sent = [(w.as_py().split(b"\n"), np.frombuffer(c.as_py(), dtype=np.int64)) for w, c in zip(table.column("words"), table.column("counts"))]
+    sent = [(w.as_py().split(b" ") if len(c) else [], c) for w, c in zip(table.column("words"), column_arrays(table, "counts", np.int64))]
     for words, counts in sent:
         for word, n in zip(words, counts.tolist()):
             totals[word] = totals.get(word, 0) + n
     answers = [np.fromiter(map(totals.__getitem__, words), dtype=np.int64, count=len(words)).tobytes() for words, _ in sent]
+    pairs = column_arrays(table, "pairs", np.uint64)
+    _, at = np.unique(np.concatenate(pairs), return_inverse=True)
+    sums = np.bincount(at, weights=np.concatenate(column_arrays(table, "pair_counts", np.int32))).astype(np.float32)[at]
+    of_pairs = [x.tobytes() for x in np.split(sums, np.cumsum([len(p) for p in pairs])[:-1])]
     size = table.num_rows
     return pa.table({"chunk": table.column("chunk"), "bucket": table.column("bucket"), "counts": pa.array(answers, pa.binary()),
+                     "pair_counts": pa.array(of_pairs, pa.binary()),
                      "known": pa.array([sum(n > 0 for n in totals.values())] * size, pa.int64()),
                      "total": pa.array([sum(totals.values())] * size, pa.int64())})
 
@@ -207,18 +237,22 @@ class Automaton:
             state = self.follow[arc]
         return out.T.ravel()[:len(raw)].astype(np.float64) + np.where(symbols == 0, self.other, 0.0)
 
-    def score(self, data: bytes, shares: np.ndarray, ends: float) -> np.ndarray:
-        """The log10 probability of each text; ``shares`` holds each word's share of the training words.
+    def score(self, data: bytes, shares: np.ndarray, follows: np.ndarray, ends: float) -> np.ndarray:
+        """The log10 probability of each text.
 
-        ``ends`` is the share of words that close a text.
+        ``shares`` holds each word's share of the training words, ``follows`` its
+        share of the words that followed its predecessor there (not a number where
+        that one is unknown), ``ends`` the share of words that close a text.
         """
         raw = np.frombuffer(data, dtype=np.uint8)
         close = np.flatnonzero((raw == END) | (raw == SPACE))
         spelled = np.add.reduceat(self.traverse(data), np.concatenate([[0], close[:-1] + 1])) * math.log(10)
         last = raw[close] == END
-        with np.errstate(divide="ignore"):
-            known = np.log(shares * np.where(last, ends, 1 - ends))
-        word = (np.logaddexp(spelled, known) - math.log(2)) / math.log(10)
+        stop = np.where(last, ends, 1 - ends)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            word = np.logaddexp(spelled, np.log(shares * stop)) - math.log(2)
+            after = np.logaddexp(word, np.log(follows * stop)) - math.log(2)
+        word = np.where(np.isnan(follows), word, after) / math.log(10)
         return np.add.reduceat(word, np.concatenate([[0], np.flatnonzero(last)[:-1] + 1]))
 
 
@@ -266,41 +300,45 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            words, placed, counts = chunk_words(row["data"], row["held"], buckets)
-            cuts = np.searchsorted(placed, np.arange(buckets + 1))
-            sent = [(b, i, j) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
+            w = chunk_words(row["data"], row["held"], buckets)
+            sent = [(b, slice(i, j), slice(k, m)) for b, (i, j, k, m) in enumerate(zip(w.cuts, w.cuts[1:], w.pair_cuts, w.pair_cuts[1:]))
+                    if j > i or m > k]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([b for b, _, _ in sent], pa.int32()), pa.array([row["chunk"]] * len(sent), pa.int64()),
-                 pa.array([b"\n".join(words[i:j]) for _, i, j in sent], pa.binary()), pa.array([counts[i:j].tobytes() for _, i, j in sent], pa.binary())],
-                ["bucket", "chunk", "words", "counts"])
-
-    answers = stored(chunks.select("chunk", "held", "data").mapInArrow(ask, "bucket int, chunk long, words binary, counts binary")
-                     .groupBy("bucket").applyInArrow(word_totals, "chunk long, bucket int, counts binary, known long, total long"))
+                 pa.array([b" ".join(w.words[x]) for _, x, _ in sent], pa.binary()), pa.array([w.counts[x].tobytes() for _, x, _ in sent], pa.binary()),
+                 pa.array([w.pairs[y].tobytes() for _, _, y in sent], pa.binary()),
+                 pa.array([w.pair_counts[y].astype(np.int32).tobytes() for _, _, y in sent], pa.binary())],
+                ["bucket", "chunk", "words", "counts", "pairs", "pair_counts"])
+
+    answers = stored(chunks.select("chunk", "held", "data")
+                     .mapInArrow(ask, "bucket int, chunk long, words binary, counts binary, pairs binary, pair_counts binary")
+                     .groupBy("bucket").applyInArrow(word_totals, "chunk long, bucket int, counts binary, pair_counts binary, known long, total long"))
     sums = answers.groupBy("bucket").agg(F.max("known").alias("known"), F.max("total").alias("total")).agg(F.sum("known"), F.sum("total")).first()
     known, total = sums[0] or 0, sums[1] or 0
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            words = chunk_words(row["data"], row["held"], buckets)[0]
+            w = chunk_words(row["data"], row["held"], buckets)
             counts = np.concatenate([np.frombuffer(a["counts"], dtype=np.int64) for a in row["answers"]])
-            place = dict(zip(words, range(len(words))))
-            base, end = np.log10((counts + 1) / (total + known + 1)), place[b""]
-            out, shares = [], []
-            ends = counts[end] / max(1, total - counts[end])
-            share = counts / max(1, total - counts[end])
-            share[end] = 0.0  # an empty text has no word to span
-            for text in row["data"].split(b"\n")[:-1]:
-                split = text.split(b" ") if text else []
-                at = np.fromiter(map(place.__getitem__, split), dtype=np.int64, count=len(split))
-                shares.append(share[at] if len(at) else share[end:end + 1])
-                out.append((len(at) + 1, int((counts[at] > 0).sum() + (counts[end] > 0)), float(base[at].sum() + base[end])))
-            tokens, familiar, plain = zip(*out)
+            pairs = np.concatenate([np.frombuffer(a["pair_counts"], dtype=np.float32) for a in row["answers"]])
+            closes = w.at == w.end
+            begins = np.concatenate([[True], closes[:-1]])
+            starts = np.flatnonzero(begins)
+            base = np.log10((counts + 1) / (total + known + 1))
+            # The automaton reads words with the mark behind them; only an empty text is a mark by itself, which no word arc spans.
+            read = ~closes | begins
+            words = max(1, total - counts[w.end])
+            before = counts[np.concatenate([[w.end], w.at[:-1]])]
+            share = np.where(closes, 0.0, counts[w.at] / words)[read]
+            follows = np.where(before > 0, np.where(closes, 0.0, pairs[w.pair_at]) / np.maximum(before, 1), np.nan)[read]
+            scores = model.value.score(row["data"], share, follows, min(counts[w.end] / words, 1.0))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(row["ids"], pa.int64()), pa.array(row["held"], pa.bool_()), pa.array(tokens, pa.int64()), pa.array(familiar, pa.int64()),
-                 pa.array([total] * len(tokens), pa.int64()), pa.array(plain, pa.float64()), pa.array(model.value.score(row["data"], np.concatenate(shares), min(ends, 1.0)), pa.float64())],
+                [pa.array(row["ids"], pa.int64()), pa.array(row["held"], pa.bool_()), pa.array(np.diff(starts, append=len(w.at)), pa.int64()),
+                 pa.array(np.add.reduceat((counts[w.at] > 0).astype(np.int64), starts), pa.int64()), pa.array([total] * len(starts), pa.int64()),
+                 pa.array(np.add.reduceat(base[w.at], starts), pa.float64()), pa.array(scores, pa.float64())],
                 ["id", "held", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    of = answers.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("bucket", "counts"))).alias("answers"))
+    of = answers.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("bucket", "counts", "pair_counts"))).alias("answers"))
     return chunks.select("chunk", "ids", "held", "data").join(of, "chunk").mapInArrow(
         score, "id long, held boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 

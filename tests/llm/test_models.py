@@ -91,6 +91,15 @@ def test_texts_like_the_training_ones_score_higher(frame, rng):
     assert got[1001] > got[1000] + 10
 
 
+def test_words_in_a_familiar_order_score_higher(frame, rng):
+    line = sentence(rng, 30).split()
+    rows = [(i, " ".join(line)) for i in range(50)] + [(1000, " ".join(line)), (1001, " ".join(sorted(line))), (1002, None), (1003, " \t")]
+    got = {r["id"]: r for r in language_model.score_texts(frame(rows).selectExpr("doc_id as id", "doc_id >= 1000 as held", "text")).collect()}
+    assert got[1000]["base_score"] == pytest.approx(got[1001]["base_score"])
+    assert got[1000]["score"] > got[1001]["score"] + 10
+    assert got[1002]["score"] == got[1003]["score"] < 0 and got[1002]["n_tokens"] == 1
+
+
 def test_symbol_probabilities_add_up():
     data = b"some words and some more words\nand others\n" * 50
     alphabet = np.zeros(256, dtype=np.uint8)
