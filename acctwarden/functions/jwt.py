@@ -109,6 +109,13 @@ def with_decoded(df: DataFrame, jwt_col: str, prefix: str = "_c_") -> DataFrame:
     }).drop(p + "parts", p + "hb", p + "pb", p + "hv", p + "pv", p + "kinds")
 
 
+def named_user(token: Column) -> Column:
+    """The integer ``userID`` in a token's payload, whether or not the token is valid; else null."""
+    payload = F.try_parse_json(b64url_decode(F.get(F.split(token, r"\.", -1), F.lit(1))).cast("string"))
+    whole = F.schema_of_variant(payload).startswith("OBJECT") & _kind(payload, "$.userID").isin(*INTEGER_TYPES)
+    return F.when(whole, F.try_variant_get(payload, "$.userID", "bigint"))
+
+
 def first_failure(prefix: str, ts_seconds: Column, issuer: Column,
                   ipad: Column, opad: Column) -> Column:
     """The first failing check of a decoded token at ``ts_seconds``, or null when valid.

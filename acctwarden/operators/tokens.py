@@ -5,8 +5,8 @@ meaning as deciding them one at a time in (ts, seq) order: an attempt
 redeems a token when the token is live at its time, it is the owner's with
 the right type, and no earlier attempt redeemed it.  The earliest such
 attempt per token is found with a grouped ``min`` (map-side partial, so a
-hot token costs one row per partition) and joined back on the same key,
-reusing the join's partitioning instead of a window over a hot token.
+hot token costs one row per partition) and attached to the token's row.
+Attempts are joined to these rows last, so Spark can split a hot token.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from acctwarden import policy
 from acctwarden.functions.crypto import RandomCodes
 from acctwarden.functions.timecols import epoch_seconds, instant, plus_seconds
+from acctwarden.operators.hot_keys import own_shuffle
 from acctwarden.sources.sinks import work_dir
 from acctwarden.sources.tables import distinct_requests
 
@@ -119,22 +120,19 @@ def decide_redemptions(attempts: DataFrame, tokens: DataFrame) -> DataFrame:
         F.col("token").alias("_tok"), F.col("user_id").alias("_t_user"),
         F.col("type").alias("_t_type"), F.col("created_at").alias("token_created_at"),
         F.col("expires_at").alias("_t_expires"))
-    j = attempts.join(t, attempts["token"] == t["_tok"], "left").drop("_tok")
     live = F.coalesce(
         (F.col("token_created_at") <= F.col("ts")) & (F.col("ts") <= F.col("_t_expires")), F.lit(False))
     mine = F.coalesce((F.col("user_id") == F.col("_t_user")) & (F.col("type") == F.col("_t_type")),
                       F.lit(False))
-    j = j.withColumn("_live", live).withColumn("_mine", mine)
-    # The condition sits inside the aggregate, not in a filter, so both uses
-    # of the join share one plan below it and Spark reuses its shuffles.
-    first = (j.groupBy(F.col("token").alias("_ftok"))
-             .agg(F.min(F.when(F.col("_live") & F.col("_mine"), F.struct("ts", "seq"))).alias("_first")))
-    d = j.join(first, j["token"] == first["_ftok"], "left").drop("_ftok")
+    owners = (attempts["token"] == t["_tok"]) & (attempts["user_id"] == t["_t_user"]) & (attempts["type"] == t["_t_type"])
+    first = (attempts.join(t, owners).filter(live).groupBy(F.col("_tok").alias("_ftok"))
+             .agg(F.min(F.struct("ts", "seq")).alias("_first")))
+    # The first redeemer travels with the token, so attempts meet one row per token, last.
+    state = t.join(first, t["_tok"] == first["_ftok"], "left").withColumn("_tok", own_shuffle(F.col("_tok"))).drop("_ftok")
+    d = attempts.join(state, attempts["token"] == state["_tok"], "left")
     after_first = F.coalesce(F.struct("ts", "seq") > F.col("_first"), F.lit(False))
-    status = (F.when(~F.col("_live") | after_first, F.lit(404))
-              .when(~F.col("_mine"), F.lit(400)).otherwise(F.lit(200)))
-    return d.withColumn("status", status.cast("int")).drop(
-        "_t_user", "_t_type", "_t_expires", "_live", "_mine", "_first")
+    status = F.when(~live | after_first, F.lit(404)).when(~mine, F.lit(400)).otherwise(F.lit(200))
+    return d.withColumn("status", status.cast("int")).drop("_tok", "_t_user", "_t_type", "_t_expires", "_first")
 
 
 def consume_tokens(attempts: DataFrame, tokens: DataFrame) -> Redemption:

@@ -23,6 +23,7 @@ from acctwarden.operators import requests as rq
 from acctwarden.operators import sessions as ss
 from acctwarden.operators import tables as tb
 from acctwarden.operators import tokens as tk
+from acctwarden.operators.hot_keys import own_shuffle
 from acctwarden.sources.schemas import DETAILS
 from acctwarden.sources.sinks import work_dir
 from acctwarden.sources.tables import distinct_requests
@@ -78,8 +79,8 @@ WITH r AS (SELECT DISTINCT seq, ts, email, password, username FROM registrations
 v AS (SELECT r.*, coalesce(email, '') AS e, coalesce(password, '') AS p, coalesce(username, '') AS u FROM r),
 d AS (SELECT v.*, list_filter([""" + _SQL_USERNAME_FAIL + ", " + _SQL_EMAIL_FAIL + ", " + _SQL_PASSWORD_FAIL + """],
                               lambda x: x IS NOT NULL) AS details FROM v),
-ex AS (SELECT email, min(created_at) AS created FROM users GROUP BY email),
-x AS (SELECT d.*, len(details) = 0 AS valid, coalesce(ex.created <= d.ts, false) AS taken,
+ex AS (SELECT DISTINCT email FROM users),
+x AS (SELECT d.*, len(details) = 0 AS valid, ex.email IS NOT NULL AS taken,
              strlen(p) > 72 AS too_long
       FROM d LEFT JOIN ex ON ex.email = d.email),
 f AS (SELECT email, min((ts, seq)) AS first FROM x WHERE valid AND NOT taken AND NOT too_long GROUP BY email),
@@ -126,34 +127,29 @@ def _msg(outcome: str):
 def decide_registrations(registrations: DataFrame, users: DataFrame) -> DataFrame:
     """Status of each distinct registration; adds ``status`` and ``details``.
 
-    (1) invalid fields 400; (2) email held by an account created at or before
-    ts, or by an earlier 201 of this batch, 409; (3) password over 72 bytes
-    500; (4) else 201.  The winner per email is the earliest eligible row,
-    found by a grouped ``min`` rather than a window, so a hot email is
+    (1) invalid fields 400; (2) email held by any account, whenever it was
+    created, or by an earlier 201 of this batch, 409; (3) password over 72
+    bytes 500; (4) else 201.  The winner per email is the earliest eligible
+    row, found by a grouped ``min`` rather than a window, so a hot email is
     partially aggregated before the shuffle.
     """
     r = distinct_requests(registrations.select("seq", "ts", "email", "password", "username"))
     r = r.withColumn("details", V.registration_details(F.col("email"), F.col("password"),
                                                        F.col("username")))
-    existing = users.groupBy(F.col("email").alias("_uemail")).agg(F.min("created_at").alias("_ucreated"))
-    r = (r.join(existing, r["email"] == existing["_uemail"], "left").drop("_uemail")
-         .withColumn("_valid", F.size("details") == 0)
-         .withColumn("_taken", F.coalesce(F.col("_ucreated") <= F.col("ts"), F.lit(False)))
-         .withColumn("_long", V.password_too_long(F.col("password"))))
-    eligible = F.col("_valid") & ~F.col("_taken") & ~F.col("_long")
-    # Conditional aggregate rather than a filter: both uses of ``r`` keep one
-    # plan, so the shuffle on email is computed once and reused.
-    first = r.groupBy(F.col("email").alias("_femail")).agg(
-        F.min(F.when(eligible, F.struct("ts", "seq"))).alias("_first"))
-    d = r.join(first, r["email"] == first["_femail"], "left").drop("_femail")
+    r = r.withColumn("_valid", F.size("details") == 0)
     me = F.struct("ts", "seq")
+    # One row per email: its first eligible request and whether an account holds it.
+    first = r.groupBy(F.col("email").alias("_email")).agg(
+        F.min(F.when(F.col("_valid") & ~V.password_too_long(F.col("password")), me)).alias("_first"))
+    held = users.select(F.col("email").alias("_email")).distinct().withColumn("_taken", F.lit(True))
+    emails = first.join(held, "_email", "left").select(own_shuffle(F.col("_email")).alias("_key"), "_first", "_taken")
+    d = r.join(emails, (r["email"] == emails["_key"]) & r["_valid"], "left")
     status = (F.when(~F.col("_valid"), F.lit(400))
-              .when(F.col("_taken"), F.lit(409))
+              .when(F.coalesce("_taken", F.lit(False)), F.lit(409))
               .when(me == F.col("_first"), F.lit(201))
               .when(F.coalesce(me > F.col("_first"), F.lit(False)), F.lit(409))
               .otherwise(F.lit(500)))
-    return d.withColumn("status", status.cast("int")).drop(
-        "_ucreated", "_valid", "_taken", "_long", "_first")
+    return d.withColumn("status", status.cast("int")).drop("_key", "_valid", "_taken", "_first")
 
 
 def _register_outcomes(decided: DataFrame, created: DataFrame) -> DataFrame:
@@ -261,7 +257,8 @@ def _rank_window(count_col: str, key_col: str):
 def decide_logins(logins: DataFrame, users: DataFrame, hasher=None) -> DataFrame:
     """Status of each distinct login; adds details, the matched account and its flag.
 
-    Only rows that matched an account reach the hasher.
+    ``account_id`` is the account of the email, whatever the outcome;
+    ``user_id`` is set on accepted logins only.  Only rows that matched an account reach the hasher.
     """
     return _decide_logins(distinct_requests(logins.select("seq", "ts", "email", "password")), users, hasher)
 
@@ -278,7 +275,8 @@ def _decide_logins(r: DataFrame, users: DataFrame, hasher=None) -> DataFrame:
     # Two accounts can share an email when one was created after the requests
     # began: a login takes the smallest id among those that existed at its time.
     held = F.struct("id", "created_at", "password", "is_email_verified")
-    acct = users.groupBy(F.col("email").alias("_aemail")).agg(F.sort_array(F.collect_list(held)).alias("_accounts"))
+    acct = users.groupBy("email").agg(F.sort_array(F.collect_list(held)).alias("_accounts")).select(
+        own_shuffle(F.col("email")).alias("_aemail"), "_accounts")
     j = r.join(acct, (r["email"] == acct["_aemail"]) & r["_valid"], "left")
     first = F.get(F.filter("_accounts", lambda a: a["created_at"] <= F.col("ts")), F.lit(0))
     j = j.withColumn("_a", first).withColumns(
@@ -292,7 +290,8 @@ def _decide_logins(r: DataFrame, users: DataFrame, hasher=None) -> DataFrame:
     return (d.withColumn("status", status.cast("int"))
             .withColumn("user_id", F.when(ok, F.col("_aid")))
             .withColumn("is_email_verified", F.when(ok, F.col("_aver")))
-            .drop("_valid", "_aemail", "_accounts", "_a", "_aid", "_ahash", "_aver", "_ok"))
+            .withColumnRenamed("_aid", "account_id")
+            .drop("_valid", "_aemail", "_accounts", "_a", "_ahash", "_aver", "_ok"))
 
 
 def _login_outcomes(decided: DataFrame, *kept: str) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from acctwarden.functions.timecols import utc_day
 from acctwarden.operators.quality import classify_errors
+from acctwarden.operators import sessions as ss
 from acctwarden.plans import accounts as ac
+from acctwarden.sources.sinks import work_dir
 from acctwarden.sources.tables import distinct_requests
 
 # Equivalent DuckDB SQL, checked against the job by the tests: email groups that differ only by letter case.
@@ -178,3 +180,83 @@ def users_after_verification(verifications: DataFrame, tokens: DataFrame, users:
 def tokens_after_verification(verifications: DataFrame, tokens: DataFrame, users: DataFrame,
                               signing_keys: DataFrame) -> DataFrame:
     return ac.verify_emails(verifications, tokens, users, signing_keys).tokens
+
+
+# Equivalent DuckDB SQL, checked against the job by the tests for logins that follow a run of wrong passwords.
+ACCOUNT_TAKEOVER_SUSPECTS_SQL = ac.DECIDED_LOGINS_SQL + """
+, k AS (SELECT lo.*, coalesce(sum(CAST(status = 200 AS INT)) OVER (PARTITION BY uid ORDER BY ts, seq
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run FROM lo WHERE uid IS NOT NULL)
+SELECT max(seq) FILTER (WHERE status = 200) AS seq, uid AS user_id, max(ts) FILTER (WHERE status = 200) AS ts,
+       count(*) FILTER (WHERE status = 401) AS n_failed,
+       count(DISTINCT password) FILTER (WHERE status = 401) AS n_passwords,
+       min(ts) FILTER (WHERE status = 401) AS first_failed_ts
+FROM k GROUP BY uid, run HAVING count(*) FILTER (WHERE status = 200) = 1 AND count(*) FILTER (WHERE status = 401) >= 3
+"""
+
+
+def account_takeover_suspects(logins: DataFrame, users: DataFrame, threshold: int = 3, hasher=None) -> DataFrame:
+    """Accepted logins that directly follow at least ``threshold`` wrong passwords on their account.
+
+    A run is named by the number of accepted logins before it.  That number
+    is counted within each account and hour and carried on from the hours
+    before, so an account under attack is spread over its hours.
+    """
+    d = ac.decide_logins(logins, users, hasher).filter(F.col("account_id").isNotNull() & (F.col("status") != 400))
+    d = d.select("seq", "ts", "password", "account_id", (F.col("status") == 200).alias("ok"),
+                 F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)).alias("_hour"))
+    earlier = (Window.unboundedPreceding, -1)
+    count = F.sum(F.col("ok").cast("long"))
+    hours = d.groupBy("account_id", "_hour").agg(count.alias("_n")).select(
+        "account_id", "_hour", F.sum("_n").over(Window.partitionBy("account_id").orderBy("_hour").rowsBetween(*earlier)).alias("_carry"))
+    within = count.over(Window.partitionBy("account_id", "_hour").orderBy("ts", "seq").rowsBetween(*earlier))
+    runs = d.withColumn("_within", within).join(hours, ["account_id", "_hour"]).withColumn(
+        "_run", F.coalesce("_within", F.lit(0)) + F.coalesce("_carry", F.lit(0)))
+    ok, bad = F.col("ok"), ~F.col("ok")
+    per_run = runs.groupBy(F.col("account_id").alias("user_id"), "_run").agg(
+        F.max(F.when(ok, F.col("seq"))).alias("seq"), F.max(F.when(ok, F.col("ts"))).alias("ts"),
+        F.count(F.when(bad, F.lit(1))).alias("n_failed"),
+        F.count_distinct(F.when(bad, F.col("password"))).alias("n_passwords"),
+        F.min(F.when(bad, F.col("ts"))).alias("first_failed_ts"))
+    return per_run.filter(F.col("seq").isNotNull() & (F.col("n_failed") >= threshold)).select(
+        "seq", "user_id", "ts", "n_failed", "n_passwords", "first_failed_ts")
+
+
+def session_claim_mismatches(presented: DataFrame, verifications: DataFrame, signing_keys: DataFrame,
+                             users: DataFrame) -> DataFrame:
+    """Accepted sessions whose claims disagree with the account as it is stored now.
+
+    ``verdict``: ``unknown_account``; ``stale`` when only the account is
+    verified; ``unfounded`` when only the claim says so.
+    """
+    claims = ("seq", "user_id", F.col("is_email_verified").alias("claimed"))
+    shown = ss.audit_sessions(presented, signing_keys).select(F.lit("presented").alias("source"), "valid", *claims)
+    sent = ss.authorize_requests(verifications, signing_keys).select(
+        F.lit("verify").alias("source"), (F.col("outcome") == "ok").alias("valid"), *claims)
+    # Stored before the filter: a filter on the verdicts would repeat the costly session checks.
+    work_dir(users.sparkSession)
+    sessions = shown.unionByName(sent).checkpoint(eager=True).filter("valid")
+    accounts = users.select(F.col("id").alias("user_id"), F.col("is_email_verified").alias("stored"), F.lit(True).alias("_known"))
+    verdict = (F.when(F.col("_known").isNull(), F.lit("unknown_account"))
+               .when(~F.col("claimed") & F.col("stored"), F.lit("stale"))
+               .when(F.col("claimed") & ~F.col("stored"), F.lit("unfounded")))
+    return (sessions.join(accounts, "user_id", "left").withColumn("verdict", verdict)
+            .filter(F.col("verdict").isNotNull()).select("source", "seq", "user_id", "claimed", "stored", "verdict"))
+
+
+def signup_funnel_by_month(users: DataFrame, verifications: DataFrame, tokens: DataFrame,
+                           signing_keys: DataFrame, logins: DataFrame, hasher=None) -> DataFrame:
+    """Per UTC month of signup: accounts made, then verified, then logged in, then back on another day."""
+    redeemed = (ac.decide_verifications(verifications, tokens, signing_keys).filter("status = 200")
+                .select(F.col("user_id").alias("id")).distinct().withColumn("_redeemed", F.lit(True)))
+    days = (ac.decide_logins(logins, users, hasher).filter("status = 200").groupBy(F.col("user_id").alias("id"))
+            .agg(F.count_distinct(utc_day(F.col("ts"))).alias("_days")))
+    u = users.select("id", "created_at", "is_email_verified").join(redeemed, "id", "left").join(days, "id", "left")
+    verified = F.col("is_email_verified") | F.coalesce("_redeemed", F.lit(False))
+
+    def reached(stage):
+        return F.count(F.when(stage, F.lit(1)))
+
+    return u.groupBy(F.trunc(utc_day(F.col("created_at")), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_accounts"), reached(verified).alias("n_verified"),
+        reached(verified & (F.col("_days") >= 1)).alias("n_logged_in"),
+        reached(verified & (F.col("_days") >= 2)).alias("n_returned"))

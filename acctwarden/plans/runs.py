@@ -359,6 +359,21 @@ def approx_heavy_login_emails(spark, root):
     return rp.approx_heavy_login_emails(logins)
 
 
+def account_takeover_suspects(spark, root):
+    logins, users = _t(spark, root, "logins", "users")
+    return rp.account_takeover_suspects(logins, users)
+
+
+def session_claim_mismatches(spark, root):
+    presented, ver, keys, users = _t(spark, root, "presented_tokens", "verifications", "signing_keys", "users")
+    return rp.session_claim_mismatches(presented, ver, keys, users)
+
+
+def signup_funnel_by_month(spark, root):
+    users, ver, tokens, keys, logins = _t(spark, root, "users", "verifications", "tokens", "signing_keys", "logins")
+    return rp.signup_funnel_by_month(users, ver, tokens, keys, logins)
+
+
 # ----------------------------------------------------------- write jobs
 
 def write_register_job(spark, root, out, generator=None, hasher=None):
