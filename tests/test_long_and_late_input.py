@@ -17,7 +17,7 @@ from acctwarden.operators import tokens as tk
 from acctwarden.plans import accounts
 from acctwarden.sources import schemas
 from acctwarden.streaming import jobs
-from conftest import rows_of
+from compare import rows_of
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 1, tzinfo=UTC)

@@ -13,7 +13,7 @@ from acctwarden.operators import changelog, quality, tokens
 from acctwarden.plans import accounts
 from acctwarden.sources.tables import read_table
 from acctwarden.streaming import jobs
-from conftest import rows_of
+from compare import rows_of
 
 OUTCOME_COLS = ["seq", "outcome", "status"]
 

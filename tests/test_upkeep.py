@@ -13,7 +13,7 @@ from acctwarden.operators import sessions as ss
 from acctwarden.operators import tokens as tk
 from acctwarden.plans import accounts, reports, upkeep
 from acctwarden.sources import schemas
-from conftest import rows_of
+from compare import rows_of
 
 T0 = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
 LATER = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
