@@ -1,12 +1,11 @@
 """Language-model scores from a weighted backoff automaton over characters.
 
 Texts are read as lower-case words joined by single spaces and closed by an end
-mark.  Every frequent context of up to ``ORDER - 1`` symbols is a state.  A
-state's own n-grams are its arcs, with discounted probabilities; its failure arc
-leads to the context without the first symbol and carries the probability left
-over.  Following failure arcs once, when the table is built, gives each state a
-next state and a log-probability for every symbol, so scoring is one traversal
-from left to right that carries the state and adds up.
+mark; the symbols are their bytes.  Every context of up to ``ORDER - 1`` symbols
+in training texts is a state.  A state's own n-grams are its arcs, with discounted
+probabilities; its failure arc leads to the context without the first symbol and
+carries the probability left over.  The last symbols read determine the state, so a
+traversal needs only the arcs and failure arcs of the n-grams that a text holds.
 
 Two more kinds of arcs span whole words.  One is weighted by the word's share of
 all training words.  The other leaves from the state of the word before and is
@@ -14,12 +13,13 @@ weighted by how often the two followed each other; its failure arc leads to the
 arcs that ignore that word.  Where several ways through a word exist, each choice
 counts half, so the probabilities of all texts add up to at most one.
 
-Words and word pairs are counted over all training texts and none is dropped:
-their tables grow with the corpus and stay distributed.  Each chunk of texts asks
-for the counts of its distinct words and pairs only.  Pairs are told apart by 64-bit
-hashes.  Only the character automaton is sent whole to every task.  It leaves out
-n-grams below a fixed share of all symbols, which bounds it at any corpus size: at
-most one state for each ``1 / STATE_SHARE`` symbols and order.
+N-grams, words and word pairs are counted over all training texts and none is
+dropped: their tables grow with the corpus and stay distributed.  Each chunk of texts
+asks for the weights and counts of its distinct n-grams, words and pairs only.  Word
+pairs are told apart by 64-bit hashes.  An n-gram's bucket goes by its inner symbols,
+so the bucket holds all that follows two of its contexts, the whole one and the one
+without the first symbol.  N-grams of ``LENGTHS`` thus cover all contexts but those of
+one symbol and none, whose 256 x 256 chances every task gets.
 
 Beside the model's score stands that of an add-one word model over the same counts.
 Null texts count as empty: they hold the end mark alone.  Rows with a null id are
@@ -34,6 +34,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,27 +43,24 @@ from acctwarden.llm.common import partitions, read, stored
 
 ORDER = 6
 DISCOUNT = 0.6
-#: Share of all symbols that a context needs to be a state, and an n-gram to be an arc.
-STATE_SHARE, ARC_SHARE = 2e-5, 5e-7
-#: Symbol classes; the most frequent bytes have their own, the others share class 0.
-CLASSES, BITS = 64, 6
+#: Lengths of the n-grams that chunks ask for.
+LENGTHS = (ORDER, ORDER - 2)
 END, SPACE = 10, 32
 CHUNK_BYTES = 4 << 20
 BUCKET_BYTES = 16 << 20
-#: Symbols that one lane of the traversal reads.
-LANE = 1_024
 
 
 def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunks (ids, held, data, histogram) of normalized texts, each closed by the end mark."""
+    """Chunks of normalized texts, each closed by the end mark, with the counts of neighbouring symbols in training texts."""
     ids, held, texts, size = [], [], [], 0
 
     def chunk() -> pa.RecordBatch:
-        learned = b"".join(t for t, h in zip(texts, held) if not h)
-        counts = np.bincount(np.frombuffer(learned, dtype=np.uint8), minlength=256)
+        learned = np.frombuffer(b"\n" + b"".join(t for t, h in zip(texts, held) if not h), dtype=np.uint8).astype(np.int64)
+        counts = np.bincount(learned[:-1] << 8 | learned[1:])
+        both = np.flatnonzero(counts)
         return pa.RecordBatch.from_arrays([pa.array([ids], pa.list_(pa.int64())), pa.array([held], pa.list_(pa.bool_())),
-                                           pa.array([b"".join(texts)], pa.binary()), pa.array([counts], pa.list_(pa.int64()))],
-                                          ["ids", "held", "data", "histogram"])
+                                           pa.array([b"".join(texts)], pa.binary()), pa.array([both], pa.list_(pa.int64())),
+                                           pa.array([counts[both]], pa.list_(pa.int64()))], ["ids", "held", "data", "both", "n"])
 
     for batch in batches:
         for i, h, text in zip(*(batch.column(c).to_pylist() for c in ("id", "held", "text"))):
@@ -83,9 +81,30 @@ def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(i, 1).to_pylist()[0]
 
 
-def lines(data: bytes) -> list[bytes]:
-    """The texts of a chunk, each with its end mark."""
-    return [t + b"\n" for t in data.split(b"\n")[:-1]]
+def squeezed(values: np.ndarray) -> bytes:
+    """``values`` compressed, with their bytes of equal weight side by side."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(values).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unsqueezed(data: bytes, dtype: type) -> np.ndarray:
+    size, width = int.from_bytes(data[:8]), np.dtype(dtype).itemsize
+    planes = pa.decompress(data[8:], size * width, "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(width, size).T).view(dtype).ravel()
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values and the place of each value among them."""
+    coded = pa.array(values).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy()
+
+
+def in_buckets(bucket: np.ndarray, *within: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order by bucket, and the place of each value in it."""
+    order = np.lexsort((*within, bucket)) if within else np.argsort(bucket, kind="stable")
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return order, places
 
 
 # ------------------------------------------------------------------ words
@@ -105,21 +124,20 @@ class Words(NamedTuple):
 
 
 def chunk_words(data: bytes, held: list[bool], buckets: int) -> Words:
-    text = [w for w in data.replace(b"\n", b" \n ").split(b" ") if w]
-    distinct = list(dict.fromkeys(text))
-    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), dtype=np.uint64, count=len(distinct))
-    order = np.argsort(codes % buckets, kind="stable")
-    words, codes = [distinct[i] for i in order], codes[order]
-    place = dict(zip(words, range(len(words))))
-    at, end = np.fromiter(map(place.__getitem__, text), dtype=np.int64, count=len(text)), place[b"\n"]
+    # Each text ends with a mark and no two spaces meet, so only empty texts and the last mark leave empty words.
+    text = pc.split_pattern(pa.array([data.replace(b"\n", b" \n ")], pa.binary()), b" ").flatten()
+    coded = text.filter(pc.greater(pc.binary_length(text), 0)).dictionary_encode()
+    found = coded.dictionary.to_pylist()
+    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), dtype=np.uint64, count=len(found))
+    order, moved = in_buckets(codes % buckets)
+    words, codes, at = [found[i] for i in order], codes[order], moved[coded.indices.to_numpy()]
+    end = words.index(b"\n")
     closed = np.flatnonzero(at == end)
     learned = ~np.repeat(np.array(held, dtype=bool), np.diff(closed, prepend=-1))
 
-    pairs, pair_at = np.unique(codes[np.concatenate([[end], at[:-1]])] * np.uint64(0x9E3779B97F4A7C15) + codes[at], return_inverse=True)
-    pair_order = np.argsort(pairs % buckets, kind="stable")
-    moved = np.empty_like(pair_order)
-    moved[pair_order] = np.arange(len(pairs))
-    pairs, pair_at = pairs[pair_order], moved[pair_at]
+    pairs, pair_at = distinct(codes[np.concatenate([[end], at[:-1]])] * np.uint64(0x9E3779B97F4A7C15) + codes[at])
+    order, moved = in_buckets(pairs % buckets)
+    pairs, pair_at = pairs[order], moved[pair_at]
     cuts = [np.searchsorted(c % buckets, np.arange(buckets + 1)) for c in (codes, pairs)]
     return Words(words, np.bincount(at[learned], minlength=len(words)), cuts[0], at,
                  pairs, np.bincount(pair_at[learned], minlength=len(pairs)), cuts[1], pair_at, end)
@@ -129,8 +147,8 @@ def column_arrays(table: pa.Table, name: str, dtype: type) -> list[np.ndarray]:
     return [np.frombuffer(v.as_py(), dtype=dtype) for v in table.column(name)]
 
 
-def word_totals(table: pa.Table) -> pa.Table:
-    """Sum one bucket's counts and send each chunk those of its words and pairs."""
+def answered(table: pa.Table) -> pa.Table:
+    """Sum one bucket's counts and send each chunk those of its words and pairs, and the weights of its n-grams."""
     totals: dict[bytes, int] = {}
     sent = [(w.as_py().split(b" ") if len(c) else [], c) for w, c in zip(table.column("words"), column_arrays(table, "counts", np.int64))]
     for words, counts in sent:
@@ -138,181 +156,156 @@ def word_totals(table: pa.Table) -> pa.Table:
             totals[word] = totals.get(word, 0) + n
     answers = [np.fromiter(map(totals.__getitem__, words), dtype=np.int64, count=len(words)).tobytes() for words, _ in sent]
     pairs = column_arrays(table, "pairs", np.uint64)
-    _, at = np.unique(np.concatenate(pairs), return_inverse=True)
+    _, at = distinct(np.concatenate(pairs))
     sums = np.bincount(at, weights=np.concatenate(column_arrays(table, "pair_counts", np.int32))).astype(np.float32)[at]
     of_pairs = [x.tobytes() for x in np.split(sums, np.cumsum([len(p) for p in pairs])[:-1])]
+    grams, gram_counts = table.column("grams").to_pylist(), table.column("gram_counts").to_pylist()
+    weights = [arc_weights([unsqueezed(g[k], np.int64) for g in grams], [unsqueezed(n[k], np.int32) for n in gram_counts], length)
+               for k, length in enumerate(LENGTHS)]
     size = table.num_rows
     return pa.table({"chunk": table.column("chunk"), "bucket": table.column("bucket"), "counts": pa.array(answers, pa.binary()),
                      "pair_counts": pa.array(of_pairs, pa.binary()),
+                     "weights": pa.array([[squeezed(x) for own_left in of for x in own_left] for of in zip(*weights)], pa.list_(pa.binary())),
                      "known": pa.array([sum(n > 0 for n in totals.values())] * size, pa.int64()),
                      "total": pa.array([sum(totals.values())] * size, pa.int64())})
 
 
 # -------------------------------------------------------------- automaton
 
-def counted(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Codes and counts of the ``ORDER`` symbols from each position, the first symbol in the highest bits."""
-    padded = np.concatenate([symbols, np.zeros(ORDER, dtype=np.uint8)]).astype(np.int64)
-    codes = np.zeros(len(symbols), dtype=np.int64)
-    for k in range(ORDER):
-        codes = (codes << BITS) | padded[k:k + len(symbols)]
-    return np.unique(codes, return_counts=True)
-
-
-def gram_totals(table: pa.Table) -> pa.Table:
-    """Add up one bucket's n-grams of full length and all their beginnings."""
-    codes = np.concatenate([np.frombuffer(c.as_py(), dtype=np.int64) for c in table.column("codes")])
-    counts = np.concatenate([np.frombuffer(c.as_py(), dtype=np.int32) for c in table.column("counts")]).astype(np.int64)
-    order = np.argsort(codes)
-    codes, counts = codes[order], counts[order]
-    out = []
-    for length in range(ORDER, 0, -1):
-        starts = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
-        codes, counts = codes[starts], np.add.reduceat(counts, starts)
-        out.append((np.full(len(codes), length), codes, counts))
-        codes = codes >> BITS
-    length, code, n = (np.concatenate(x) for x in zip(*out))
-    return pa.table({"length": pa.array(length, pa.int32()), "code": pa.array(code, pa.int64()), "n": pa.array(n, pa.int64())})
-
-
-class Automaton:
-    """Next states and log-probabilities of every state and symbol class."""
-
-    def __init__(self, alphabet: np.ndarray, grams: dict[int, tuple[np.ndarray, np.ndarray]], symbols: int):
-        self.alphabet = alphabet  # byte to class
-        end = int(alphabet[END])
-        first = np.zeros(CLASSES)
-        if 1 in grams:
-            first[grams[1][0]] = grams[1][1]
-        chance = ((first + 0.5) / (first + 0.5).sum())[None, :]
-        follow = np.zeros((1, CLASSES), dtype=np.int32)
-        states, start = {0: np.zeros(1, dtype=np.int64)}, {0: 0}
-        for length in range(1, ORDER):
-            codes, counts = grams.get(length, (np.zeros(0, np.int64), np.zeros(0, np.int64)))
-            # A state's beginning and its failure state are states too, as they are at least as frequent.
-            shorter = states[length - 1]
-            known = lambda c: np.isin(c, shorter)
-            often = (counts >= max(2, STATE_SHARE * symbols)) & known(codes >> BITS) & known(codes & ((1 << BITS * (length - 1)) - 1))
-            codes, counts = codes[often], counts[often]
-            start[length], states[length] = len(chance), codes
-            if not len(codes):
-                continue
-            fail = start[length - 1] + np.searchsorted(shorter, codes & ((1 << BITS * (length - 1)) - 1))
-            arcs, seen = grams.get(length + 1, (np.zeros(0, np.int64), np.zeros(0, np.int64)))
-            at = np.minimum(np.searchsorted(codes, arcs >> BITS), len(codes) - 1)
-            own = codes[at] == arcs >> BITS
-            at, symbol, weight = at[own], (arcs & (CLASSES - 1))[own], np.maximum(seen[own] - DISCOUNT, 0)
-            share = np.zeros((len(codes), CLASSES))
-            share[at, symbol] = weight / np.maximum(counts[at], 1)
-            share /= np.maximum(share.sum(axis=1, keepdims=True), 1.0)  # counts at the end of a chunk may differ by a few
-            left = np.maximum(1 - share.sum(axis=1, keepdims=True), 1e-6)
-            share *= (1 - left) / np.maximum(share.sum(axis=1, keepdims=True), 1e-12)
-            chance = np.concatenate([chance, share + left * chance[fail]])
-            follow = np.concatenate([follow, follow[fail]])
-            parent = start[length - 1] + np.searchsorted(shorter, codes >> BITS)
-            follow[parent, codes & (CLASSES - 1)] = start[length] + np.arange(len(codes))
-            # States of this length inherited their arcs before their failure states learned of it.
-            follow[start[length]:] = follow[fail]
-        follow[:, end] = follow[0, end]  # a new text starts after the end mark alone
-        self.first = int(follow[0, end])
-        self.follow = (follow * CLASSES).ravel().astype(np.int32)
-        self.log = np.log10(chance).astype(np.float32).ravel()
-        self.other = -math.log10(max(1, int((alphabet == 0).sum())))
-
-    def traverse(self, data: bytes) -> np.ndarray:
-        """The log10 probability of each symbol of ``data`` after those before it."""
-        raw = np.frombuffer(data, dtype=np.uint8)
-        symbols = self.alphabet[raw]
-        lanes = -(-len(raw) // LANE)
-        # Each lane first reads the symbols before it, which bring it into the state of the whole traversal.
-        before = np.concatenate([np.full(ORDER, self.alphabet[END]), symbols, np.zeros(lanes * LANE - len(raw), dtype=np.uint8)])
-        view = np.lib.stride_tricks.sliding_window_view(before, LANE + ORDER)[::LANE].T
-        steps = np.ascontiguousarray(view).astype(np.int32)
-        state = np.zeros(lanes, dtype=np.int32)
-        out = np.empty((LANE, lanes), dtype=np.float32)
-        for n, symbol in enumerate(steps):
-            arc = state + symbol
-            if n >= ORDER:
-                out[n - ORDER] = self.log[arc]
-            state = self.follow[arc]
-        return out.T.ravel()[:len(raw)].astype(np.float64) + np.where(symbols == 0, self.other, 0.0)
-
-    def score(self, data: bytes, shares: np.ndarray, follows: np.ndarray, ends: float) -> np.ndarray:
-        """The log10 probability of each text.
-
-        ``shares`` holds each word's share of the training words, ``follows`` its
-        share of the words that followed its predecessor there (not a number where
-        that one is unknown), ``ends`` the share of words that close a text.
-        """
-        raw = np.frombuffer(data, dtype=np.uint8)
-        close = np.flatnonzero((raw == END) | (raw == SPACE))
-        spelled = np.add.reduceat(self.traverse(data), np.concatenate([[0], close[:-1] + 1])) * math.log(10)
-        last = raw[close] == END
-        stop = np.where(last, ends, 1 - ends)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            word = np.logaddexp(spelled, np.log(shares * stop)) - math.log(2)
-            after = np.logaddexp(word, np.log(follows * stop)) - math.log(2)
-        word = np.where(np.isnan(follows), word, after) / math.log(10)
-        return np.add.reduceat(word, np.concatenate([[0], np.flatnonzero(last)[:-1] + 1]))
-
-
-def learned(chunks: DataFrame, buckets: int) -> Automaton:
-    """The automaton of the training texts in ``chunks``."""
-    seen = chunks.select(F.posexplode("histogram").alias("byte", "n")).groupBy("byte").agg(F.sum("n").alias("n")).where("n > 0").collect()
-    ranked = sorted(seen, key=lambda r: (r["byte"] != END, -r["n"], r["byte"]))
-    alphabet = np.zeros(256, dtype=np.uint8)
-    for i, r in enumerate(ranked[:CLASSES - 1]):
-        alphabet[r["byte"]] = i + 1
-    alphabet[END] = 1
-    symbols = sum(r["n"] for r in seen)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in rows_of(batches):
-            text = b"".join(t for t, h in zip(lines(row["data"]), row["held"]) if not h)
-            codes, counts = counted(alphabet[np.frombuffer(text, dtype=np.uint8)])
-            # Buckets go by the first symbols, so most shorter n-grams are complete within one.
-            bucket = ((codes >> BITS * (ORDER - 3)) * 0x9E3779B1 >> 12) % buckets
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            sent = [(b, order[i:j]) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([b for b, _ in sent], pa.int32()), pa.array([codes[x].tobytes() for _, x in sent], pa.binary()),
-                 pa.array([counts[x].astype(np.int32).tobytes() for _, x in sent], pa.binary())], ["bucket", "codes", "counts"])
+class Grams(NamedTuple):
+    """The distinct n-grams of one length in a chunk, in the order of their buckets."""
 
-    grams = (chunks.select("held", "data").mapInArrow(count, "bucket int, codes binary, counts binary").groupBy("bucket")
-             .applyInArrow(gram_totals, "length int, code long, n long").groupBy("length", "code").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= max(1.0, ARC_SHARE * symbols)))
-    table = stored(grams).toArrow()
-    length, code, n = (table.column(c).to_numpy() for c in ("length", "code", "n"))
-    order = np.argsort(code, kind="stable")
-    length, code, n = length[order], code[order], n[order]
-    return Automaton(alphabet, {k: (code[length == k], n[length == k]) for k in range(1, ORDER + 1) if (length == k).any()}, symbols)
+    codes: np.ndarray  # the symbols, the last one in the lowest bits
+    counts: np.ndarray  # in training texts
+    cuts: np.ndarray  # where each bucket begins
+    at: np.ndarray  # place of the n-gram at each symbol, or at each n-gram of the length before
+
+
+def last_symbols(data: bytes) -> np.ndarray:
+    """The ``ORDER`` symbols up to each place.  End marks stand before a text, whatever the chunk holds there."""
+    raw = np.frombuffer(data, dtype=np.uint8)
+    padded = np.concatenate([np.full(ORDER - 1, END, dtype=np.uint8), raw])
+    codes = np.zeros(len(raw), dtype=np.int64)
+    for k in range(ORDER):
+        codes <<= 8
+        codes |= padded[k:k + len(raw)]
+    ends = np.flatnonzero(raw == END)
+    begins = np.concatenate([[0], ends[:-1] + 1])
+    marks = int.from_bytes(bytes([END]) * ORDER)
+    for k in range(ORDER - 1):
+        own = (1 << 8 * (k + 1)) - 1
+        at = begins[begins + k <= ends] + k
+        codes[at] = codes[at] & own | marks & ~own
+    return codes
+
+
+def chunk_grams(data: bytes, held: list[bool], buckets: int) -> list[Grams]:
+    """The n-grams of each of ``LENGTHS``."""
+    ends = np.flatnonzero(np.frombuffer(data, dtype=np.uint8) == END)
+    codes, at = distinct(last_symbols(data))
+    counts = np.bincount(at[~np.repeat(np.array(held, dtype=bool), np.diff(ends, prepend=-1))], minlength=len(codes))
+    out: list[Grams] = []
+    for length in LENGTHS:
+        if out:
+            codes, at = distinct(out[-1].codes & ((1 << 8 * length) - 1))
+            counts = np.bincount(at, out[-1].counts, minlength=len(codes)).astype(np.int64)
+        inner = (codes >> 8 & ((1 << 8 * (length - 2)) - 1)).astype(np.uint64)
+        bucket = ((inner * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+        order, moved = in_buckets(bucket, codes)
+        out.append(Grams(codes[order], counts[order], np.searchsorted(bucket[order], np.arange(buckets + 1)), moved[at]))
+    return out
+
+
+def arcs(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For distinct n-grams, the weight of the arc and that of the failure arc of its state."""
+    states, state = distinct(codes >> 8)
+    total = np.bincount(state, counts, minlength=len(states))
+    kinds = np.bincount(state, counts > 0, minlength=len(states))
+    # A context that training texts do not hold passes everything on.
+    fail = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
+    return np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1)[state], fail[state]
+
+
+def arc_weights(codes: list[np.ndarray], counts: list[np.ndarray], length: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each chunk's n-grams, the probability by their two longest contexts and what these leave to shorter ones."""
+    grams, at = distinct(np.concatenate(codes))
+    n = np.bincount(at, np.concatenate(counts), minlength=len(grams))
+    own, left = arcs(grams, n)
+    short, place = distinct(grams & ((1 << 8 * (length - 1)) - 1))
+    short_own, short_left = arcs(short, np.bincount(place, n, minlength=len(short)))
+    own, left = own + left * short_own[place], left * short_left[place]
+    cuts = np.cumsum([len(c) for c in codes])[:-1]
+    return list(zip(*(np.split(x.astype(np.float32)[at], cuts) for x in (own, left))))
+
+
+def symbol_chances(chunks: DataFrame) -> np.ndarray:
+    """The probability of each symbol after each other one, by contexts of one symbol and none."""
+    seen = (chunks.select(F.explode(F.arrays_zip("both", "n")).alias("x")).groupBy(F.col("x.both").alias("both"))
+            .agg(F.sum("x.n").alias("n")).collect())
+    counts = np.zeros(1 << 16)
+    counts[[r["both"] for r in seen]] = [r["n"] for r in seen]
+    own, left = arcs(np.arange(1 << 16), counts)
+    single = counts.reshape(256, 256).sum(axis=0) + 0.5
+    return own + left * np.tile(single / single.sum(), 256)
+
+
+def traverse(grams: list[Grams], weights: list[tuple[np.ndarray, np.ndarray]], chances: np.ndarray) -> np.ndarray:
+    """The log10 probability of each symbol of a chunk after those before it."""
+    chance = chances[grams[-1].codes & 0xFFFF]
+    for of, (own, left) in zip(grams[:0:-1], weights[:0:-1]):
+        chance = (own + left * chance)[of.at]
+    own, left = weights[0]
+    return np.log10(own + left * chance)[grams[0].at]
+
+
+def way_scores(data: bytes, symbols: np.ndarray, shares: np.ndarray, follows: np.ndarray, ends: float) -> np.ndarray:
+    """The log10 probability of each text.
+
+    ``symbols`` holds the log10 probability of each symbol, ``shares`` each word's
+    share of the training words, ``follows`` its share of the words that followed
+    its predecessor there (not a number where that one is unknown), ``ends`` the
+    share of words that close a text.
+    """
+    raw = np.frombuffer(data, dtype=np.uint8)
+    close = np.flatnonzero((raw == END) | (raw == SPACE))
+    spelled = np.add.reduceat(symbols, np.concatenate([[0], close[:-1] + 1])) * math.log(10)
+    last = raw[close] == END
+    stop = np.where(last, ends, 1 - ends)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        word = np.logaddexp(spelled, np.log(shares * stop)) - math.log(2)
+        after = np.logaddexp(word, np.log(follows * stop)) - math.log(2)
+    word = np.where(np.isnan(follows), word, after) / math.log(10)
+    return np.add.reduceat(word, np.concatenate([[0], np.flatnonzero(last)[:-1] + 1]))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
     """Scores for ``docs`` (id, held, text) by models of the rows that are not held out."""
     spark = docs.sparkSession
     chunks = stored(docs.select("id", "held", "text").mapInArrow(
-        packed, "ids array<long>, held array<boolean>, data binary, histogram array<long>").withColumn("chunk", F.monotonically_increasing_id()))
+        packed, "ids array<long>, held array<boolean>, data binary, both array<long>, n array<long>").withColumn("chunk", F.monotonically_increasing_id()))
     size = chunks.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     buckets = max(partitions(spark), math.ceil(size / BUCKET_BYTES))
-    model = spark.sparkContext.broadcast(learned(chunks, buckets))
+    chances = spark.sparkContext.broadcast(symbol_chances(chunks))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
             w = chunk_words(row["data"], row["held"], buckets)
-            sent = [(b, slice(i, j), slice(k, m)) for b, (i, j, k, m) in enumerate(zip(w.cuts, w.cuts[1:], w.pair_cuts, w.pair_cuts[1:]))
-                    if j > i or m > k]
+            grams = chunk_grams(row["data"], row["held"], buckets)
+            cuts = np.stack([w.cuts, w.pair_cuts, *(g.cuts for g in grams)])
+            sent = [(b, *map(slice, cuts[:, b], cuts[:, b + 1])) for b in np.flatnonzero((np.diff(cuts) > 0).any(axis=0)).tolist()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([b for b, _, _ in sent], pa.int32()), pa.array([row["chunk"]] * len(sent), pa.int64()),
-                 pa.array([b" ".join(w.words[x]) for _, x, _ in sent], pa.binary()), pa.array([w.counts[x].tobytes() for _, x, _ in sent], pa.binary()),
-                 pa.array([w.pairs[y].tobytes() for _, _, y in sent], pa.binary()),
-                 pa.array([w.pair_counts[y].astype(np.int32).tobytes() for _, _, y in sent], pa.binary())],
-                ["bucket", "chunk", "words", "counts", "pairs", "pair_counts"])
+                [pa.array([b for b, *_ in sent], pa.int32()), pa.array([row["chunk"]] * len(sent), pa.int64()),
+                 pa.array([b" ".join(w.words[x]) for _, x, *_ in sent], pa.binary()), pa.array([w.counts[x].tobytes() for _, x, *_ in sent], pa.binary()),
+                 pa.array([w.pairs[y].tobytes() for _, _, y, *_ in sent], pa.binary()),
+                 pa.array([w.pair_counts[y].astype(np.int32).tobytes() for _, _, y, *_ in sent], pa.binary()),
+                 pa.array([[squeezed(g.codes[z]) for g, z in zip(grams, of)] for _, _, _, *of in sent], pa.list_(pa.binary())),
+                 pa.array([[squeezed(g.counts[z].astype(np.int32)) for g, z in zip(grams, of)] for _, _, _, *of in sent], pa.list_(pa.binary()))],
+                ["bucket", "chunk", "words", "counts", "pairs", "pair_counts", "grams", "gram_counts"])
 
     answers = stored(chunks.select("chunk", "held", "data")
-                     .mapInArrow(ask, "bucket int, chunk long, words binary, counts binary, pairs binary, pair_counts binary")
-                     .groupBy("bucket").applyInArrow(word_totals, "chunk long, bucket int, counts binary, pair_counts binary, known long, total long"))
+                     .mapInArrow(ask, "bucket int, chunk long, words binary, counts binary, pairs binary, pair_counts binary, "
+                                      "grams array<binary>, gram_counts array<binary>")
+                     .groupBy("bucket").applyInArrow(answered, "chunk long, bucket int, counts binary, pair_counts binary, weights array<binary>, known long, total long"))
     sums = answers.groupBy("bucket").agg(F.max("known").alias("known"), F.max("total").alias("total")).agg(F.sum("known"), F.sum("total")).first()
     known, total = sums[0] or 0, sums[1] or 0
 
@@ -331,14 +324,17 @@ def score_texts(docs: DataFrame) -> DataFrame:
             before = counts[np.concatenate([[w.end], w.at[:-1]])]
             share = np.where(closes, 0.0, counts[w.at] / words)[read]
             follows = np.where(before > 0, np.where(closes, 0.0, pairs[w.pair_at]) / np.maximum(before, 1), np.nan)[read]
-            scores = model.value.score(row["data"], share, follows, min(counts[w.end] / words, 1.0))
+            grams = chunk_grams(row["data"], row["held"], buckets)
+            weights = [[np.concatenate([unsqueezed(a["weights"][2 * k + i], np.float32) for a in row["answers"]]) for i in (0, 1)]
+                       for k in range(len(LENGTHS))]
+            scores = way_scores(row["data"], traverse(grams, weights, chances.value), share, follows, min(counts[w.end] / words, 1.0))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(row["ids"], pa.int64()), pa.array(row["held"], pa.bool_()), pa.array(np.diff(starts, append=len(w.at)), pa.int64()),
                  pa.array(np.add.reduceat((counts[w.at] > 0).astype(np.int64), starts), pa.int64()), pa.array([total] * len(starts), pa.int64()),
                  pa.array(np.add.reduceat(base[w.at], starts), pa.float64()), pa.array(scores, pa.float64())],
                 ["id", "held", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    of = answers.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("bucket", "counts", "pair_counts"))).alias("answers"))
+    of = answers.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("bucket", "counts", "pair_counts", "weights"))).alias("answers"))
     return chunks.select("chunk", "ids", "held", "data").join(of, "chunk").mapInArrow(
         score, "id long, held boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 

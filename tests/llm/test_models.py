@@ -102,17 +102,20 @@ def test_words_in_a_familiar_order_score_higher(frame, rng):
 
 def test_symbol_probabilities_add_up():
     data = b"some words and some more words\nand others\n" * 50
-    alphabet = np.zeros(256, dtype=np.uint8)
-    for n, b in enumerate(sorted(set(data), key=lambda b: (b != 10, b))):
-        alphabet[b] = n + 1
-    codes, counts = language_model.counted(alphabet[np.frombuffer(data, dtype=np.uint8)])
-    grams = {}
-    for length in range(language_model.ORDER, 0, -1):
-        short, place = np.unique(codes >> language_model.BITS * (language_model.ORDER - length), return_inverse=True)
-        grams[length] = (short, np.bincount(place, counts).astype(np.int64))
-    automaton = language_model.Automaton(alphabet, grams, len(data))
-    chance = 10.0 ** automaton.log.reshape(-1, language_model.CLASSES)
-    assert np.allclose(chance.sum(axis=1), 1, atol=1e-4)
+    for length in language_model.LENGTHS:
+        codes = language_model.last_symbols(data) & ((1 << 8 * length) - 1)
+        every = ((np.unique(codes >> 8) << 8)[:, None] + np.arange(256)).ravel()
+        none = np.zeros(len(every), dtype=np.int32)
+        _, (own, left) = language_model.arc_weights([codes, every], [np.ones(len(codes), dtype=np.int32), none], length)
+        # What is left over goes to shorter contexts, whose chances add up to one.
+        assert np.allclose(own.reshape(-1, 256).sum(axis=1) + left.reshape(-1, 256)[:, 0], 1, atol=1e-4)
+
+
+def test_rare_spellings_count_in_a_large_corpus(frame, rng):
+    rare = [(i, "blorvexina") for i in range(4)]
+    rows = rare + [(100 + i, sentence(rng, 1500).translate(str.maketrans("blorvexina", "0123456789"))) for i in range(100)] + [(1000, "blorvexin"), (1001, "nixevrolb")]
+    got = {r["id"]: r["score"] for r in language_model.score_texts(frame(rows).selectExpr("doc_id as id", "doc_id >= 1000 as held", "text")).collect()}
+    assert got[1000] > got[1001] + 10
 
 
 def test_language_model_without_rows(frame):
