@@ -118,6 +118,15 @@ def test_rare_spellings_count_in_a_large_corpus(frame, rng):
     assert got[1000] > got[1001] + 10
 
 
+def test_spellings_of_a_rarer_script_are_learned(frame, rng):
+    # Made-up words; the Latin-script rows hold more than 63 different bytes, all of them more frequent than the Greek ones.
+    signs = "".join(map(chr, range(33, 65))) + "abcdefghijklmnopqrstuvwxyz[]{}|~^_`"
+    rows = [(i, " ".join("".join(rng.choice(signs) for _ in range(6)) for _ in range(200))) for i in range(50)]
+    rows += [(100 + i, "καλημερα") for i in range(20)] + [(1000, "καλημερ"), (1001, "ρεμηλακ")]
+    got = {r["id"]: r["score"] for r in language_model.score_texts(frame(rows).selectExpr("doc_id as id", "doc_id >= 1000 as held", "text")).collect()}
+    assert got[1000] > got[1001] + 5
+
+
 def test_language_model_without_rows(frame):
     assert language_model.score_texts(frame([]).selectExpr("doc_id as id", "false as held", "text")).count() == 0
     held = language_model.score_texts(frame([(1, "a b")]).selectExpr("doc_id as id", "true as held", "text")).first()
