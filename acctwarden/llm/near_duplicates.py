@@ -189,29 +189,29 @@ def similar_texts(docs: DataFrame) -> DataFrame:
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
-    """For each row of ``docs`` (doc_id, text): doc_id, key, class_id, links and class_size.
+    """For each row of ``docs`` (doc_id, text): doc_id, key, class_id, class_key, links and class_size.
 
     ``class_id`` is the smallest id among the documents tied together by copies
-    and links, ``links`` the number of different texts at least as similar as
+    and links, ``class_key`` the smallest key under that id, ``links`` the number of different texts at least as similar as
     asked, ``class_size`` the number of documents.
     """
     ids = stored(docs.select("doc_id", text_key().alias("key")))
     near = stored(similar_texts(docs))
     ids = ids.join(near, "key", "left").withColumn("class", F.coalesce("root", "key")).drop("root")
-    named = ids.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
-    return ids.join(named, "class").select("doc_id", "key", "class_id", F.coalesce("links", F.lit(0)).alias("links"), "class_size")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))  # a null id comes last
+    named = ids.groupBy("class").agg(first.alias("first"), F.count(F.lit(1)).alias("class_size"))
+    return ids.join(named, "class").select("doc_id", "key", F.col("first.doc_id").alias("class_id"), F.col("first.key").alias("class_key"), F.coalesce("links", F.lit(0)).alias("links"), "class_size")
 
 
 def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The class and number of similar texts of every document."""
-    return duplicate_classes(read(spark, root, "documents")).drop("key")
+    return duplicate_classes(read(spark, root, "documents")).drop("key", "class_key")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each class: the one with the smallest id."""
-    kept = duplicate_classes(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(
-        F.col("doc_id").alias("kept_id"), F.col("key").alias("kept_key")).distinct()
+    kept = duplicate_classes(docs).select(F.col("class_id").alias("kept_id"), F.col("class_key").alias("kept_key")).distinct()
     keyed = docs.withColumn("text_key", text_key())
-    # A repeated id may name several texts of a class, or one text several times: one row stays.
+    # The same id may stand beside the same text several times: one row stays.
     return (keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key")))
             .dropDuplicates(["kept_id", "kept_key"]).select(*[F.col(f"`{c}`") for c in docs.columns]))

@@ -54,6 +54,14 @@ def test_classes_equal_brute_force(frame, rng):
     assert {r["doc_id"] for r in kept.collect()} == {r["class_id"] for r in got.values()}
 
 
+def test_one_row_stays_of_near_copies_under_null_or_repeated_ids(frame, rng):
+    first, second, third = (sentence(rng, 200) for _ in range(3))
+    rows = [(None, edited(rng, first, 1)) for _ in range(5)] + [(7, edited(rng, second, 1)) for _ in range(5)]
+    rows += [(None, edited(rng, third, 1)), (9, edited(rng, third, 1)), (7, sentence(rng, 50)), (None, sentence(rng, 50))]
+    kept = [r["doc_id"] for r in near.without_near_duplicates(frame(rows)).collect()]
+    assert sorted(kept, key=repr) == [7, 7, 9, None, None]
+
+
 def test_blocks_of_a_large_group_lose_no_link(frame, rng, monkeypatch):
     monkeypatch.setattr(near, "BLOCK", 16)
     base = sentence(rng, 150)
