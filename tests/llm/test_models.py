@@ -66,6 +66,16 @@ def test_notices_are_found_and_plain_uses_are_not(frame, rng):
     assert found == {0: "apache-2.0", 1: "mit", 2: "mpl-2.0", 6: "cc-by-nc"}
 
 
+def test_notices_without_the_word_licence_are_found(frame, rng):
+    lines = {0: "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:",
+             1: "modification, are permitted provided that the following conditions are met:", 2: "Distributed under the GNU GPL v3", 3: "CC BY 4.0",
+             4: "Redistribution and use in source and binary forms, with or without"}
+    docs = [(i, sentence(rng, 20) + "\n" + t + "\n" + sentence(rng, 20)) for i, t in lines.items()] + [(100 + i, sentence(rng, 30)) for i in range(300)]
+    table = frame(docs)
+    found = {r["doc_id"]: r["family"] for r in licences.find_licences(table, *licences.fit(table)).collect()}
+    assert found == {0: "bsd", 1: "bsd", 2: "gpl", 3: "cc-by", 4: "bsd"}
+
+
 # --------------------------------------------------------- language model
 
 def test_base_scores_and_counts(frame, rng):
