@@ -76,6 +76,14 @@ def test_notices_without_the_word_licence_are_found(frame, rng):
     assert found == {0: "bsd", 1: "bsd", 2: "gpl", 3: "cc-by", 4: "bsd"}
 
 
+def test_plain_lines_that_share_words_with_notices_are_not_marked(frame, rng):
+    # Made-up lines.
+    plain = ["they rented it under the terms of the licence", "the use of this house is free of charge for all guests", "in the name of the law and of the king"]
+    docs = [(i, sentence(rng, 5) + " " + plain[i % 3] + " " + sentence(rng, 5)) for i in range(300)] + [(1000, "Released under the MIT License.")]
+    table = frame(docs)
+    assert [r["doc_id"] for r in licences.find_licences(table, *licences.fit(table)).collect()] == [1000]
+
+
 # --------------------------------------------------------- language model
 
 def test_base_scores_and_counts(frame, rng):
