@@ -1,4 +1,4 @@
-"""Removal of passages that an earlier document holds already, by blockwise suffix sorting.
+"""Removal of passages that an earlier document holds already, by hashes of fixed-length strings.
 
 Every byte covered by a ``LENGTH``-byte string that also starts in a document
 with a smaller id is removed.  Texts are packed in id order into chunks, and
