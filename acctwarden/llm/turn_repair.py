@@ -25,6 +25,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,11 +34,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from acctwarden.llm.common import SPACE, partitions, runs, stored
+from acctwarden.llm.common import SPACE, partitions, stored
 
 BLOCK_BITS = 12
 #: Turns that one task solves together.
 BLOCK = 1 << BLOCK_BITS
+#: Conversations that are handed on together.
+TOGETHER = 200
 REROLE, DELETE, INSERT, TRUNCATED = 3, 4, 3, 3
 
 #: What the repaired conversation ends with so far.
@@ -272,9 +275,10 @@ def reports(turns: DataFrame) -> DataFrame:
         return pa.Table.from_pylist(parts_of_block(block), schema=part_arrow)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for one in runs(batches, "conv_id"):
-            parts = one.to_pylist()
-            yield pa.RecordBatch.from_pylist([{"conv_id": parts[0]["conv_id"], **joined(parts)}], schema=report_arrow)
+        parts = (row for batch in batches for row in batch.to_pylist())
+        talks = ({"conv_id": key, **joined(list(group))} for key, group in groupby(parts, key=lambda row: row["conv_id"]))
+        while some := list(islice(talks, TOGETHER)):
+            yield pa.RecordBatch.from_pylist(some, schema=report_arrow)
 
     blocks = with_faults(turns).withColumn("block", F.shiftright("place", BLOCK_BITS)).groupBy("block").applyInArrow(solve, part)
     return blocks.repartition("conv_id").sortWithinPartitions("conv_id", "block").mapInArrow(join, report)
