@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from acctwarden.functions.crypto import TestHasher
 from acctwarden.functions.text import web_safe_json
-from acctwarden.functions.timecols import plus_seconds, rfc3339
+from acctwarden.functions.timecols import rfc3339
 from acctwarden.operators.ordering import ordered_positions
 from acctwarden.sources.tables import distinct_requests
-from acctwarden import policy
 
 USER_COLUMNS = ["id", "email", "password", "username", "is_email_verified", "created_at", "updated_at"]
 TOKEN_COLUMNS = ["token", "user_id", "type", "expires_at", "created_at"]
@@ -159,18 +158,21 @@ def insert_users(candidates: DataFrame, users: DataFrame, hasher=None) -> DataFr
     hasher = hasher or TestHasher()
     c = distinct_requests(candidates.select("seq", "ts", "email", "password", "username")).filter(
         F.col("email").isNotNull() & F.col("password").isNotNull() & F.col("username").isNotNull())
-    c = c.join(users.select("email"), "email", "left_anti")
-    first = c.groupBy(F.col("email").alias("_e")).agg(F.min(F.struct("ts", "seq")).alias("_first"))
-    winners = (c.join(first, c["email"] == first["_e"])
-               .filter(F.struct("ts", "seq") == F.col("_first")).drop("_e", "_first"))
-    created = next_user_ids(winners, users)
+    # One row per email before any join, so that a hot email is no hot key.
+    winners = _first_of("email", c).join(users.select("email"), "email", "left_anti")
+    created = next_user_ids(winners.withColumn("password", hasher.hash(F.col("password"))), users)
     new_rows = created.select(
-        "id", "email", hasher.hash(F.col("password")).alias("password"), "username",
-        F.lit(False).alias("is_email_verified"), F.col("ts").alias("created_at"),
-        F.col("ts").alias("updated_at"))
+        "id", "email", "password", "username", F.lit(False).alias("is_email_verified"),
+        F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
     return users.select(*USER_COLUMNS).unionByName(new_rows)
 
 
+def _first_of(key: str, candidates: DataFrame) -> DataFrame:
+    """The first candidate in (ts, seq) order for each ``key``, found with a partial aggregate."""
+    row = F.struct(*(c for c in candidates.columns if c != key))
+    return candidates.groupBy(key).agg(F.min_by(row, F.struct("ts", "seq")).alias("_row")).select(key, "_row.*")
+
+
 def insert_tokens(candidates: DataFrame, tokens: DataFrame, users: DataFrame) -> DataFrame:
     """Append candidate tokens (seq, ts, token, user_id, type, expires_at, created_at).
 
@@ -178,22 +180,5 @@ def insert_tokens(candidates: DataFrame, tokens: DataFrame, users: DataFrame) ->
     it is the first candidate with that value in (ts, seq) order.
     """
     c = candidates.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-    c = c.join(tokens.select("token"), "token", "left_anti")
-    first = c.groupBy(F.col("token").alias("_t")).agg(F.min(F.struct("ts", "seq")).alias("_first"))
-    winners = (c.join(first, c["token"] == first["_t"])
-               .filter(F.struct("ts", "seq") == F.col("_first")))
+    winners = _first_of("token", c).join(tokens.select("token"), "token", "left_anti")
     return tokens.select(*TOKEN_COLUMNS).unionByName(winners.select(*TOKEN_COLUMNS))
-
-
-def attempt_token_candidates(attempts: DataFrame, ttl_seconds: int = policy.VERIFY_TTL_SECONDS) -> DataFrame:
-    """Token candidates built from attempts: created at ts, expiring ``ttl_seconds`` later."""
-    a = distinct_requests(attempts.select("seq", "ts", "user_id", "token", "type"))
-    return a.select("seq", "ts", "token", "user_id", "type",
-                    plus_seconds(F.col("ts"), ttl_seconds).alias("expires_at"),
-                    F.col("ts").alias("created_at"))
-
-
-def older_users_file(users: DataFrame) -> DataFrame:
-    """An older users layout: no is_email_verified or updated_at, plus a legacy_note column."""
-    return users.select("id", "email", "password", "username", "created_at",
-                        F.col("username").alias("legacy_note"))

@@ -244,13 +244,6 @@ def issue_tokens(requests: DataFrame, tokens: DataFrame, generator=None,
     return store_drawn(drawn, tokens)
 
 
-def unverified_issue_requests(users: DataFrame) -> DataFrame:
-    """A verify-code request per unverified account, at its creation time."""
-    return users.filter(~F.col("is_email_verified")).select(
-        F.col("id").alias("seq"), F.col("created_at").alias("ts"), F.col("id").alias("user_id"),
-        F.lit(policy.VERIFY_TOKEN).alias("type"))
-
-
 # ---------------------------------------------------------- token table
 
 def _live_at(cutoff: Column) -> Column:
@@ -365,6 +358,6 @@ def reissue_codes(users: DataFrame, tokens: DataFrame, cutoff: str = "2026-04-01
 __all__ = [
     "Redemption", "Issue", "decide_redemptions", "consume_tokens", "redemption_outcome_counts",
     "redemption_latency_quantiles", "code_guessing_suspects", "draw_tokens", "store_drawn",
-    "issue_tokens", "unverified_issue_requests", "live_tokens_asof", "purge_expired_tokens",
+    "issue_tokens", "live_tokens_asof", "purge_expired_tokens",
     "token_counts_by_user", "unverified_without_live_code", "reissue_codes", "epoch_seconds",
 ]

@@ -191,8 +191,6 @@ def register_users(registrations: DataFrame, users: DataFrame, tokens: DataFrame
         work_dir(users.sparkSession)
         decided = decided.checkpoint(eager=True)
     created = tb.next_user_ids(decided.filter(F.col("status") == 201), users)
-    if materialize:
-        created = created.checkpoint(eager=True)
     outcomes = _register_outcomes(decided, created)
     new_users = created.select(
         "id", "email", "password", "username",

@@ -35,21 +35,11 @@ def scan_table(spark, root):
     return src.scan_table(spark, f"{root}/users.parquet", "users")
 
 
-def evolve_schema(spark, root):
-    (users,) = _t(spark, root, "users")
-    return src.evolve_schema(tb.older_users_file(users))
-
-
 def insert_users(spark, root):
     regs, users = _t(spark, root, "registrations", "users")
     return tb.insert_users(regs, users)
 
 
-def insert_tokens(spark, root):
-    attempts, users, tokens = _t(spark, root, "attempts", "users", "tokens")
-    return tb.insert_tokens(tb.attempt_token_candidates(attempts), tokens, users)
-
-
 def users_by_id(spark, root):
     attempts, users = _t(spark, root, "attempts", "users")
     return tb.users_by_id(attempts, users, key="user_id")
@@ -132,11 +122,6 @@ def code_guessing_suspects(spark, root):
     return tk.code_guessing_suspects(attempts, tokens)
 
 
-def issue_tokens(spark, root):
-    users, tokens = _t(spark, root, "users", "tokens")
-    return tk.issue_tokens(tk.unverified_issue_requests(users), tokens).issued
-
-
 def reissue_codes(spark, root):
     users, tokens = _t(spark, root, "users", "tokens")
     return tk.reissue_codes(users, tokens).issued

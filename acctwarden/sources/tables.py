@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from multiprocessing.pool import ThreadPool
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from acctwarden.sources import schemas
 
+#: File footers read side by side.
+FOOTERS_AT_ONCE = 16
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with the table's declared schema.
@@ -83,6 +91,26 @@ def evolve_schema(df: DataFrame, schema=schemas.USERS, defaults=None) -> DataFra
     return df.select(cols + extras)
 
 
+def read_generations(spark: SparkSession, folder: str, schema=schemas.USERS, defaults=None) -> DataFrame:
+    """One table from Parquet files that were written under several versions of ``schema``.
+
+    Every file is resolved by its own footer, so a column may change its type
+    and a default fills only what a file lacks, never a null that it holds.
+    Files of one layout are read by one scan.  Columns that the schema does not
+    know follow the declared ones by name, null where a file lacks them.
+    """
+    files = [unquote(f) for f in spark.read.schema(schema).parquet(folder).inputFiles()]
+    with ThreadPool(FOOTERS_AT_ONCE) as pool:
+        layouts = pool.map(lambda file: spark.read.parquet(file).schema, files)
+    by_layout: dict[str, tuple[StructType, list[str]]] = {}
+    for file, layout in zip(files, layouts):
+        by_layout.setdefault(layout.json(), (layout, []))[1].append(file)
+    parts = [evolve_schema(spark.read.schema(layout).parquet(*same), schema, defaults) for layout, same in by_layout.values()]
+    whole = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, spark.createDataFrame([], schema))
+    declared = schema.fieldNames()
+    return whole.select(*declared, *sorted(set(whole.columns) - set(declared)))
+
+
 def distinct_requests(df: DataFrame, key: str = "seq") -> DataFrame:
     """One row per request number: rows sharing ``seq`` are copies of one request.
 

@@ -31,9 +31,12 @@ from acctwarden import policy
 from acctwarden.operators import outbox as ob
 from acctwarden.operators import quality as q
 from acctwarden.operators import tables as tb
+from acctwarden.operators import tokens as tk
 from acctwarden.plans import accounts as ac
 from acctwarden.sources import schemas
-from acctwarden.streaming.sources import read_batches, read_stream, write_batch
+from acctwarden.sources.sinks import work_dir
+from acctwarden.streaming.sources import batch_path, read_batches, read_stream, write_batch
+from acctwarden.streaming.state import CurrentTable, end_input, in_order, lateness, with_end
 
 DEFAULT_WATERMARK = "4 hours"  # rows arrive up to three hours late
 
@@ -97,9 +100,11 @@ def start_failed_login_windows(spark: SparkSession, logins_path: str, users: Dat
 
     The login decision is a stream-static join with ``users``; the window
     count is Spark's stateful aggregation, emitted once the watermark passes
-    a window's end and evicted from state then.
+    a window's end and evicted from state then.  ``end_input(spark, f"{out}/end")``
+    closes the windows still open once the input has ended.
     """
-    stream = _deduped(read_stream(spark, logins_path, "logins", files_per_trigger), watermark)
+    stream = with_end(spark, read_stream(spark, logins_path, "logins", files_per_trigger), f"{out}/end")
+    stream = _deduped(stream, lateness(watermark))
     decided = ac.decide_logins_stream(stream, users, hasher)
     bad = decided.filter(F.col("status") == 401).filter(F.col("email").isNotNull())
     windows = (bad.groupBy(F.window("ts", "10 minutes").alias("w"), "email")
@@ -269,114 +274,81 @@ def kv_state_table(spark: SparkSession, out: str, at: datetime | None = None) ->
 
 # -------------------------------------------------------- token lifecycle
 
-TOKEN_OUT_SCHEMA = OUTCOME_SCHEMA
-
-
-def _token_apply(key, pdfs, state):
-    """Decide a token's attempts in (ts, seq) order; remember the redeeming attempt.
-
-    The state holds the redeeming attempt (if any) and the token's expiry;
-    it is evicted once the watermark passes the expiry, after which every
-    attempt would be 404 anyway.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    if rows.empty:
-        return
-    rows = rows.sort_values(["ts", "seq"])
-    first = state.get[0] if state.exists else None
-    out = []
-    for r in rows.itertuples(index=False):
-        found = r.t_user is not None and not pd.isna(r.t_user)
-        live = found and r.t_created <= r.ts <= r.t_expires
-        mine = found and int(r.t_user) == int(r.user_id) and r.t_type == r.type
-        if not live or (first is not None and first < r.seq_order):
-            out.append((r.seq, "token_not_found", 404, "Token not found"))
-        elif not mine:
-            out.append((r.seq, "token_mismatch", 400, "Token does not match user or type"))
-        else:
-            first = r.seq_order
-            out.append((r.seq, "ok", 200, None))
-    expires = rows["t_expires"].dropna()
-    state.update((first,))
-    floor = state.getCurrentWatermarkMs() + 1
-    if not expires.empty:
-        state.setTimeoutTimestamp(max(floor, int(pd.Timestamp(expires.iloc[0]).timestamp() * 1000) + 1))
-    else:
-        state.setTimeoutTimestamp(floor)
-    yield pd.DataFrame(out, columns=["seq", "outcome", "status", "message"])
+def _lifecycle_table(spark: SparkSession, out: str, tokens: DataFrame) -> CurrentTable:
+    return CurrentTable(spark, f"{out}/tokens", tokens.select(*tb.TOKEN_COLUMNS), "token")
 
 
 def start_token_lifecycle(spark: SparkSession, attempts_path: str, tokens: DataFrame, out: str,
                           checkpoint: str, watermark: str = DEFAULT_WATERMARK,
                           files_per_trigger: int | None = None, trigger=None):
-    """Redeem codes once across micro-batches with bounded per-token state.
+    """Redeem codes once across micro-batches, with the outcomes of ``consume_tokens``.
 
-    Attempts are joined to the stored tokens (stream-static join), grouped
-    by token value and decided by ``applyInPandasWithState``; outcomes go to
-    ``outcomes`` and redeemed values to ``redeemed`` per micro-batch.
+    Attempts wait until the watermark passes them, so micro-batches follow
+    event time and each is decided by the batch job against the tokens that
+    earlier ones left.  ``lifecycle_tokens`` reads the current tokens table.
+    ``end_input(spark, f"{out}/end")`` releases the last attempts once the
+    input has ended.
     """
-    stream = _deduped(read_stream(spark, attempts_path, "attempts", files_per_trigger), watermark)
-    t = tokens.select(F.col("token").alias("_tok"), F.col("user_id").alias("t_user"),
-                      F.col("type").alias("t_type"), F.col("created_at").alias("t_created"),
-                      F.col("expires_at").alias("t_expires"))
-    joined = stream.join(t, stream["token"] == t["_tok"], "left").drop("_tok")
-    keyed = joined.withColumn("seq_order", F.format_string("%020d/%020d", F.unix_micros("ts"), F.col("seq")))
-    state_schema = T.StructType([T.StructField("first", T.StringType())])
-    decided = keyed.groupBy("token").applyInPandasWithState(
-        _token_apply, TOKEN_OUT_SCHEMA, state_schema, "update", GroupStateTimeout.EventTimeTimeout)
+    stream = with_end(spark, read_stream(spark, attempts_path, "attempts", files_per_trigger), f"{out}/end")
+    table = _lifecycle_table(spark, out, tokens)
+    work_dir(spark)  # checkpoints need it
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.checkpoint(eager=True)
-        write_batch(df, f"{out}/outcomes", batch_id)
+        write_batch(tk.consume_tokens(df, table.before(batch_id)).outcomes, f"{out}/outcomes", batch_id)
+        redeemed = spark.read.schema(OUTCOME_SCHEMA).parquet(batch_path(f"{out}/outcomes", batch_id)).where("status = 200")
+        table.apply(batch_id, removed=df.join(redeemed, "seq", "left_semi"))
+
+    return _start(in_order(stream, watermark), checkpoint, batch, trigger)
 
-    return _start(decided, checkpoint, batch, trigger, mode="update")
+
+def lifecycle_tokens(spark: SparkSession, out: str, tokens: DataFrame) -> DataFrame:
+    """The tokens table that a redemption stream has left so far."""
+    return _lifecycle_table(spark, out, tokens).current()
 
 
 # ------------------------------------------------------------ mixed log
 
 def start_accounts(spark: SparkSession, requests_path: str, users: DataFrame, tokens: DataFrame,
                    signing_keys: DataFrame, out: str, checkpoint: str, hasher=None, generator=None,
-                   pol: policy.Policy = policy.DEFAULT_POLICY, files_per_trigger: int | None = None, trigger=None):
+                   pol: policy.Policy = policy.DEFAULT_POLICY, watermark: str = DEFAULT_WATERMARK,
+                   files_per_trigger: int | None = None, trigger=None):
     """Keep users, tokens, outcomes and the outbox current from a mixed request stream.
 
-    Each micro-batch runs the mixed-log job against the starting tables plus
-    the deltas of earlier batches (accounts created, codes stored, codes
-    redeemed, accounts verified) and writes its own deltas; the current
-    tables are ``account_tables(spark, out, users, tokens)``.  Requests are
-    applied in arrival order between batches and in (ts, seq) order within one.
+    Each micro-batch runs the mixed-log job against the current tables and
+    stores what it changed; ``account_tables`` reads them.  Requests are
+    applied in arrival order between batches and in (ts, seq) order within
+    one.  Repeats are known by their ``seq`` for as long as a row may be late;
+    rows older than the watermark are dropped and counted.  So a micro-batch
+    reads as much as an early one, however long the stream has run.
     """
-    stream = read_stream(spark, requests_path, "requests", files_per_trigger)
+    stream = _deduped(read_stream(spark, requests_path, "requests", files_per_trigger), lateness(watermark))
+    user_table, token_table = _account_tables(spark, out, users, tokens)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = _unseen(df, spark, batch_id, f"{out}/outcomes")
-        u, t = account_tables(spark, out, users, tokens, before=batch_id)
+        df = df.persist()
+        u, t = user_table.before(batch_id), token_table.before(batch_id)
         res = ac.process_request_log(df, u, t, signing_keys, hasher, generator, pol)
         write_batch(res.outcomes, f"{out}/outcomes", batch_id)
         write_batch(res.outbox, f"{out}/outbox", batch_id)
         write_batch(res.sessions, f"{out}/sessions", batch_id)
-        write_batch(res.created, f"{out}/created", batch_id)
-        write_batch(res.issued, f"{out}/issued", batch_id)
-        write_batch(res.redeemed, f"{out}/redeemed", batch_id)
-        write_batch(res.verified, f"{out}/verified", batch_id)
+        known = u.join(res.verified.select(F.col("user_id").alias("id")), "id", "left_semi").select(*tb.USER_COLUMNS)
+        user_table.apply(batch_id, tb.mark_verified(res.verified, known.unionByName(res.created)))
+        token_table.apply(batch_id, res.issued, res.redeemed)
+        df.unpersist()
 
     return _start(stream, checkpoint, batch, trigger)
 
 
-def account_tables(spark: SparkSession, out: str, users: DataFrame, tokens: DataFrame,
-                   before: int | None = None):
-    """Current users and tokens: the starting tables with the account stream's deltas applied."""
-    redeemed_schema = T.StructType([T.StructField("token", T.StringType())])
-    verified_schema = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("ts", T.TimestampType())])
-    created = read_batches(spark, f"{out}/created", schemas.USERS, before).drop("batch_id")
-    issued = read_batches(spark, f"{out}/issued", schemas.TOKENS, before).drop("batch_id")
-    redeemed = read_batches(spark, f"{out}/redeemed", redeemed_schema, before)
-    verified = read_batches(spark, f"{out}/verified", verified_schema, before)
-    u = tb.mark_verified(verified, users.select(*tb.USER_COLUMNS).unionByName(created))
-    t = tb.delete_tokens(redeemed, tokens.select(*tb.TOKEN_COLUMNS).unionByName(issued))
-    return u, t
+def _account_tables(spark: SparkSession, out: str, users: DataFrame, tokens: DataFrame) -> tuple[CurrentTable, CurrentTable]:
+    return (CurrentTable(spark, f"{out}/users", users.select(*tb.USER_COLUMNS), "id"),
+            CurrentTable(spark, f"{out}/tokens", tokens.select(*tb.TOKEN_COLUMNS), "token"))
+
+
+def account_tables(spark: SparkSession, out: str, users: DataFrame, tokens: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The users and tokens tables as an account stream has left them so far."""
+    user_table, token_table = _account_tables(spark, out, users, tokens)
+    return user_table.current(), token_table.current()
 
 
 def dropped_late_rows(query) -> int:
@@ -392,5 +364,5 @@ def dropped_late_rows(query) -> int:
 __all__ = [
     "start_login_outcomes", "start_failed_login_windows", "start_request_quarantine", "start_registrations",
     "start_verifications", "verified_tables", "start_outbox", "start_kv_state", "kv_state_table",
-    "start_token_lifecycle", "start_accounts", "account_tables", "dropped_late_rows",
+    "start_token_lifecycle", "lifecycle_tokens", "end_input", "start_accounts", "account_tables", "dropped_late_rows",
 ]

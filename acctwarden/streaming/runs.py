@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctwarden.sources.tables import read_table
-from acctwarden.streaming import jobs
+from acctwarden.streaming import jobs, users_table
 from acctwarden.streaming.sources import run_folder
 
 
@@ -22,6 +22,13 @@ def _drain(query) -> None:
         raise query.exception()
 
 
+def _drain_to_end(spark: SparkSession, start, end: str) -> None:
+    """Read the input whole, declare it finished and let the stream decide what was still waiting."""
+    _drain(start())
+    jobs.end_input(spark, end)
+    _drain(start())
+
+
 def _out(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
@@ -35,8 +42,8 @@ def stream_login_outcomes(spark, root):
 
 def stream_failed_login_windows(spark, root):
     d = run_folder(spark, "failed-login-windows")
-    _drain(jobs.start_failed_login_windows(spark, f"{root}/logins.parquet", read_table(spark, root, "users"),
-                                           d, f"{d}/checkpoint"))
+    _drain_to_end(spark, lambda: jobs.start_failed_login_windows(
+        spark, f"{root}/logins.parquet", read_table(spark, root, "users"), d, f"{d}/checkpoint"), f"{d}/end")
     return spark.read.parquet(f"{d}/windows")
 
 
@@ -78,8 +85,8 @@ def stream_kv_state(spark, root):
 
 def stream_token_lifecycle(spark, root):
     d = run_folder(spark, "token-lifecycle")
-    _drain(jobs.start_token_lifecycle(spark, f"{root}/attempts.parquet", read_table(spark, root, "tokens"),
-                                      d, f"{d}/checkpoint"))
+    _drain_to_end(spark, lambda: jobs.start_token_lifecycle(
+        spark, f"{root}/attempts.parquet", read_table(spark, root, "tokens"), d, f"{d}/checkpoint"), f"{d}/end")
     return _out(spark, f"{d}/outcomes")
 
 
@@ -89,3 +96,12 @@ def stream_accounts(spark, root):
         spark, f"{root}/requests.parquet", read_table(spark, root, "users"), read_table(spark, root, "tokens"),
         read_table(spark, root, "signing_keys"), d, f"{d}/checkpoint"))
     return _out(spark, f"{d}/outcomes")
+
+
+def stream_users_table(spark, root):
+    d = run_folder(spark, "users-table")
+    users = read_table(spark, root, "users")
+    _drain(users_table.start_users_table(
+        spark, f"{root}/registrations.parquet", f"{root}/verifications.parquet", users, read_table(spark, root, "tokens"),
+        read_table(spark, root, "signing_keys"), d, f"{d}/checkpoint"))
+    return users_table.streamed_users(spark, d, users)

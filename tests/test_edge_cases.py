@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -390,7 +391,7 @@ def test_insert_tokens_rejects_unknown_users_and_repeats(spark):
         (1, T0, 1, "a", "verify_token"), (2, T0, 1, "b", "verify_token"),
         (3, T0 + timedelta(seconds=1), 1, "b", "verify_token"), (4, T0, 5, "c", "verify_token"),
     ], ATTEMPTS_DDL)
-    out = tables.insert_tokens(tables.attempt_token_candidates(a), t, users)
+    out = tables.insert_tokens(a.withColumn("expires_at", a.ts).withColumn("created_at", a.ts), t, users)
     assert sorted(r["token"] for r in out.collect()) == ["a", "b"]
 
 
@@ -410,10 +411,25 @@ def test_reissue_codes_are_distinct_and_stored(spark):
 
 
 def test_ordered_positions_are_dense(spark):
+    """Most rows share one instant and still get numbers in order."""
     from acctwarden.operators.ordering import ordered_positions
 
-    df = spark.createDataFrame([(i, T0 + timedelta(seconds=(i * 7919) % 1000)) for i in range(500)],
+    df = spark.createDataFrame([((i * 7919) % 10_007, T0 + timedelta(seconds=i % 20 * (i % 3 == 0))) for i in range(5_000)],
                                "seq bigint, ts timestamp")
-    got = ordered_positions(df.repartition(7), bucket_seconds=60).collect()
+    got = ordered_positions(df.repartition(7)).withColumn("part", F.spark_partition_id()).collect()
     ordered = sorted(got, key=lambda r: (r["ts"], r["seq"]))
-    assert [r["pos"] for r in ordered] == list(range(1, 501))
+    assert [r["pos"] for r in ordered] == list(range(1, 5_001))
+    assert len({r["part"] for r in got if r["ts"] == ordered[0]["ts"]}) > 3
+
+
+def test_insert_users_takes_the_first_free_candidate(spark):
+    users = spark.createDataFrame([(7, "a@x.test", "h", "a", False, T0, T0)], USERS_DDL)
+    later = T0 + timedelta(seconds=1)
+    c = spark.createDataFrame([
+        (1, T0, "a@x.test", "secret", "taken"), (2, later, "b@x.test", "secret", "late"), (3, T0, "b@x.test", "secret", "first"),
+        (3, T0, "b@x.test", "secret", "first"), (4, T0, None, "secret", "none"), (5, later, "B@x.test", "secret", "other"),
+    ], "seq bigint, ts timestamp, email string, password string, username string")
+    out = {r["id"]: r for r in tables.insert_users(c, users).collect()}
+    assert {i: (r["email"], r["username"]) for i, r in out.items()} == {
+        7: ("a@x.test", "a"), 8: ("b@x.test", "first"), 9: ("B@x.test", "other")}
+    assert out[8]["password"] == "test:" + hashlib.md5(b"secret").hexdigest() and out[8]["created_at"] == out[8]["updated_at"]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import time
-from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from acctwarden.operators import changelog, quality, tokens
 from acctwarden.plans import accounts
 from acctwarden.sources.tables import read_table
-from acctwarden.streaming import jobs
+from acctwarden.streaming import jobs, state, users_table
 from compare import rows_of
 
 OUTCOME_COLS = ["seq", "outcome", "status"]
@@ -103,14 +102,52 @@ def test_verification_stream_equals_batch(spark, sf001, tmp_path):
     assert rows_of(got.select(*cols)) == rows_of(want.select(*cols))
 
 
-def test_token_lifecycle_stream_equals_batch(spark, sf001, tmp_path):
+def test_token_lifecycle_stream_equals_batch_in_any_order(spark, sf001, tmp_path, monkeypatch):
+    """Attempts come out of order and the query stops after each file; no code is redeemed twice."""
+    monkeypatch.setattr(state, "FOLD_EVERY", 2)
+    attempts, toks = read_table(spark, sf001, "attempts"), read_table(spark, sf001, "tokens")
+    src, out = str(tmp_path / "att"), str(tmp_path / "out")
+    start = lambda: drain(jobs.start_token_lifecycle(spark, src, toks, out, str(tmp_path / "ck"), watermark="60 days"))
+    for i in range(3):
+        attempts.filter(F.pmod(F.xxhash64("seq"), F.lit(3)) == i).write.mode("append").parquet(src)
+        assert jobs.dropped_late_rows(start()) == 0
+    assert read_out(spark, f"{out}/outcomes").count() == 0  # a stop is no end
+    jobs.end_input(spark, f"{out}/end")
+    start()
+    want = tokens.consume_tokens(attempts, toks)
+    assert rows_of(read_out(spark, f"{out}/outcomes")) == rows_of(want.outcomes)
+    assert rows_of(jobs.lifecycle_tokens(spark, out, toks)) == rows_of(want.tokens.select(*toks.columns))
+
+
+def test_token_lifecycle_follows_the_watermark(spark, sf001, tmp_path):
+    """Most attempts are decided while the input still runs."""
     src = split_by_time(spark, sf001, "attempts", str(tmp_path / "att"))
     toks = read_table(spark, sf001, "tokens")
     out = str(tmp_path / "out")
-    drain(jobs.start_token_lifecycle(spark, src, toks, out, str(tmp_path / "ck"), files_per_trigger=1))
-    got = read_out(spark, f"{out}/outcomes")
-    want = tokens.consume_tokens(read_table(spark, sf001, "attempts"), toks).outcomes
-    assert rows_of(got.select(*OUTCOME_COLS)) == rows_of(want.select(*OUTCOME_COLS))
+    start = lambda: drain(jobs.start_token_lifecycle(spark, src, toks, out, str(tmp_path / "ck"), files_per_trigger=1))
+    start()
+    want = rows_of(tokens.consume_tokens(read_table(spark, sf001, "attempts"), toks).outcomes)
+    assert len(want) * 0.9 < read_out(spark, f"{out}/outcomes").count() < len(want)
+    jobs.end_input(spark, f"{out}/end")
+    start()
+    assert rows_of(read_out(spark, f"{out}/outcomes")) == want
+
+
+def test_current_table_keeps_few_folders(spark, tmp_path):
+    """Changes by key over many micro-batches, one of them repeated, against a plain dictionary."""
+    start = spark.createDataFrame([(i, "old") for i in range(6)], "id long, value string")
+    table = state.CurrentTable(spark, str(tmp_path / "t"), start, "id", fold_every=3)
+    want = {i: "old" for i in range(6)}
+    assert rows_of(table.current()) == sorted(want.items())
+    for n in range(8):
+        changed = spark.createDataFrame([(n, f"v{n}"), (n + 10, "new")], start.schema)
+        gone = spark.createDataFrame([(n - 1,), (99,)], "id long")
+        for _ in range(2 if n in (2, 3) else 1):
+            assert dict(rows_of(table.before(n))) == want
+            table.apply(n, changed, gone)
+        want = {k: v for k, v in (want | {n: f"v{n}", n + 10: "new"}).items() if k != n - 1}
+        assert dict(rows_of(table.current())) == want
+    assert len(os.listdir(tmp_path / "t")) == 3 + 2
 
 
 def test_kv_stream_state_equals_snapshot(spark, sf001, tmp_path):
@@ -138,23 +175,45 @@ def test_outbox_stream_mails_each_code_once(spark, sf001, tmp_path):
     assert rows_of(got.select(*want.columns)) == rows_of(want)
 
 
-def test_failed_login_windows_are_closed_windows_of_batch_counts(spark, sf001, tmp_path):
+def test_users_table_stream_equals_batch_in_any_order(spark, sf001, tmp_path, monkeypatch):
+    """Both logs come in pieces that each hold rows of all times, with a stop after each piece."""
+    monkeypatch.setattr(state, "FOLD_EVERY", 2)
+    regs, vers, users, toks, keys = (read_table(spark, sf001, n) for n in ("registrations", "verifications", "users", "tokens", "signing_keys"))
+    out, ids = str(tmp_path / "out"), {}
+    for i in range(3):
+        for name, df in (("regs", regs), ("vers", vers)):
+            df.filter(F.pmod(F.xxhash64("seq"), F.lit(3)) == i).write.mode("append").parquet(str(tmp_path / name))
+        drain(users_table.start_users_table(spark, str(tmp_path / "regs"), str(tmp_path / "vers"), users, toks, keys, out, str(tmp_path / "ck")))
+        now = {r["email"]: r["id"] for r in users_table.streamed_users(spark, out, users).select("email", "id").collect()}
+        assert len(set(now.values())) == len(now) and ids.items() <= now.items()
+        ids = now
+    got = users_table.streamed_users(spark, out, users)
+    old = users.select("id")
+    verified = accounts.verify_emails(vers, toks, users, keys).users
+    assert rows_of(got.join(old, "id", "left_semi").select(*verified.columns)) == rows_of(verified)
+    imported = accounts.register_users(regs, users).users.join(old, "id", "left_anti").drop("id")
+    created = got.join(old, "id", "left_anti")
+    assert rows_of(created.select(*imported.columns)) == rows_of(imported)
+    assert created.agg(F.min("id")).first()[0] > users.agg(F.max("id")).first()[0]
+
+
+def test_failed_login_windows_equal_batch_counts(spark, sf001, tmp_path):
     src = split_by_time(spark, sf001, "logins", str(tmp_path / "logins"))
     users = read_table(spark, sf001, "users")
     out = str(tmp_path / "out")
-    drain(jobs.start_failed_login_windows(spark, src, users, out, str(tmp_path / "ck"), files_per_trigger=1))
-    got = spark.read.parquet(f"{out}/windows")
+    start = lambda: drain(jobs.start_failed_login_windows(
+        spark, src, users, out, str(tmp_path / "ck"), watermark="15 days", files_per_trigger=1))
+    start()
     o = accounts.login_outcomes_with_time(read_table(spark, sf001, "logins"), users).filter(
         "outcome = 'bad_credentials'")
     want = (o.groupBy(F.window("ts", "10 minutes").alias("w"), "email").agg(F.count(F.lit(1)).alias("n_bad"))
             .filter("n_bad >= 3").select("email", F.col("w.start").alias("window_start"),
                                          F.col("w.end").alias("window_end"), "n_bad"))
-    got_rows, want_rows = rows_of(got), rows_of(want)
-    assert got_rows and set(got_rows) <= set(want_rows)
-    # Windows the watermark has not passed yet are still open, not lost.
-    last = read_table(spark, sf001, "logins").agg(F.max("ts")).first()[0]
-    closed = [r for r in want_rows if r[2] <= last - timedelta(hours=4)]
-    assert set(closed) <= set(got_rows)
+    before, want_rows = rows_of(spark.read.parquet(f"{out}/windows")), rows_of(want)
+    assert before and set(before) < set(want_rows)
+    jobs.end_input(spark, f"{out}/end")
+    start()
+    assert rows_of(spark.read.parquet(f"{out}/windows")) == want_rows
 
 
 def test_account_stream_equals_mixed_log_batch(spark, sf001, tmp_path):
