@@ -9,13 +9,18 @@ partition before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import re
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acctwarden.functions.timecols import instant, plus_seconds, utc_day
 from acctwarden.sources.tables import distinct_requests
 
 WRITE_OPS = ("set", "del")
+#: Files that a stored day of the log is cut into, by key.
+DAY_FILES = 64
 
 # Equivalent DuckDB SQL, checked against the job by the tests: the value each get saw.
 KV_LOOKUP_ASOF_SQL = """
@@ -146,3 +151,40 @@ def kv_hit_rate_daily(kv_log: DataFrame) -> DataFrame:
     return (looked.groupBy(utc_day(F.col("ts")).alias("day"))
             .agg(F.count(F.lit(1)).alias("n_gets"), F.count(F.when(F.col("hit"), F.lit(1))).alias("n_hits"))
             .withColumn("hit_rate", F.col("n_hits") / F.col("n_gets")))
+
+
+# ------------------------------------------------------- stored snapshots
+
+def _days(spark: SparkSession, folder: str) -> list[str]:
+    """The days that ``folder`` holds, from the names of its files."""
+    return sorted({m.group(1) for f in spark.read.schema("key string").parquet(folder).inputFiles()
+                   if (m := re.search(r"/day=(\d{4}-\d{2}-\d{2})/", f))})
+
+
+def store_daily(kv_log: DataFrame, folder: str) -> None:
+    """Store the log by UTC day below ``folder``, and beside it the last write per key at the end of each day.
+
+    Each day is folded from the day before and its own part of the log, one
+    job per day, so the log is read twice in all.
+    """
+    spark = kv_log.sparkSession
+    by_day = kv_log.withColumn("day", utc_day(F.col("ts")))
+    by_day.repartition("day", F.pmod(F.xxhash64("key"), F.lit(DAY_FILES))).write.partitionBy("day").parquet(f"{folder}/log")
+    state = None
+    for day in _days(spark, f"{folder}/log"):
+        today = spark.read.schema(kv_log.schema).parquet(f"{folder}/log/day={day}")
+        last_writes(today if state is None else state.unionByName(today.select(*state.columns))).write.parquet(f"{folder}/last/day={day}")
+        state = spark.read.parquet(f"{folder}/last/day={day}")
+
+
+def kv_snapshot_stored(spark: SparkSession, folder: str, cutoff: str = "2026-03-16 00:00:00") -> DataFrame:
+    """``kv_snapshot`` from stored days: reads the end of one day and one day of the log."""
+    at = instant(cutoff)
+    day = spark.range(1).select(utc_day(at).cast("string")).first()[0]
+    days = _days(spark, f"{folder}/log")
+    parts = [spark.read.parquet(f"{folder}/last/day={d}") for d in [d for d in days if d < day][-1:]]
+    if day in days:
+        parts.append(spark.read.parquet(f"{folder}/log/day={day}"))
+    columns = ["seq", "ts", "op", "key", "value", "ttl_seconds"]
+    empty = spark.createDataFrame([], "seq long, ts timestamp, op string, key string, value string, ttl_seconds long")
+    return kv_snapshot_at(reduce(DataFrame.unionByName, (p.select(*columns) for p in parts), empty), at)
