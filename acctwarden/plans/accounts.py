@@ -23,18 +23,22 @@ from acctwarden.operators import requests as rq
 from acctwarden.operators import sessions as ss
 from acctwarden.operators import tables as tb
 from acctwarden.operators import tokens as tk
+from acctwarden.operators.code_log import replay_codes
 from acctwarden.operators.hot_keys import own_shuffle
 from acctwarden.sources.schemas import DETAILS
 from acctwarden.sources.sinks import work_dir
 from acctwarden.sources.tables import distinct_requests
 
 Registered = namedtuple("Registered", ["outcomes", "users", "tokens", "outbox", "sessions", "quarantine",
-                                       "created", "issued"], defaults=[None, None])
+                                       "created", "issued", "drawn"], defaults=[None, None, None])
 Verified = namedtuple("Verified", ["outcomes", "users", "tokens", "sessions"])
 LoggedIn = namedtuple("LoggedIn", ["outcomes", "sessions"])
 Processed = namedtuple("Processed", ["outcomes", "users", "tokens", "outbox", "sessions",
                                      "created", "issued", "redeemed", "verified"])
 
+REGISTER, LOGIN, VERIFY = (f"/api/v1/users/{name}" for name in ("register", "login", "verify"))
+
+
 def _no_details():
     return F.lit(None).cast(DETAILS)
 
@@ -134,13 +138,20 @@ def decide_registrations(registrations: DataFrame, users: DataFrame) -> DataFram
     partially aggregated before the shuffle.
     """
     r = distinct_requests(registrations.select("seq", "ts", "email", "password", "username"))
-    r = r.withColumn("details", V.registration_details(F.col("email"), F.col("password"),
-                                                       F.col("username")))
-    r = r.withColumn("_valid", F.size("details") == 0)
+    return _decide_checked(_checked(r), users)
+
+
+def _checked(r: DataFrame) -> DataFrame:
+    """Add all that the decision needs to know of the fields, so that the password can be hashed before it."""
+    r = r.withColumn("details", V.registration_details(F.col("email"), F.col("password"), F.col("username")))
+    valid = F.size("details") == 0
+    return r.withColumn("_valid", valid).withColumn("_fits", valid & ~V.password_too_long(F.col("password")))
+
+
+def _decide_checked(r: DataFrame, users: DataFrame) -> DataFrame:
     me = F.struct("ts", "seq")
     # One row per email: its first eligible request and whether an account holds it.
-    first = r.groupBy(F.col("email").alias("_email")).agg(
-        F.min(F.when(F.col("_valid") & ~V.password_too_long(F.col("password")), me)).alias("_first"))
+    first = r.groupBy(F.col("email").alias("_email")).agg(F.min(F.when(F.col("_fits"), me)).alias("_first"))
     held = users.select(F.col("email").alias("_email")).distinct().withColumn("_taken", F.lit(True))
     emails = first.join(held, "_email", "left").select(own_shuffle(F.col("_email")).alias("_key"), "_first", "_taken")
     d = r.join(emails, (r["email"] == emails["_key"]) & r["_valid"], "left")
@@ -149,7 +160,7 @@ def decide_registrations(registrations: DataFrame, users: DataFrame) -> DataFram
               .when(me == F.col("_first"), F.lit(201))
               .when(F.coalesce(me > F.col("_first"), F.lit(False)), F.lit(409))
               .otherwise(F.lit(500)))
-    return d.withColumn("status", status.cast("int")).drop("_key", "_valid", "_taken", "_first")
+    return d.withColumn("status", status.cast("int")).drop("_key", "_valid", "_fits", "_taken", "_first")
 
 
 def _register_outcomes(decided: DataFrame, created: DataFrame) -> DataFrame:
@@ -190,6 +201,12 @@ def register_users(registrations: DataFrame, users: DataFrame, tokens: DataFrame
     if materialize:
         work_dir(users.sparkSession)
         decided = decided.checkpoint(eager=True)
+    return _registered(decided, users, tokens, signing_keys, generator, pol)
+
+
+def _registered(decided: DataFrame, users: DataFrame, tokens: DataFrame | None, signing_keys: DataFrame | None,
+                generator, pol: policy.Policy) -> Registered:
+    """Accounts, codes, mails and sessions of decided registrations whose passwords are hashed."""
     created = tb.next_user_ids(decided.filter(F.col("status") == 201), users)
     outcomes = _register_outcomes(decided, created)
     new_users = created.select(
@@ -198,7 +215,7 @@ def register_users(registrations: DataFrame, users: DataFrame, tokens: DataFrame
         F.col("ts").alias("updated_at"))
     users_next = users.select(*tb.USER_COLUMNS).unionByName(new_users)
     quarantine = decided.filter(F.col("status") == 400).select("seq", "ts", "email", "username", "details")
-    tokens_next = outbox = sessions = new_tokens = None
+    tokens_next = outbox = sessions = new_tokens = drawn = None
     if tokens is not None:
         requests = created.select("seq", "ts", F.col("id").alias("user_id"),
                                   F.lit(policy.VERIFY_TOKEN).alias("type"))
@@ -214,7 +231,7 @@ def register_users(registrations: DataFrame, users: DataFrame, tokens: DataFrame
         sessions = ss.issue_sessions(
             created.select("seq", "ts", F.col("id").alias("user_id"),
                            F.lit(False).alias("is_email_verified")), signing_keys)
-    return Registered(outcomes, users_next, tokens_next, outbox, sessions, quarantine, new_users, new_tokens)
+    return Registered(outcomes, users_next, tokens_next, outbox, sessions, quarantine, new_users, new_tokens, drawn)
 
 
 def imported_users_table(registrations: DataFrame, users: DataFrame, hasher=None) -> DataFrame:
@@ -334,23 +351,39 @@ def decide_verifications(verifications: DataFrame, tokens: DataFrame, signing_ke
     refused request never spends a code.
     """
     v = distinct_requests(verifications.select("seq", "ts", "auth_header", "code"))
+    none = F.lit(None).cast("string")
+    a = _authorized(v.withColumns({"bind_outcome": none, "bind_message": none}), signing_keys, pol)
+    return _verification_outcomes(tk.decide_redemptions(_redemptions(a), tokens))
+
+
+def _authorized(v: DataFrame, signing_keys: DataFrame, pol: policy.Policy) -> DataFrame:
+    """Verifications with ``_pre``, the outcome of those that never reach redemption.
+
+    A fault in binding the body ranks after authorization and validation.  The
+    session checks are the costly part and feed both sides of the redemption;
+    checkpointing the narrow rows computes them once, and keeps headers out.
+    """
     a = ss.authorize(v, signing_keys, pol.require_verified)
     a = a.withColumn("_code_ok", V.code_ok(F.col("code")))
     pre = (F.when(F.col("auth_outcome") != "ok", F.col("auth_outcome"))
            .when(~F.col("_code_ok"), F.lit("validation_failed"))
+           .when(F.col("bind_outcome").isNotNull(), F.col("bind_outcome"))
            .when(F.col("auth_verified"), F.lit("already_verified")))
-    # The session checks are the costly part and feed both sides of the
-    # redemption (first redeemer and the join back); checkpointing the narrow
-    # authorized rows computes them once and cuts the lineage there.
-    work_dir(verifications.sparkSession)
-    a = a.withColumn("_pre", pre).select("seq", "ts", "code", "auth_user_id", "_pre").checkpoint(eager=True)
-    # Every request goes through the redemption join; refused ones carry no
-    # token, so they match nothing and spend nothing.  No filter sits on the
-    # decoded-session columns, which keeps those expressions evaluated once.
-    r = a.select("seq", "ts", "_pre", "code", F.col("auth_user_id").alias("user_id"),
-                 F.when(F.col("_pre").isNull(), F.col("code")).alias("token"),
-                 F.lit(policy.VERIFY_TOKEN).alias("type"))
-    d = tk.decide_redemptions(r, tokens)
+    work_dir(v.sparkSession)
+    return a.withColumn("_pre", pre).select("seq", "ts", "code", "auth_user_id", "_pre", "bind_outcome", "bind_message").checkpoint(eager=True)
+
+
+def _redemptions(a: DataFrame) -> DataFrame:
+    """Every request as a redemption; refused ones carry no token, so they match nothing and spend nothing.
+
+    No filter sits on the decoded-session columns, which keeps those expressions evaluated once.
+    """
+    return a.select("seq", "ts", "_pre", "code", F.col("auth_user_id").alias("user_id"),
+                    F.when(F.col("_pre").isNull(), F.col("code")).alias("token"),
+                    F.lit(policy.VERIFY_TOKEN).alias("type"), "bind_outcome", "bind_message")
+
+
+def _verification_outcomes(d: DataFrame) -> DataFrame:
     redeemed = (F.when(F.col("status") == 200, F.lit("ok"))
                 .when(F.col("status") == 400, F.lit("token_mismatch"))
                 .otherwise(F.lit("token_not_found")))
@@ -360,9 +393,10 @@ def decide_verifications(verifications: DataFrame, tokens: DataFrame, signing_ke
                              for x in (F.lit(k), F.lit(m))])
     details = (F.when(F.col("outcome") == "validation_failed", V.details(V.code_failure(F.col("code"))))
                .otherwise(_no_details()))
-    return d.select("seq", "ts", "outcome", status[F.col("outcome")].cast("int").alias("status"),
-                    message[F.col("outcome")].alias("message"), "user_id", "code",
-                    details.alias("details"))
+    unbound = F.coalesce(F.col("outcome") == F.col("bind_outcome"), F.lit(False))
+    return d.select("seq", "ts", "outcome", F.when(unbound, F.lit(400)).otherwise(status[F.col("outcome")]).cast("int").alias("status"),
+                    F.when(unbound, F.col("bind_message")).otherwise(message[F.col("outcome")]).alias("message"),
+                    "user_id", "code", details.alias("details"))
 
 
 def verify_emails(verifications: DataFrame, tokens: DataFrame, users: DataFrame,
@@ -386,6 +420,32 @@ def verify_emails(verifications: DataFrame, tokens: DataFrame, users: DataFrame,
 
 # ------------------------------------------------------ mixed request log
 
+def _codes_in_turn(attempts: DataFrame, tokens: DataFrame, drawn: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Redeem and store codes in one order of time, so that a redeemed code can be issued again.
+
+    Returns the attempts with their ``status``, the drawn codes still stored at
+    the end, and the codes redeemed and not issued again.  A drawn code that
+    equals one stored later is not stored.
+    """
+    codes = attempts.where("token is not null").select("token").unionByName(drawn.select("token")).distinct()
+    held = tokens.join(codes, "token", "left_semi")
+    made = held.select("token", F.col("created_at").alias("_made"))
+    fresh = drawn.join(made, "token", "left").where("_made is null or _made <= ts").drop("_made")
+    # Stored codes have an empty reference and so come first among equal times.
+    issues = (held.select(F.lit("").alias("ref"), F.col("created_at").alias("ts"), F.col("token").alias("code"), "user_id", "type", "expires_at")
+              .unionByName(fresh.select(F.col("seq").cast("string").alias("ref"), "ts", F.col("token").alias("code"), "user_id", "type", "expires_at")))
+    tried = attempts.where("token is not null").select(F.col("seq").alias("ref"), "ts", F.col("token").alias("code"), "user_id", "type")
+    events = replay_codes(issues, tried).checkpoint(eager=True)
+    found = events.where("event = 'redeem'").select(F.col("ref").cast("long").alias("seq"), F.col("outcome").alias("_redeemed"))
+    status = F.when(F.col("_redeemed") == "ok", 200).when(F.col("_redeemed") == "token_mismatch", 400).otherwise(404)
+    decided = attempts.join(found, "seq", "left").withColumn("status", status).drop("_redeemed")
+    last = (events.where("outcome in ('stored', 'ok')").groupBy(F.col("code").alias("token"))
+            .agg(F.max_by(F.struct("event", "ref"), F.struct("ts", "event")).alias("last")))
+    new = last.where("last.event = 'issue' and last.ref != ''").select(F.col("last.ref").cast("long").alias("seq"))
+    stored = drawn.join(new, "seq", "left_semi").select("token", "user_id", "type", "expires_at", F.col("ts").alias("created_at"))
+    return decided, stored, last.where("last.event = 'redeem'").select("token")
+
+
 def process_request_log(requests: DataFrame, users: DataFrame, tokens: DataFrame,
                         signing_keys: DataFrame, hasher=None, generator=None,
                         pol: policy.Policy = policy.DEFAULT_POLICY) -> Processed:
@@ -393,109 +453,76 @@ def process_request_log(requests: DataFrame, users: DataFrame, tokens: DataFrame
 
     Stages follow the service's handler order: authorization (verify),
     field validation on the body as a form reader sees it, strict binding
-    of the JSON body, then the account logic.  Registrations run first and
-    their accounts and codes exist from their ``ts`` on; verifications then
-    see those codes; logins see accounts created by then and a verified
-    flag set by a verification at or before their ``ts``.  Equal timestamps
-    across request kinds resolve in that fixed order.
+    of the JSON body, then the account logic.  Accounts are decided first and
+    exist from their ``ts`` on; codes are stored and redeemed in one order of
+    time; logins see accounts created by then and a verified flag set by a
+    verification at or before their ``ts``.  Equal timestamps across request
+    kinds resolve in that fixed order.
+
+    Each kind of request is parsed and decided in a pass of its own, whose
+    result is checkpointed: a lost executor recomputes one stage, and neither
+    passwords nor authorization headers are written.
     """
     hasher = hasher or TestHasher()
-    r = distinct_requests(requests.select("seq", "ts", "endpoint", "auth_header", "body"))
-    parsed = rq.parse_requests(r, keep=("ts", "auth_header"), lenient=True).withColumnsRenamed(
-        {"outcome": "bind_outcome", "message": "bind_message"})
-    # Stage boundaries are checkpointed: each later stage reads a short plan,
-    # and a lost executor recomputes one stage, not the whole log.
     work_dir(requests.sparkSession)
-    x = parsed.checkpoint(eager=True)
     endpoint = F.col("endpoint")
 
-    # Registrations.
-    reg = x.filter(endpoint == "/api/v1/users/register")
-    reg_details = V.registration_details(F.col("v_email"), F.col("v_password"), F.col("v_username"))
-    reg = reg.withColumn("details", reg_details)
-    reg_pre = reg.filter((F.size("details") > 0) | F.col("bind_outcome").isNotNull())
-    reg_ok = reg.filter((F.size("details") == 0) & F.col("bind_outcome").isNull())
-    registered = register_users(reg_ok.select("seq", "ts", "email", "password", "username"),
-                                users, tokens, signing_keys, hasher, generator, pol, materialize=True)
-    # The tables after registration are the stored tables plus the
-    # checkpointed new rows: short plans, so no copy of whole tables is made.
-    tokens_after_reg = registered.tokens
-    users_after_reg = registered.users
-
-    # Verifications against the tokens table as registrations left it.
-    ver = x.filter(endpoint == "/api/v1/users/verify")
-    ver_bind = ver.filter(F.col("bind_outcome").isNotNull())
-    ver_clean = ver.filter(F.col("bind_outcome").isNull()).select(
-        "seq", "ts", "auth_header", F.col("v_code").alias("code"))
-    verified = decide_verifications(ver_clean, tokens_after_reg, signing_keys, pol).checkpoint(eager=True)
-    # A binding fault ranks after authorization and validation.
-    ver_bind_auth = ss.authorize(ver_bind.select("seq", "ts", "auth_header", "v_code", "bind_outcome",
-                                                 "bind_message"), signing_keys, pol.require_verified)
-
-    # Logins against the accounts registrations created.
-    log = x.filter(endpoint == "/api/v1/users/login")
-    log = log.withColumn("details", V.login_details(F.col("v_email"), F.col("v_password")))
-    log_pre = log.filter((F.size("details") > 0) | F.col("bind_outcome").isNotNull())
-    log_ok = log.filter((F.size("details") == 0) & F.col("bind_outcome").isNull())
-    decided_logins = decide_logins(log_ok.select("seq", "ts", "email", "password"), users_after_reg, hasher)
-    first_ok = (verified.filter(F.col("status") == 200).groupBy("user_id")
-                .agg(F.min("ts").alias("_first_ok")))
-    decided_logins = (decided_logins.join(first_ok, "user_id", "left")
-                      .withColumn("is_email_verified",
-                                  F.when(F.col("status") == 200,
-                                         F.col("is_email_verified")
-                                         | F.coalesce(F.col("_first_ok") <= F.col("ts"), F.lit(False))))
-                      .drop("_first_ok"))
-
-    def refused(df, details_col="details"):
-        failing = F.size(details_col) > 0
+    def parsed(path: str, *keep: str) -> DataFrame:
+        return rq.parse_requests(requests.filter(endpoint == path), keep=("ts", *keep), lenient=True).withColumnsRenamed(
+            {"outcome": "bind_outcome", "message": "bind_message"})
+
+    def refused(df: DataFrame) -> DataFrame:
+        failing = F.size("v_details") > 0
         return df.select(
             "seq", F.when(failing, F.lit("validation_failed")).otherwise(F.col("bind_outcome")).alias("outcome"),
             F.lit(400).alias("status"),
             F.when(failing, _msg("validation_failed")).otherwise(F.col("bind_message")).alias("message"),
-            F.when(failing, F.col(details_col)).otherwise(_no_details()).alias("details"),
+            F.when(failing, F.col("v_details")).otherwise(_no_details()).alias("details"),
             F.lit(None).cast("long").alias("user_id"))
 
-    code_fail = V.details(V.code_failure(F.col("v_code")))
-    ver_bind_out = ver_bind_auth.select(
-        "seq",
-        F.when(F.col("auth_outcome") != "ok", F.col("auth_outcome"))
-        .when(F.size(code_fail) > 0, F.lit("validation_failed"))
-        .otherwise(F.col("bind_outcome")).alias("outcome"),
-        F.when(F.col("auth_outcome") != "ok", F.lit(401)).otherwise(F.lit(400)).alias("status"),
-        F.when(F.col("auth_outcome") != "ok", F.lit(None).cast("string"))
-        .when(F.size(code_fail) > 0, _msg("validation_failed"))
-        .otherwise(F.col("bind_message")).alias("message"),
-        F.when((F.col("auth_outcome") == "ok") & (F.size(code_fail) > 0), code_fail)
-        .otherwise(_no_details()).alias("details"),
-        F.col("auth_user_id").alias("user_id"))
-    auth_messages = F.create_map(*[x for k in ("header_missing", "header_malformed", "session_invalid",
-                                               "unverified") for x in (F.lit(k), _msg(k))])
-    ver_bind_out = ver_bind_out.withColumn(
-        "message", F.coalesce(F.col("message"), auth_messages[F.col("outcome")]))
-
-    reg_out = registered.outcomes.select("seq", "outcome", "status", "message", "details", "user_id")
-    log_out = _login_outcomes(decided_logins).select("seq", "outcome", "status", "message", "details",
-                                                     "user_id")
-    parts = [refused(reg_pre), reg_out,
-             verified.select("seq", "outcome", "status", "message", "details", "user_id"),
-             ver_bind_out, refused(log_pre), log_out]
-    other = x.filter(~endpoint.isin(*rq.ENDPOINT_FIELDS)).select(
-        "seq", F.lit("not_found").alias("outcome"), F.lit(404).alias("status"),
-        F.lit("404 page not found").alias("message"), _no_details().alias("details"),
-        F.lit(None).cast("long").alias("user_id"))
-    parts.append(other)
-    outcomes = reduce(DataFrame.unionByName, parts).join(r.select("seq", "endpoint"), "seq")
+    sound = (F.size("v_details") == 0) & F.col("bind_outcome").isNull()
 
+    # Registrations.
+    reg = _checked(parsed(REGISTER).withColumn(
+        "v_details", V.registration_details(F.col("v_email"), F.col("v_password"), F.col("v_username"))))
+    reg = reg.withColumn("password", F.when(sound & F.col("_fits"), hasher.hash(F.col("password")))).select(
+        "seq", "ts", "email", "username", "password", "details", "_valid", "_fits", "v_details", "bind_outcome", "bind_message").checkpoint(eager=True)
+    decided = _decide_checked(reg.filter(sound).drop("v_details", "bind_outcome", "bind_message"), users).checkpoint(eager=True)
+    registered = _registered(decided, users, tokens, signing_keys, generator, pol)
+
+    # Verifications, in one order of time with the codes that registrations issue.
+    ver = _authorized(parsed(VERIFY, "auth_header").select("seq", "ts", "auth_header", F.col("v_code").alias("code"), "bind_outcome", "bind_message"),
+                      signing_keys, pol)
+    attempts, stored, spent = _codes_in_turn(_redemptions(ver), tokens, registered.drawn)
+    verified = _verification_outcomes(attempts).checkpoint(eager=True)
     ok = verified.filter(F.col("status") == 200)
-    tokens_next = tb.delete_tokens(ok.select(F.col("code").alias("token")), tokens_after_reg)
-    users_next = tb.mark_verified(ok.select("user_id", "ts"), users_after_reg)
+
+    # Logins against the accounts that registrations created.
+    log = parsed(LOGIN).withColumn("v_details", V.login_details(F.col("v_email"), F.col("v_password")))
+    logins = decide_logins(log.filter(sound).select("seq", "ts", "email", "password"), registered.users, hasher).drop("password")
+    first_ok = ok.groupBy("user_id").agg(F.min("ts").alias("_first_ok"))
+    since = F.coalesce(F.col("_first_ok") <= F.col("ts"), F.lit(False))
+    logins = (logins.join(first_ok, "user_id", "left")
+              .withColumn("is_email_verified", F.when(F.col("status") == 200, F.col("is_email_verified") | since))
+              .drop("_first_ok").checkpoint(eager=True))
+
+    columns = ["seq", "outcome", "status", "message", "details", "user_id"]
+    other = requests.filter(~endpoint.isin(*rq.ENDPOINT_FIELDS)).select("seq", "endpoint").distinct().select(
+        "seq", F.lit("not_found").alias("outcome"), F.lit(404).alias("status"),
+        F.lit("404 page not found").alias("message"), _no_details().alias("details"),
+        F.lit(None).cast("long").alias("user_id"), "endpoint")
+    parts = [(REGISTER, refused(reg.filter(~sound))), (REGISTER, registered.outcomes), (VERIFY, verified),
+             (LOGIN, refused(log.filter(~sound))), (LOGIN, _login_outcomes(logins))]
+    outcomes = reduce(DataFrame.unionByName, [df.select(*columns, F.lit(path).alias("endpoint")) for path, df in parts], other)
+
+    changed = spent.unionByName(stored.select("token"))
+    tokens_next = tokens.select(*tb.TOKEN_COLUMNS).join(changed, "token", "left_anti").unionByName(stored)
+    users_next = tb.mark_verified(ok.select("user_id", "ts"), registered.users)
     login_sessions = ss.issue_sessions(
-        decided_logins.filter(F.col("status") == 200).select("seq", "ts", "user_id", "is_email_verified"),
-        signing_keys)
+        logins.filter(F.col("status") == 200).select("seq", "ts", "user_id", "is_email_verified"), signing_keys)
     verify_sessions = ss.issue_sessions(
         ok.select("seq", "ts", "user_id", F.lit(True).alias("is_email_verified")), signing_keys
     ).filter(F.col("kind") == "access")
     sessions = registered.sessions.unionByName(verify_sessions).unionByName(login_sessions)
     return Processed(outcomes, users_next, tokens_next, registered.outbox, sessions, registered.created,
-                     registered.issued, ok.select(F.col("code").alias("token")), ok.select("user_id", "ts"))
+                     stored, spent, ok.select("user_id", "ts"))
