@@ -37,13 +37,16 @@ def stored(df: DataFrame) -> DataFrame:
         spark.conf.set(free, before)
 
 
-def discard(step: DataFrame) -> None:
-    """Delete the files of a ``stored`` step that nothing reads any more."""
-    jvm, conf = step.sparkSession._jvm, step.sparkSession._jsc.hadoopConfiguration()
-    for folder in {f.rpartition("/")[0] for f in step.inputFiles()}:
-        if folder.rpartition("/")[2].startswith("step-"):
-            path = jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(conf).delete(path, True)
+def discard(steps: DataFrame | list[DataFrame]) -> None:
+    """Delete the files of ``stored`` steps that nothing reads any more, and empty the list."""
+    for step in steps if isinstance(steps, list) else [steps]:
+        jvm, conf = step.sparkSession._jvm, step.sparkSession._jsc.hadoopConfiguration()
+        for folder in {f.rpartition("/")[0] for f in step.inputFiles()}:
+            if folder.rpartition("/")[2].startswith("step-"):
+                path = jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(conf).delete(path, True)
+    if isinstance(steps, list):
+        steps.clear()
 
 
 def words(text: Column) -> Column:

@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctwarden.llm.common import stored
+from acctwarden.llm.common import discard, stored
 
 
 def components(links: DataFrame) -> DataFrame:
-    """(node, root) for the nodes of ``links`` (a, b); ``root`` is the smallest node of its component."""
+    """(node, root) for the nodes of ``links`` (a, b); ``root`` is the smallest node of its component.
+
+    The result is stored.
+    """
     now = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     mark = None
     while True:
@@ -27,6 +30,9 @@ def components(links: DataFrame) -> DataFrame:
         large = both.join(root, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         low = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(low, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        now = stored(small.unionByName(low.select("a", F.col("m").alias("b"))).where("a != b").distinct())
-    return now.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-        now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+        before, now = now, stored(small.unionByName(low.select("a", F.col("m").alias("b"))).where("a != b").distinct())
+        discard(before)
+    nodes = stored(now.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+        now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()))
+    discard(now)
+    return nodes

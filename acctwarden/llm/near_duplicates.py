@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctwarden.llm.common import read, runs, stored
+from acctwarden.llm.common import discard, read, runs, stored
 from acctwarden.llm.components import components
 from acctwarden.llm.fingerprints import with_shingles
 
@@ -124,10 +124,11 @@ def link_counts(left: pa.Table, right: pa.Table) -> pa.Table:
     return pa.table({"key": left.column("key"), "links": pa.array(similar(left, right).sum(axis=1) - own, pa.int64())})
 
 
-def compared(members: DataFrame, sets: DataFrame, work, schema: str, mirrored: bool) -> DataFrame:
+def compared(members: DataFrame, sets: DataFrame, work, schema: str, mirrored: bool, steps: list[DataFrame]) -> DataFrame:
     """Run ``work`` on each group of ``members`` (group, key, size), large groups by pairs of blocks.
 
-    ``mirrored`` compares each pair of blocks from both sides.
+    ``mirrored`` compares each pair of blocks from both sides.  ``steps`` gets
+    what can be discarded once the result is stored.
     """
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs(batches, "group"):
@@ -139,6 +140,7 @@ def compared(members: DataFrame, sets: DataFrame, work, schema: str, mirrored: b
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     large = stored(placed.where(F.col("size") > BLOCK).withColumn("blocks", blocks)
                    .withColumn("mine", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")))
+    steps.append(large)
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     above, below = F.sequence(F.col("mine"), F.col("blocks") - 1), F.sequence(F.lit(0), F.col("mine"))
     left = large.select("group", F.col("mine").alias("i"), F.explode(every if mirrored else above).alias("j"), "key", "shingles")
@@ -160,14 +162,27 @@ def text_sets(texts: DataFrame) -> DataFrame:
     return with_shingles(texts, "text", "all").select("key", F.array_distinct("all").alias("shingles"))
 
 
+def still_open(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``members`` of groups that hold texts of more than one known class."""
+    roots = members.join(nodes.select(F.col("node").alias("key"), "root"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    groups = roots.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return members.join(groups.select("group"), "group", "left_semi")
+
+
 def similar_texts(docs: DataFrame) -> DataFrame:
-    """(key, root, links) of the texts that have a similar one; ``docs`` holds text."""
+    """(key, root, links) of the texts that have a similar one; ``docs`` holds text.
+
+    A third of the buckets is compared first.  As runs gather the same texts again,
+    most other buckets then hold texts of one class only and need no comparison.
+    """
+    steps: list[DataFrame] = []
     texts = docs.select(text_key().alias("key"), "text")
     starts = F.array(*[F.lit(i + 1).cast("bigint") for i in range(runs_needed(RECALL, DEPTH))])
     now = text_sets(texts).withColumn("paths", starts).mapInArrow(split, "key binary, path long")
     found = None
     for depth in range(1, DEPTH + 1):
         rows = stored(now.distinct())
+        steps.append(rows)
         buckets = rows.groupBy("path").agg(F.count(F.lit(1)).alias("size"),
                                            F.sum(F.xxhash64("key").cast("decimal(38,0)")).alias("who")).where("size > 1")
         large = F.col("size") > (SMALL if depth < DEPTH else float("inf"))
@@ -180,12 +195,22 @@ def similar_texts(docs: DataFrame) -> DataFrame:
             now = (text_sets(texts.join(open_rows.select("key"), "key", "left_semi").dropDuplicates(["key"]))
                    .join(open_rows, "key").mapInArrow(split, "key binary, path long"))
     found = stored(found)
+    discard(steps)
     sets = stored(text_sets(texts.join(found.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])))
-    nodes = stored(components(compared(found, sets, spanning_links, "a binary, b binary", False)))
+    early = F.pmod(F.xxhash64("group"), F.lit(3)) == 0
+    first = components(compared(found.where(early), sets, spanning_links, "a binary, b binary", False, steps))
+    discard(steps)
+    rest = stored(still_open(found.where(~early), first))
+    links = compared(rest, sets, spanning_links, "a binary, b binary", False, steps)
+    nodes = components(links.unionByName(first.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+    discard([*steps, found, rest, first])
     sizes = nodes.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
     classes = nodes.join(sizes, "root").select(F.col("root").alias("group"), F.col("node").alias("key"), "size")
-    counts = compared(classes, sets, link_counts, "key binary, links long", True).groupBy("key").agg(F.sum("links").alias("links"))
-    return nodes.select(F.col("node").alias("key"), "root").join(counts, "key")
+    steps = [nodes, sets]
+    counts = compared(classes, sets, link_counts, "key binary, links long", True, steps).groupBy("key").agg(F.sum("links").alias("links"))
+    done = stored(nodes.select(F.col("node").alias("key"), "root").join(counts, "key"))
+    discard(steps)
+    return done
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -196,7 +221,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     asked, ``class_size`` the number of documents.
     """
     ids = stored(docs.select("doc_id", text_key().alias("key")))
-    near = stored(similar_texts(docs))
+    near = similar_texts(docs)
     ids = ids.join(near, "key", "left").withColumn("class", F.coalesce("root", "key")).drop("root")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))  # a null id comes last
     named = ids.groupBy("class").agg(first.alias("first"), F.count(F.lit(1)).alias("class_size"))
