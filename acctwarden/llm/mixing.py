@@ -137,6 +137,7 @@ def mixed_documents(docs: DataFrame, weigh=source_weights, cap: int = REPEATS) -
     plan = stored(mix(docs, weigh, cap).groupBy("doc_id", "source", "mark")
                   .agg(F.count(F.lit(1)).alias("rows"), F.sum("copies").alias("copies")))
     plan = plan.select(*[F.col(c).alias(f"plan_{c}") for c in plan.columns])
+    docs = docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")  # keeps the columns apart
     on = (F.col("doc_id").eqNullSafe(F.col("plan_doc_id")) & F.col("source").eqNullSafe(F.col("plan_source"))
           & (F.xxhash64("text") == F.col("plan_mark")))
     each = Window.partitionBy("plan_doc_id", "plan_source", "plan_mark").orderBy("plan_mark")
@@ -144,7 +145,7 @@ def mixed_documents(docs: DataFrame, weigh=source_weights, cap: int = REPEATS) -
     repeated = docs.join(plan.where("plan_rows > 1"), on).withColumn("plan_row", F.row_number().over(each))
     share = F.expr("plan_copies div plan_rows + if(plan_row <= plan_copies % plan_rows, 1, 0)").cast("int")
     return (alone.unionByName(repeated).withColumn("plan_copy", F.explode(F.array_repeat(F.lit(0), share)))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+            .select("row.*"))
 
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:

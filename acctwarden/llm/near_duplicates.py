@@ -236,7 +236,7 @@ def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each class: the one with the smallest id."""
     kept = duplicate_classes(docs).select(F.col("class_id").alias("kept_id"), F.col("class_key").alias("kept_key")).distinct()
-    keyed = docs.withColumn("text_key", text_key())
+    keyed = docs.select(F.struct("*").alias("row"), "doc_id", text_key().alias("text_key"))  # keeps the columns apart
     # The same id may stand beside the same text several times: one row stays.
     return (keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key")))
-            .dropDuplicates(["kept_id", "kept_key"]).select(*[F.col(f"`{c}`") for c in docs.columns]))
+            .dropDuplicates(["kept_id", "kept_key"]).select("row.*"))

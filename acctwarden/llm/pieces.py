@@ -77,25 +77,31 @@ class Pieces:
 
     def encode_sorted(self, words: list[str]) -> Iterator[bytes]:
         """The 32-bit ids of each of the sorted ``words``."""
-        last, codes, earlier = [""], [b""], ""
+        # For each prefix its last piece, that piece's code, and the prefix before it.
+        last, codes, before, earlier = [""], [b""], [0], ""
         for word in words:
             shared, most = 0, min(len(word), len(earlier))
             while shared < most and word[shared] == earlier[shared]:
                 shared += 1
-            del last[shared + 1:], codes[shared + 1:]
+            del last[shared + 1:], codes[shared + 1:], before[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 for start in range(max(0, end - self.longest), end):
                     piece = word[start:end]
                     if piece in self.code and self.open(last[start], piece):
                         last.append(piece)
-                        codes.append(codes[start] + self.code[piece])
+                        codes.append(self.code[piece])
+                        before.append(start)
                         break
                 else:
                     raw = np.array([self.bytes[b] for b in word[end - 1].encode()], dtype=np.int32)
                     last.append("")
-                    codes.append(codes[end - 1] + raw.tobytes())
-            earlier = word
-            yield codes[len(word)]
+                    codes.append(raw.tobytes())
+                    before.append(end - 1)
+            earlier, at, path = word, len(word), []
+            while at:
+                path.append(codes[at])
+                at = before[at]
+            yield b"".join(reversed(path))
 
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.table.__getitem__, ids.tolist())).decode(errors="replace")
@@ -145,7 +151,10 @@ def default_model() -> str:
 
 
 def encoded(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``ids`` and ``restored``; every executor needs the model file at the same path."""
+    """``docs`` with ``ids`` and ``restored``; every executor needs the model file at the same path.
+
+    Input columns of these two names are replaced.
+    """
     columns = [c for c in docs.columns if c not in ("ids", "restored")]
     kept = docs.select(*[f"`{c}`" for c in columns])
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), "ids array<int>", "restored boolean"])

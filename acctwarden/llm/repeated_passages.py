@@ -282,10 +282,11 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     cut = (cut_documents(docs, characters=True).select(F.col("doc_id").alias("cut_id"), "digest", F.col("kept").cast("string").alias("clean"))
            .dropDuplicates(["cut_id", "digest"]))  # equal rows lose the same
-    rest = docs.withColumn("cut_digest", F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))).drop("text")
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")  # keeps the columns apart
+    rest = docs.select(others, "doc_id", F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary"))).alias("cut_digest"))
     joined = rest.join(cut, F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.col("cut_digest") == F.col("digest")))
     new = {"text": F.col("clean"), "n_chars": F.length("clean").cast(docs.schema["n_chars"].dataType if "n_chars" in docs.columns else "long")}
-    return joined.select(*[new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
+    return joined.select(*[new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:

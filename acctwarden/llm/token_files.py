@@ -8,6 +8,7 @@ Checkpoints keep these states, so a reader can start in the middle of a block,
 and each stretch between two of them has a checksum.
 
 Each document ends with ``END``; null and empty texts consist of it alone.
+A special token's name in a text becomes that token, as the tokenizer has it.
 Documents lie in ascending order of their key, null keys first, and equal keys in
 the order of their texts' hashes.
 """
@@ -119,12 +120,13 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The 32-bit ids of each text."""
-        parts = [[t] if t and OTHER_SPACE.search(t) else PART.findall(t or "") for t in texts]
+        """The 32-bit ids of each text; one with a special token's name goes to the tokenizer whole."""
+        whole = lambda t: t and (OTHER_SPACE.search(t) or any(name in t for name in self.special))
+        parts = [[t] if whole(t) else PART.findall(t or "") for t in texts]
         new = list({p for ps in parts for p in ps} - self.known.keys())
         if len(self.known) + len(new) > KEPT_WORDS:
             self.known.clear()

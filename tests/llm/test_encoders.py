@@ -30,7 +30,6 @@ def test_token_file_equals_the_library(frame, texts, tmp_path):
 
     file = os.path.join(tokenizer_dir(), "byte_bpe_50k.json")
     plain = Tokenizer.from_file(file)
-    plain.encode_special_tokens = True
     docs = frame(enumerate(texts))
     token_files.write_tokens(docs, file, str(tmp_path / "tokens"))
     got = sorted(token_files.read_tokens(docs.sparkSession, str(tmp_path / "tokens")).collect())
@@ -82,6 +81,27 @@ def test_pieces_equal_the_library_and_decode(frame, texts):
         assert r["restored"]
 
 
+def test_one_endless_word():
+    """A made-up word without any space takes memory in proportion to its length."""
+    import random
+    import tracemalloc
+
+    import sentencepiece
+
+    file = os.path.join(tokenizer_dir(), "piece_bpe_32k.model")
+    encoder, rng = pieces.Pieces(file), random.Random(3)
+    word = pieces.MARK + "".join(rng.choice("abcdefgh漢字") for _ in range(200_000))
+    tracemalloc.start()
+    (ids,) = encoder.encode_sorted([word])
+    used = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert used < 400 * len(word)
+    assert encoder.decode(np.frombuffer(ids, dtype=np.int32)) == word[1:]
+    short = word[:5_000]
+    (ids,) = encoder.encode_sorted([short])
+    assert np.frombuffer(ids, dtype=np.int32).tolist() == sentencepiece.SentencePieceProcessor(model_file=file).encode(short[1:])
+
+
 def test_pieces_keep_clashing_columns_apart(frame):
     file = os.path.join(tokenizer_dir(), "piece_bpe_32k.model")
     docs = frame([(0, "a b")]).selectExpr("*", "1 as ids", "'x' as `odd name`")
