@@ -26,21 +26,21 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from acctwarden.llm.common import partitions, read, stored
+from acctwarden.llm.common import discard, partitions, read, stored
 from acctwarden.sources.sinks import work_dir, write_table
 
 END = 0
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 18
 #: Coder states of a full block, and the ids that each takes between two checkpoints.
-LANES, STRETCH = 2_048, 256
+LANES, STRETCH = 1_024, 64
 #: Frequencies add up to 2 ** BITS.  A state stays at or above LOW and moves out 32 bits at a time.
 BITS, LOW, WORD = 20, np.uint64(1 << 31), np.uint64(32)
-#: Encoded words a Python worker keeps.
-KEPT_WORDS = 200_000
-#: Documents encoded together.
+#: A Python worker keeps this many encoded words, and as many older ones.
+KEPT_WORDS = 150_000
+#: Documents whose texts a worker holds as Python strings at once.
 TOGETHER = 500
 #: A tokenizer cuts before white space and signs that follow a word, so these parts encode on their own.
 PART = re.compile(r"[ \n]*[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ \n!-/:-@\[-`{-~])|[ \n]*[^ \n]+|[ \n]+")
@@ -112,34 +112,42 @@ def decompress(block: dict, table: Frequencies, first: int = 0, last: int | None
 
 # ------------------------------------------------------------- the tokenizer
 
-class Encoder:
-    """Encodes texts part by part and keeps the ids of the parts it has seen."""
+class Encoder(dict):
+    """The 32-bit ids of parts of texts, encoded when first asked for.
+
+    Once full, the parts become the older ones.  Those asked for again return, so common words stay.
+    """
 
     def __init__(self, tokenizer_file: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The 32-bit ids of each text; one with a special token's name goes to the tokenizer whole."""
-        whole = lambda t: t and (OTHER_SPACE.search(t) or any(name in t for name in self.special))
-        parts = [[t] if whole(t) else PART.findall(t or "") for t in texts]
-        new = list({p for ps in parts for p in ps} - self.known.keys())
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known.clear()
-            new = list({p for ps in parts for p in ps})
-        for at in range(0, len(new), 2_000):
-            some = new[at:at + 2_000]
-            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update((p, array("i", e.ids).tobytes()) for p, e in zip(some, found))
-        out = [b"".join(map(self.known.__getitem__, ps)) for ps in parts]
-        for ps in parts:
-            if len(ps) == 1 and len(ps[0]) > 100:
-                self.known.pop(ps[0], None)  # a whole text, unlikely to come again
-        return out
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self.older.get(part)
+        if ids is None:
+            ids = self.plain(part)
+        if len(part) <= 100:  # longer ones are unlikely to come again
+            self[part] = ids
+        return ids
+
+    def plain(self, text: str) -> bytes:
+        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text; one with a special token's name goes to the tokenizer whole."""
+        if not text:
+            return b""
+        if OTHER_SPACE.search(text) or any(name in text for name in self.special):
+            return self.plain(text)
+        if len(self) > KEPT_WORDS:
+            self.older = dict(self)
+            self.clear()
+        return b"".join(map(self.__getitem__, PART.findall(text)))
 
 
 @functools.cache
@@ -160,16 +168,15 @@ def gathered(tokenizer_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterat
         keys, found, size = [], [], 0
 
         def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(found), dtype=np.int32)
             return pa.RecordBatch.from_pydict({
                 "part": pa.array([part], pa.int32()), "before": pa.array([before], pa.int64()), "keys": pa.array([keys], pa.list_(pa.int64())),
                 "lengths": pa.array([[len(f) // 4 for f in found]], pa.list_(pa.int64())),
-                "ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), pa.array(ids))})
+                "ids": pa.array([b"".join(found)], pa.binary())})
 
         for some in (batch.slice(at, TOGETHER) for batch in batches for at in range(0, batch.num_rows, TOGETHER)):
-            for key, ids in zip(some.column("key").to_pylist(), encoder(tokenizer_file).encode(some.column("text").to_pylist())):
+            for key, text in zip(some.column("key").to_pylist(), some.column("text").to_pylist()):
                 keys.append(key)
-                found.append(ids + np.int32(END).tobytes())
+                found.append(encoder(tokenizer_file).encode(text) + np.int32(END).tobytes())
                 size += len(found[-1]) // 4
                 if size >= BLOCK_IDS:
                     yield block()
@@ -183,8 +190,8 @@ def gathered(tokenizer_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterat
 def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's number of each id."""
     total = np.zeros(1, dtype=np.int64)
-    for batch in batches:
-        now = np.bincount(batch.column("ids").flatten().to_numpy(), minlength=len(total))
+    for ids in (x for batch in batches for x in batch.column("ids")):
+        now = np.bincount(np.frombuffer(ids.as_buffer(), dtype=np.int32), minlength=len(total))
         now[:len(total)] += total
         total = now
     seen = np.flatnonzero(total)
@@ -204,7 +211,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, key: str = "do
     spark = docs.sparkSession
     rows = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("tie"))
     ordered = rows.repartitionByRange(partitions(spark), "key", "tie").sortWithinPartitions("key", "tie").select("key", "text")
-    blocks = stored(ordered.mapInArrow(gathered(tokenizer_file), f"{BLOCK}, ids array<int>"))
+    blocks = stored(ordered.mapInArrow(gathered(tokenizer_file), f"{BLOCK}, ids binary"))
     write_table(blocks.select("ids").mapInArrow(count_ids, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")), f"{path}/table")
     shared = spark.sparkContext.broadcast(frequencies(spark.read.parquet(f"{path}/table")))
 
@@ -213,15 +220,20 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, key: str = "do
         for batch in batches:
             for n in range(batch.num_rows):
                 row = batch.slice(n, 1)
-                packed = compress(row.column("ids").flatten().to_numpy(), shared.value)
+                packed = compress(np.frombuffer(row.column("ids")[0].as_buffer(), dtype=np.int32), shared.value)
                 yield pa.RecordBatch.from_arrays([*(row.column(c) for c in ("part", "before", "keys", "lengths")), *(pa.array([packed[c]], t) for c, t in kinds.items())],
                                                  ["part", "before", "keys", "lengths", *kinds])
 
     write_table(blocks.mapInArrow(pack, f"{BLOCK}, {PACKED}"), f"{path}/blocks")
+    discard(blocks)
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """(key, start, ids) of each document of a token file; ``start`` counts the ids of all documents before it."""
+def read_blocks(spark: SparkSession, path: str, turn: Callable[[np.ndarray, np.ndarray], pa.Array], kind: str) -> DataFrame:
+    """(key, start, n, value) of each document of a token file; ``value`` is what ``turn`` makes of a block.
+
+    ``turn`` takes the block's ids and where its documents begin, with the end of
+    the last one, and returns one value of the SQL type ``kind`` for each document.
+    """
     blocks = spark.read.parquet(f"{path}/blocks")
     shared = spark.sparkContext.broadcast(frequencies(spark.read.parquet(f"{path}/table")))
     # One row for each part of the file: the ordering window sees no documents.
@@ -233,26 +245,28 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for n in range(batch.num_rows):
                 block = batch.slice(n, 1).to_pylist()[0]
-                ids = decompress(block, shared.value)
-                ends = np.cumsum(block["lengths"])
-                offsets = np.concatenate([[0], ends])
+                offsets = np.concatenate([[0], np.cumsum(block["lengths"])])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(block["keys"], pa.int64()), pa.array(offsets[:-1] + block["start"] + block["before"], pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))], ["key", "start", "ids"])
+                     pa.array(block["lengths"], pa.int64()), turn(decompress(block, shared.value), offsets)], ["key", "start", "n", "value"])
 
-    return blocks.join(F.broadcast(starts), "part").mapInArrow(unpack, "key long, start long, ids array<int>")
+    return blocks.join(F.broadcast(starts), "part").mapInArrow(unpack, f"key long, start long, n long, value {kind}")
+
+
+def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """(key, start, ids) of each document of a token file; ``start`` counts the ids of all documents before it."""
+    lists = lambda ids, offsets: pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
+    return read_blocks(spark, path, lists, "array<int>").select("key", "start", F.col("value").alias("ids"))
 
 
-def ids_crc32(ids: str) -> Column:
-    """The checksum of an array of ids as little-endian unsigned 32-bit integers."""
-    @F.pandas_udf("long")
-    def check(column):
-        return column.map(lambda x: zlib.crc32(np.asarray(x, dtype="<u4").tobytes()))
-    return check(F.col(ids))
+def checksums(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The checksum of each document's ids as little-endian unsigned 32-bit integers."""
+    data = memoryview(ids.astype("<u4").tobytes())
+    return pa.array([zlib.crc32(data[4 * a:4 * b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())], pa.int64())
 
 
 def tokenize_documents(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents to a token file and report each one's place, length and checksum as read back."""
     path = f"{work_dir(spark)}/tokens-{uuid.uuid4().hex}"
     write_tokens(read(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path)
-    return read_tokens(spark, path).select(F.col("key").alias("doc_id"), "start", F.size("ids").cast("long").alias("n_tokens"), ids_crc32("ids").alias("ids_crc32"))
+    return read_blocks(spark, path, checksums, "long").withColumnsRenamed({"key": "doc_id", "n": "n_tokens", "value": "ids_crc32"})

@@ -66,9 +66,31 @@ def test_damage_is_noticed():
         token_files.decompress(block | {"words": bytes(words)}, table)
 
 
-def test_checksums(frame):
-    df = frame([(0, "x")]).selectExpr("array(1, 2, 50256) as ids")
-    assert df.select(token_files.ids_crc32("ids").alias("c")).first()["c"] == zlib.crc32(np.array([1, 2, 50256], dtype="<u4").tobytes())
+def test_registered_job_reads_back_what_the_library_gives(frame, texts, tmp_path):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(os.path.join(tokenizer_dir(), "byte_bpe_50k.json"))
+    docs = frame(enumerate(texts))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    start, expected = 0, []
+    for i, text in enumerate(texts):
+        ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 0], dtype="<u4")
+        expected.append((i, start, len(ids), zlib.crc32(ids.tobytes())))
+        start += len(ids)
+    got = token_files.tokenize_documents(docs.sparkSession, str(tmp_path))
+    assert got.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
+    assert sorted(map(tuple, got.collect())) == expected
+
+
+def test_words_return_after_the_cache_was_full(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_files, "KEPT_WORDS", 3)
+    file = os.path.join(tokenizer_dir(), "byte_bpe_50k.json")
+    encoder, plain = token_files.Encoder(file), Tokenizer.from_file(file)
+    for text in ["one two three four five", "one six seven", "one two eight nine ten", "one four"]:
+        assert np.frombuffer(encoder.encode(text), dtype=np.int32).tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert len(encoder) + len(encoder.older) < 12
 
 
 def test_pieces_equal_the_library_and_decode(frame, texts):
