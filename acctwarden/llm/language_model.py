@@ -1,22 +1,22 @@
 """Language-model scores from a weighted backoff automaton over characters.
 
-Texts are read as lower-case words joined by single spaces and closed by an end
-mark; the symbols are their bytes.  Every context of up to ``ORDER - 1`` symbols
-in training texts is a state.  A state's own n-grams are its arcs, with discounted
-probabilities; its failure arc leads to the context without the first symbol and
-carries the probability left over.  The last symbols read determine the state, so a
-traversal needs only the arcs and failure arcs of the n-grams that a text holds.
-
-Two more kinds of arcs span whole words.  One is weighted by the word's share of
-all training words.  The other leaves from the state of the word before and is
-weighted by how often the two followed each other; its failure arc leads to the
-arcs that ignore that word.  Where several ways through a word exist, each choice
-counts half, so the probabilities of all texts add up to at most one.
+Texts are read as lower-case words.  Three kinds of arcs lead through a word.  One
+leaves from the state of the word before and is weighted by how often the two
+followed each other in training texts.  The next ignores that word and is weighted
+by the word's share of all training words.  The last spells the word out, byte by
+byte, up to an end mark.  Where several ways exist, each choice counts half, so the
+probabilities of all texts add up to at most one.
+
+While spelling, every context of up to ``ORDER - 1`` symbols of a word is a state.
+A state's own n-grams are its arcs, with discounted probabilities; its failure arc
+leads to the context without the first symbol and carries the probability left over.
+The last symbols read determine the state.  A word is spelled alike wherever it
+stands, so a chunk of texts spells each distinct word once.
 
 N-grams, words and word pairs are counted over all training texts and none is
 dropped: their tables grow with the corpus and stay distributed.  Each chunk of texts
 asks for the weights and counts of its distinct n-grams, words and pairs only.  Word
-pairs are told apart by 64-bit hashes.  An n-gram's bucket goes by its inner symbols,
+pairs are told apart by 48-bit hashes.  An n-gram's bucket goes by its inner symbols,
 so the bucket holds all that follows two of its contexts, the whole one and the one
 without the first symbol.  N-grams of ``LENGTHS`` thus cover all contexts but those of
 one symbol and none, whose 256 x 256 chances every task gets.
@@ -45,9 +45,9 @@ ORDER = 6
 DISCOUNT = 0.6
 #: Lengths of the n-grams that chunks ask for.
 LENGTHS = (ORDER, ORDER - 2)
-END, SPACE = 10, 32
+END = 10
 CHUNK_BYTES = 4 << 20
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 
 
 def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +55,7 @@ def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ids, held, texts, size = [], [], [], 0
 
     def chunk() -> pa.RecordBatch:
-        learned = np.frombuffer(b"\n" + b"".join(t for t, h in zip(texts, held) if not h), dtype=np.uint8).astype(np.int64)
+        learned = np.frombuffer(b"\n" + b"".join(t for t, h in zip(texts, held) if not h).replace(b" ", b"\n"), dtype=np.uint8).astype(np.int64)
         counts = np.bincount(learned[:-1] << 8 | learned[1:])
         both = np.flatnonzero(counts)
         return pa.RecordBatch.from_arrays([pa.array([ids], pa.list_(pa.int64())), pa.array([held], pa.list_(pa.bool_())),
@@ -121,6 +121,7 @@ class Words(NamedTuple):
     pair_cuts: np.ndarray
     pair_at: np.ndarray
     end: int  # place of the end mark, which also precedes the first word of a text
+    blank: int  # training texts without words
 
 
 def chunk_words(data: bytes, held: list[bool], buckets: int) -> Words:
@@ -135,16 +136,17 @@ def chunk_words(data: bytes, held: list[bool], buckets: int) -> Words:
     closed = np.flatnonzero(at == end)
     learned = ~np.repeat(np.array(held, dtype=bool), np.diff(closed, prepend=-1))
 
-    pairs, pair_at = distinct(codes[np.concatenate([[end], at[:-1]])] * np.uint64(0x9E3779B97F4A7C15) + codes[at])
-    order, moved = in_buckets(pairs % buckets)
+    pairs, pair_at = distinct(codes[np.concatenate([[end], at[:-1]])] * np.uint64(0x9E3779B97F4A7C15) + codes[at] >> np.uint64(16))
+    order, moved = in_buckets(pairs % buckets, pairs)  # sorted hashes take less room
     pairs, pair_at = pairs[order], moved[pair_at]
     cuts = [np.searchsorted(c % buckets, np.arange(buckets + 1)) for c in (codes, pairs)]
     return Words(words, np.bincount(at[learned], minlength=len(words)), cuts[0], at,
-                 pairs, np.bincount(pair_at[learned], minlength=len(pairs)), cuts[1], pair_at, end)
+                 pairs, np.bincount(pair_at[learned], minlength=len(pairs)), cuts[1], pair_at, end,
+                 int(np.count_nonzero(learned[closed] & (np.diff(closed, prepend=-1) == 1))))
 
 
 def column_arrays(table: pa.Table, name: str, dtype: type) -> list[np.ndarray]:
-    return [np.frombuffer(v.as_py(), dtype=dtype) for v in table.column(name)]
+    return [unsqueezed(v.as_py(), dtype) for v in table.column(name)]
 
 
 def answered(table: pa.Table) -> pa.Table:
@@ -154,11 +156,11 @@ def answered(table: pa.Table) -> pa.Table:
     for words, counts in sent:
         for word, n in zip(words, counts.tolist()):
             totals[word] = totals.get(word, 0) + n
-    answers = [np.fromiter(map(totals.__getitem__, words), dtype=np.int64, count=len(words)).tobytes() for words, _ in sent]
+    answers = [squeezed(np.fromiter(map(totals.__getitem__, words), dtype=np.int64, count=len(words))) for words, _ in sent]
     pairs = column_arrays(table, "pairs", np.uint64)
     _, at = distinct(np.concatenate(pairs))
     sums = np.bincount(at, weights=np.concatenate(column_arrays(table, "pair_counts", np.int32))).astype(np.float32)[at]
-    of_pairs = [x.tobytes() for x in np.split(sums, np.cumsum([len(p) for p in pairs])[:-1])]
+    of_pairs = [squeezed(x) for x in np.split(sums, np.cumsum([len(p) for p in pairs])[:-1])]
     grams, gram_counts = table.column("grams").to_pylist(), table.column("gram_counts").to_pylist()
     weights = [arc_weights([unsqueezed(g[k], np.int64) for g in grams], [unsqueezed(n[k], np.int32) for n in gram_counts], length)
                for k, length in enumerate(LENGTHS)]
@@ -199,11 +201,19 @@ def last_symbols(data: bytes) -> np.ndarray:
     return codes
 
 
-def chunk_grams(data: bytes, held: list[bool], buckets: int) -> list[Grams]:
-    """The n-grams of each of ``LENGTHS``."""
-    ends = np.flatnonzero(np.frombuffer(data, dtype=np.uint8) == END)
+def spelled(w: Words) -> tuple[bytes, np.ndarray]:
+    """The distinct words, each closed by the end mark, and where each begins.  The end mark's own entry is an empty word."""
+    words = [*w.words[:w.end], b"", *w.words[w.end + 1:]]
+    return b"\n".join(words) + b"\n", np.cumsum([0, *(len(word) + 1 for word in words[:-1])])
+
+
+def chunk_grams(w: Words, buckets: int) -> list[Grams]:
+    """The n-grams of each of ``LENGTHS`` in the distinct words, counted as often as training texts hold the words."""
+    data, begins = spelled(w)
+    often = w.counts.copy()
+    often[w.end] = w.blank
     codes, at = distinct(last_symbols(data))
-    counts = np.bincount(at[~np.repeat(np.array(held, dtype=bool), np.diff(ends, prepend=-1))], minlength=len(codes))
+    counts = np.bincount(at, np.repeat(often, np.diff(begins, append=len(data))), minlength=len(codes)).astype(np.int64)
     out: list[Grams] = []
     for length in LENGTHS:
         if out:
@@ -250,32 +260,26 @@ def symbol_chances(chunks: DataFrame) -> np.ndarray:
 
 
 def traverse(grams: list[Grams], weights: list[tuple[np.ndarray, np.ndarray]], chances: np.ndarray) -> np.ndarray:
-    """The log10 probability of each symbol of a chunk after those before it."""
+    """The log probability of each symbol of the spelled words after those before it."""
     chance = chances[grams[-1].codes & 0xFFFF]
     for of, (own, left) in zip(grams[:0:-1], weights[:0:-1]):
         chance = (own + left * chance)[of.at]
     own, left = weights[0]
-    return np.log10(own + left * chance)[grams[0].at]
+    return np.log(own + left * chance)[grams[0].at]
 
 
-def way_scores(data: bytes, symbols: np.ndarray, shares: np.ndarray, follows: np.ndarray, ends: float) -> np.ndarray:
-    """The log10 probability of each text.
+def way_scores(spellings: np.ndarray, shares: np.ndarray, follows: np.ndarray, stops: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The log10 probability of each text, whose words begin at ``starts``.
 
-    ``symbols`` holds the log10 probability of each symbol, ``shares`` each word's
-    share of the training words, ``follows`` its share of the words that followed
-    its predecessor there (not a number where that one is unknown), ``ends`` the
-    share of words that close a text.
+    For each word, ``spellings`` holds the log probability of its spelling, ``shares``
+    its share of the training words, ``follows`` its share of the words that followed
+    its predecessor there (not a number where that one is unknown), and ``stops`` the
+    probability that the text ends or goes on after it, as it does.
     """
-    raw = np.frombuffer(data, dtype=np.uint8)
-    close = np.flatnonzero((raw == END) | (raw == SPACE))
-    spelled = np.add.reduceat(symbols, np.concatenate([[0], close[:-1] + 1])) * math.log(10)
-    last = raw[close] == END
-    stop = np.where(last, ends, 1 - ends)
     with np.errstate(divide="ignore", invalid="ignore"):
-        word = np.logaddexp(spelled, np.log(shares * stop)) - math.log(2)
-        after = np.logaddexp(word, np.log(follows * stop)) - math.log(2)
-    word = np.where(np.isnan(follows), word, after) / math.log(10)
-    return np.add.reduceat(word, np.concatenate([[0], np.flatnonzero(last)[:-1] + 1]))
+        word = np.logaddexp(spellings, np.log(shares)) - math.log(2)
+        after = np.logaddexp(word, np.log(follows)) - math.log(2)
+    return np.add.reduceat(np.where(np.isnan(follows), word, after) + np.log(stops), starts) / math.log(10)
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -290,14 +294,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
             w = chunk_words(row["data"], row["held"], buckets)
-            grams = chunk_grams(row["data"], row["held"], buckets)
+            grams = chunk_grams(w, buckets)
             cuts = np.stack([w.cuts, w.pair_cuts, *(g.cuts for g in grams)])
             sent = [(b, *map(slice, cuts[:, b], cuts[:, b + 1])) for b in np.flatnonzero((np.diff(cuts) > 0).any(axis=0)).tolist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([b for b, *_ in sent], pa.int32()), pa.array([row["chunk"]] * len(sent), pa.int64()),
-                 pa.array([b" ".join(w.words[x]) for _, x, *_ in sent], pa.binary()), pa.array([w.counts[x].tobytes() for _, x, *_ in sent], pa.binary()),
-                 pa.array([w.pairs[y].tobytes() for _, _, y, *_ in sent], pa.binary()),
-                 pa.array([w.pair_counts[y].astype(np.int32).tobytes() for _, _, y, *_ in sent], pa.binary()),
+                 pa.array([b" ".join(w.words[x]) for _, x, *_ in sent], pa.binary()), pa.array([squeezed(w.counts[x]) for _, x, *_ in sent], pa.binary()),
+                 pa.array([squeezed(w.pairs[y]) for _, _, y, *_ in sent], pa.binary()),
+                 pa.array([squeezed(w.pair_counts[y].astype(np.int32)) for _, _, y, *_ in sent], pa.binary()),
                  pa.array([[squeezed(g.codes[z]) for g, z in zip(grams, of)] for _, _, _, *of in sent], pa.list_(pa.binary())),
                  pa.array([[squeezed(g.counts[z].astype(np.int32)) for g, z in zip(grams, of)] for _, _, _, *of in sent], pa.list_(pa.binary()))],
                 ["bucket", "chunk", "words", "counts", "pairs", "pair_counts", "grams", "gram_counts"])
@@ -312,22 +316,26 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
             w = chunk_words(row["data"], row["held"], buckets)
-            counts = np.concatenate([np.frombuffer(a["counts"], dtype=np.int64) for a in row["answers"]])
-            pairs = np.concatenate([np.frombuffer(a["pair_counts"], dtype=np.float32) for a in row["answers"]])
+            counts = np.concatenate([unsqueezed(a["counts"], np.int64) for a in row["answers"]])
+            pairs = np.concatenate([unsqueezed(a["pair_counts"], np.float32) for a in row["answers"]])
             closes = w.at == w.end
             begins = np.concatenate([[True], closes[:-1]])
             starts = np.flatnonzero(begins)
             base = np.log10((counts + 1) / (total + known + 1))
-            # The automaton reads words with the mark behind them; only an empty text is a mark by itself, which no word arc spans.
+            # An end mark belongs to the word before it; only an empty text is a mark by itself, which no word arc spans.
             read = ~closes | begins
             words = max(1, total - counts[w.end])
             before = counts[np.concatenate([[w.end], w.at[:-1]])]
             share = np.where(closes, 0.0, counts[w.at] / words)[read]
             follows = np.where(before > 0, np.where(closes, 0.0, pairs[w.pair_at]) / np.maximum(before, 1), np.nan)[read]
-            grams = chunk_grams(row["data"], row["held"], buckets)
+            grams = chunk_grams(w, buckets)
             weights = [[np.concatenate([unsqueezed(a["weights"][2 * k + i], np.float32) for a in row["answers"]]) for i in (0, 1)]
                        for k in range(len(LENGTHS))]
-            scores = way_scores(row["data"], traverse(grams, weights, chances.value), share, follows, min(counts[w.end] / words, 1.0))
+            spellings = np.add.reduceat(traverse(grams, weights, chances.value), spelled(w)[1])[w.at][read]
+            ends = (counts[w.end] + 0.5) / (max(words, counts[w.end]) + 1)
+            # After a word, the next token tells whether the text ends; an empty text has nothing to end.
+            stops = np.where(closes, 1.0, np.where(np.append(closes[1:], True), ends, 1 - ends))[read]
+            scores = way_scores(spellings, share, follows, stops, np.flatnonzero(begins[read]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(row["ids"], pa.int64()), pa.array(row["held"], pa.bool_()), pa.array(np.diff(starts, append=len(w.at)), pa.int64()),
                  pa.array(np.add.reduceat((counts[w.at] > 0).astype(np.int64), starts), pa.int64()), pa.array([total] * len(starts), pa.int64()),
