@@ -14,6 +14,8 @@ from acctwarden.sources.sinks import materialize, work_dir
 
 #: White space as the word rules of this package see it: space, tab to carriage return.
 SPACE = " \t\n\x0b\x0c\r"
+#: Folders that ``stored`` made in this process and ``discard`` has not deleted, by name.
+_steps: dict[str, str] = {}
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -28,23 +30,27 @@ def stored(df: DataFrame) -> DataFrame:
     step's shuffle files are freed at once, as only its result is read again.
     """
     spark = df.sparkSession
+    name = f"step-{uuid.uuid4().hex}"
+    _steps[name] = f"{work_dir(spark)}/{name}"
     free = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(free)
     spark.conf.set(free, "true")
     try:
-        return materialize(df, spark, f"{work_dir(spark)}/step-{uuid.uuid4().hex}")
+        return materialize(df, spark, _steps[name])
     finally:
         spark.conf.set(free, before)
 
 
 def discard(steps: DataFrame | list[DataFrame]) -> None:
-    """Delete the files of ``stored`` steps that nothing reads any more, and empty the list."""
+    """Delete the files of ``stored`` steps that nothing reads any more, and empty the list.
+
+    Files that ``stored`` did not write in this process stay, whatever their folder is called.
+    """
     for step in steps if isinstance(steps, list) else [steps]:
         jvm, conf = step.sparkSession._jvm, step.sparkSession._jsc.hadoopConfiguration()
-        for folder in {f.rpartition("/")[0] for f in step.inputFiles()}:
-            if folder.rpartition("/")[2].startswith("step-"):
-                path = jvm.org.apache.hadoop.fs.Path(folder)
-                path.getFileSystem(conf).delete(path, True)
+        for name in {f.split("/")[-2] for f in step.inputFiles()} & _steps.keys():
+            path = jvm.org.apache.hadoop.fs.Path(_steps.pop(name))
+            path.getFileSystem(conf).delete(path, True)
     if isinstance(steps, list):
         steps.clear()
 

@@ -1,15 +1,17 @@
 """Mixing sources to target weights by entropy balancing.
 
 Among all document rates that give each source its target number of words, the
-one that changes the word distribution least (relative entropy) tilts every
-document of a source by the same exponential factor, ``exp(lambda)``, up to the
-cap on repeats.  The factors solve a convex dual problem, one multiplier for
-each source, by Newton steps on the logarithm of its gradient equation; a step
-is a grouped aggregate over the corpus cells and no per-source value reaches
-the driver.  Rates then become whole
-copies: each document keeps the whole part, and the remainders are settled
-within small groups by carrying the open balance from document to document,
-largest first, so a source ends near its target.
+ones with the least relative entropy to taking every document once are
+exponentially tilted: a document is taken ``exp(multiplier * size)`` times, up to
+the cap on repeats.  A source that must grow repeats its long documents, one that
+must shrink gives them up first, and so as many documents as possible are taken
+about once.  The multipliers, one for each source, solve a convex dual problem by
+Newton steps.  A step is a grouped aggregate over the numbers of documents of each
+source and size, and no per-source value reaches the driver.
+
+Rates then become whole copies: each document keeps the whole part, and the
+remainders are settled within small groups by carrying the open balance from
+document to document, largest first, so a source ends near its target.
 
 Everything is built from DataFrame functions.  Null sources form a source of
 their own; null texts have size 0 and are never taken.  Repeated rows are
@@ -21,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from acctwarden.llm.common import read, stored, words
+from acctwarden.llm.common import discard, read, stored, words
 
 #: A document is taken at most this often.
 REPEATS = 3
@@ -50,25 +52,45 @@ def capped_targets(sizes: DataFrame, cap: float = REPEATS) -> DataFrame:
             .drop("level", "stops", "open"))
 
 
+def tilted(multiplier: Column, size: Column, cap: float) -> Column:
+    """How often a document of ``size`` words is taken."""
+    return F.least(F.lit(float(cap)), F.exp(multiplier * size))
+
+
 def multipliers(cells: DataFrame, targets: DataFrame, cap: float = REPEATS, tolerance: float = 1e-9,
-                steps: int = 60) -> DataFrame:
-    """The dual solution: (source, multiplier) with sum(size * min(cap, prior * exp(multiplier))) = target.
+                steps: int = 100) -> DataFrame:
+    """The dual solution: (source, multiplier) with sum(rows * size * min(cap, exp(multiplier * size))) = target.
 
-    ``cells`` holds (source, prior, size): the words of each source by prior rate.
+    ``cells`` holds (source, size, rows): how many documents of a source have a size.
+    Each multiplier stays between bounds that the steps narrow; a Newton step that
+    leaves them is replaced by their middle.
     """
-    now = stored(targets.select("source", "target", F.lit(0.0).alias("multiplier")))
+    held = F.col("size") * F.col("rows")
+    ends = cells.where("size > 0").groupBy(F.col("source").alias("of")).agg(F.min("size").alias("least"), F.sum(held).alias("all"))
+    ratio = F.col("target") / F.col("all")
+    # At these bounds even the shortest documents reach the cap, or fall to the share that is wanted of all.
+    high = F.when(ratio > 1, F.log(F.lit(float(cap))) / F.col("least") * (1 + 1e-9)).otherwise(0.0)
+    low = F.when(ratio < 1, F.log(F.greatest(ratio, F.lit(1e-300))) / F.col("least")).otherwise(0.0)
+    now = stored(targets.join(ends, F.col("source").eqNullSafe(F.col("of"))).select(
+        "source", "target", low.alias("low"), high.alias("high"),
+        F.when(ratio >= cap * (1 - 1e-12), high).otherwise(0.0).alias("multiplier")))
+    exact = lambda x: F.sum(x.cast("decimal(38,9)")).cast("double")  # the same in any order of rows
+    at, wanted = F.col("multiplier"), F.col("target")
     for _ in range(steps):
-        rate = F.col("prior") * F.exp("multiplier")
         joined = cells.join(now.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-        moments = joined.groupBy("source", "target", "multiplier").agg(
-            F.sum(F.col("size") * F.least(F.lit(float(cap)), rate)).alias("mass"),
-            F.sum(F.when(rate < cap, F.col("size") * rate).otherwise(0.0)).alias("slope"))
-        # The log of the mass is concave in the multiplier, so these steps never run past the solution into the cap.
-        step = F.when((F.col("slope") > 0) & (F.col("target") > 0),
-                      F.log(F.col("target") / F.col("mass")) * F.col("mass") / F.col("slope")).otherwise(0.0)
-        now = stored(moments.select("source", "target", (F.col("multiplier") + step).alias("multiplier"),
-                                    F.abs(step).alias("step")))
-        if (now.agg(F.max("step")).first()[0] or 0.0) <= tolerance:
+        rate = tilted(at, F.col("size"), cap)
+        moments = joined.groupBy("source", "target", "low", "high", "multiplier").agg(
+            exact(held * rate).alias("mass"), exact(F.when(rate < cap, held * rate * F.col("size")).otherwise(0.0)).alias("slope"))
+        off = F.abs(F.col("mass") - wanted) / F.greatest(wanted, F.lit(1.0))
+        short = F.col("mass") < wanted
+        bounds = moments.select("source", "target", "multiplier", "mass", "slope", off.alias("off"),
+                                F.when(short, at).otherwise(F.col("low")).alias("low"), F.when(short, F.col("high")).otherwise(at).alias("high"))
+        newton = at + F.log(wanted / F.col("mass")) * F.col("mass") / F.col("slope")
+        inside = (F.col("slope") > 0) & (F.col("mass") > 0) & (newton > F.col("low")) & (newton < F.col("high"))
+        step = F.when(F.col("off") <= tolerance, at).when(inside, newton).otherwise((F.col("low") + F.col("high")) / 2)
+        before, now = now, stored(bounds.select("source", "target", "low", "high", step.alias("multiplier"), "off"))
+        discard(before)
+        if (now.agg(F.max("off")).first()[0] or 0.0) <= tolerance:
             break
     return now.select("source", "multiplier")
 
@@ -119,10 +141,12 @@ def mix(docs: DataFrame, weigh=source_weights, cap: int = REPEATS) -> DataFrame:
     rows = stored(sized(docs))
     totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     goals = stored(capped_targets(weigh(totals), cap))
-    cells = stored(rows.groupBy("source").agg(F.sum("size").alias("size")).withColumn("prior", F.lit(1.0)))
-    rates = multipliers(cells, goals, cap).select(F.col("source").alias("of"), F.exp("multiplier").alias("rate"))
-    goals = stored(goals.join(rates, F.col("source").eqNullSafe(F.col("of"))).drop("of"))
-    rated = rows.join(goals.select(F.col("source").alias("of"), "rate"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    cells = stored(rows.where("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("rows")))
+    goals = stored(goals.join(multipliers(cells, goals, cap).withColumnRenamed("source", "of"),
+                              F.col("source").eqNullSafe(F.col("of")), "left").drop("of"))
+    rate = F.when(F.col("size") > 0, tilted(F.col("multiplier"), F.col("size"), cap)).otherwise(0.0)
+    rated = (rows.join(goals.select(F.col("source").alias("of"), "multiplier"), F.col("source").eqNullSafe(F.col("of")))
+             .withColumn("rate", rate).drop("of", "multiplier"))
     taken = copies(rated, ["doc_id", "mark"], cap)
     return (taken.join(goals.select(F.col("source").alias("of"), "source_size", "target"),
                        F.col("source").eqNullSafe(F.col("of"))).drop("of"))

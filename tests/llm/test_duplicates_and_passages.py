@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import os
 
 import pytest
 
 from acctwarden.llm import near_duplicates as near
 from acctwarden.llm import repeated_passages as passages
+from acctwarden.llm.common import discard, stored
 from acctwarden.llm.components import components
 from corpus_rows import sentence, shingles
 
@@ -78,6 +80,15 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 140)}
 
 
+def test_only_own_steps_are_discarded(spark, tmp_path):
+    given = str(tmp_path / "step-of-someone-else")
+    spark.range(3).write.parquet(given)
+    step = stored(spark.read.parquet(given))
+    own = step.inputFiles()[0].removeprefix("file://")
+    discard([spark.read.parquet(given), step])
+    assert spark.read.parquet(given).count() == 3 and not os.path.exists(own)
+
+
 def brute_cut(docs, length=50):
     """Ids ascending, null last: (removed, spans, kept) by looking up every string."""
     order = sorted(docs, key=lambda d: (d[0] is None, d[0] or 0))

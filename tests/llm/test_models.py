@@ -174,6 +174,25 @@ def test_mix_reaches_its_targets(spark, rng):
     assert sorted(map(repr, got)) == sorted(map(repr, mixing.mix(docs.repartition(7)).collect()))
 
 
+def test_multipliers_equal_a_search_by_halves(spark, rng):
+    """Heavy-tailed sizes and targets from nearly nothing to the cap, against bisection over single documents."""
+    sizes = {s: [int(rng.paretovariate(0.8) * 20) for _ in range(400)] for s in ("grows", "shrinks", "vanishes", "stays", "full", None)}
+    share = {"grows": 1.7, "shrinks": 0.4, "vanishes": 0.001, "stays": 1.0, "full": 3.0, None: 2.9}
+    cells = spark.createDataFrame([(s, n, k) for s, v in sizes.items() for n, k in Counter(v).items()], "source string, size long, rows long")
+    goals = spark.createDataFrame([(s, share[s] * sum(v)) for s, v in sizes.items()], "source string, target double")
+    got = {r["source"]: r["multiplier"] for r in mixing.multipliers(cells, goals).collect()}
+    assert got.keys() == sizes.keys()
+    for source, values in sizes.items():
+        x = np.array(values, dtype=float)
+        low, high = -10.0, 1.0
+        for _ in range(200):
+            middle = (low + high) / 2
+            mass = (x * np.minimum(3, np.exp(np.minimum(middle * x, 5)))).sum()
+            low, high = (middle, high) if mass < share[source] * x.sum() * (1 - 1e-12) else (low, middle)
+        rates = [np.minimum(3, np.exp(np.minimum(m * x, 5))) for m in (high, got[source])]
+        assert np.allclose(*rates, atol=1e-5), source
+
+
 def test_mixed_rows_repeat_as_planned(spark, rng):
     rows = [(i, rng.choice("ab"), sentence(rng, 20)) for i in range(300)]
     docs = spark.createDataFrame(rows + rows[:3], "doc_id long, source string, text string")
