@@ -273,7 +273,7 @@ def decide_logins(logins: DataFrame, users: DataFrame, hasher=None) -> DataFrame
     """Status of each distinct login; adds details, the matched account and its flag.
 
     ``account_id`` is the account of the email, whatever the outcome;
-    ``user_id`` is set on accepted logins only.  Only rows that matched an account reach the hasher.
+    ``user_id`` is set on accepted logins only.  Only passwords of rows that matched an account reach the hasher.
     """
     return _decide_logins(distinct_requests(logins.select("seq", "ts", "email", "password")), users, hasher)
 
@@ -297,9 +297,8 @@ def _decide_logins(r: DataFrame, users: DataFrame, hasher=None) -> DataFrame:
     j = j.withColumn("_a", first).withColumns(
         {"_aid": F.col("_a.id"), "_ahash": F.col("_a.password"), "_aver": F.col("_a.is_email_verified")})
     candidate = F.col("_aid").isNotNull() & ~V.password_too_long(F.col("password"))
-    checked = j.filter(candidate).withColumn("_ok", hasher.verify(F.col("password"), F.col("_ahash")))
-    unchecked = j.filter(~candidate).withColumn("_ok", F.lit(False))
-    d = checked.unionByName(unchecked)
+    # The hasher gets nulls for the other rows: a union of checked and unchecked rows would read and shuffle the log twice.
+    d = j.withColumn("_ok", hasher.verify(F.when(candidate, F.col("password")), F.when(candidate, F.col("_ahash"))))
     status = (F.when(~F.col("_valid"), F.lit(400)).when(F.col("_ok"), F.lit(200)).otherwise(F.lit(401)))
     ok = F.col("status") == 200
     return (d.withColumn("status", status.cast("int"))

@@ -204,6 +204,8 @@ def account_takeover_suspects(logins: DataFrame, users: DataFrame, threshold: in
     d = ac.decide_logins(logins, users, hasher).filter(F.col("account_id").isNotNull() & (F.col("status") != 400))
     d = d.select("seq", "ts", "password", "account_id", (F.col("status") == 200).alias("ok"),
                  F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)).alias("_hour"))
+    # The join on the hour would put this filter on one side only; with equal sides the distinct logins are shuffled once.
+    d = d.filter(F.col("_hour").isNotNull())
     earlier = (Window.unboundedPreceding, -1)
     count = F.sum(F.col("ok").cast("long"))
     hours = d.groupBy("account_id", "_hour").agg(count.alias("_n")).select(

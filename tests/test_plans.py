@@ -42,3 +42,10 @@ def test_no_plain_password_in_imported_users(spark, sf0001):
     stored = {r["password"] for r in runs.imported_users_table(spark, sf0001).collect()}
     assert not (plain & stored)
     assert all(p.startswith("test:") for p in stored)
+
+
+def test_takeover_suspects_shuffle_the_login_log_once(spark, sf001):
+    df = runs.account_takeover_suspects(spark, sf001)
+    df.collect()
+    run = plan_text(df).split("== Initial Plan ==")[0]
+    assert sum("logins.parquet" in line for line in run.split("\n")) == 1
