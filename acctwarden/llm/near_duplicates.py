@@ -191,7 +191,9 @@ def similar_texts(docs: DataFrame) -> DataFrame:
         members = rows.join(ready, "path").select(F.col("path").alias("group"), "key", "size")
         found = members if found is None else found.unionByName(members)
         if depth < DEPTH:
-            open_rows = rows.join(buckets.where(large).select("path"), "path").groupBy("key").agg(F.collect_list("path").alias("paths"))
+            # Stored, as it both picks the texts to split further and tells their buckets.
+            open_rows = stored(rows.join(buckets.where(large).select("path"), "path").groupBy("key").agg(F.collect_list("path").alias("paths")))
+            steps.append(open_rows)
             now = (text_sets(texts.join(open_rows.select("key"), "key", "left_semi").dropDuplicates(["key"]))
                    .join(open_rows, "key").mapInArrow(split, "key binary, path long"))
     found = stored(found)

@@ -74,6 +74,21 @@ def test_blocks_of_a_large_group_lose_no_link(frame, rng, monkeypatch):
     assert {r["doc_id"]: r["links"] for r in got} == {i: len(links[t]) for i, t in enumerate(texts)}
 
 
+def test_large_buckets_are_gathered_once(frame, rng, monkeypatch):
+    base = sentence(rng, 200)
+    joins = []
+
+    def noted(df):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        joins.append(sum("Join Inner, (path" in line for line in plan.split("\n")))
+        return stored(df)
+
+    monkeypatch.setattr(near, "stored", noted)
+    got = near.similar_texts(frame([(i, edited(rng, base, 1)) for i in range(150)]))
+    assert got.count() == 150
+    assert sum(joins) == near.DEPTH + near.DEPTH - 1  # small buckets at each depth, large ones before each split
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(200, 200)]
     got = {r["node"]: r["root"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
