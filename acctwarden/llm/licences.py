@@ -3,8 +3,8 @@
 Each line of a document is a paragraph.  A sparse multinomial logistic
 regression over hashed words and word pairs gives each paragraph a licence
 family or ``unknown``.  It learns the families from pieces of the templates
-below, alone and amid corpus words, and ``unknown`` from corpus paragraphs
-that are scored and quote no template.
+below, alone and amid corpus words, and ``unknown`` from all corpus
+paragraphs that are scored and quote no template.
 The probability that a family needs is set on held-out paragraphs so that at
 most ``FALSE_RATE`` of the unknown ones pass.  A prediction counts only if half
 of the notice's word pairs occur in the family's templates.
@@ -17,6 +17,8 @@ a notice give no licence; a document with several notices lists all.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -83,12 +85,10 @@ TEMPLATES = {
 FAMILIES = ["unknown", *TEMPLATES]
 #: Words of a template that a training piece spans at least.
 PIECE = 4
-#: Corpus paragraphs drawn for training, at most about this many; the scored ones among them serve the unknown class.
-DRAWN_ROWS = 20_000
 #: A paragraph quotes a template if it holds this many of its word pairs, or more than half of them.
 QUOTED = 8
-#: Drawn paragraphs whose words stand around template pieces in training.
-AROUND_ROWS = 200
+#: Paragraphs whose words surround each template piece in training, at least, where there are as many.
+AROUND = 25
 FALSE_RATE = 0.001
 CONFIRM = 0.5
 BUCKETS = 1 << 14
@@ -120,34 +120,48 @@ def comparable(spark: SparkSession) -> Column:
     return F.size(F.filter("pairs", lambda p: p.isin(known))) >= F.greatest(F.lit(1), F.least(F.lit(2), F.size("pairs")))
 
 
-def training_rows(docs: DataFrame) -> DataFrame:
-    """(label, grams, part) of template pieces and of corpus paragraphs."""
-    spark = docs.sparkSession
-    piece = with_grams(template_table(spark), "notice")
+def paragraphs(docs: DataFrame) -> DataFrame:
+    """Each line of ``docs`` (text, ...) that could be confirmed, as ``notice``."""
+    lines = docs.withColumn("notice", F.explode(F.split("text", "\n"))).drop("text")
+    return with_grams(lines, "notice").where(comparable(docs.sparkSession)).drop("tokens", "pairs", "grams")
+
+
+def template_pieces(spark: SparkSession) -> DataFrame:
+    """(label, notice) of runs of words of the templates."""
     n = F.size("tokens")
-    piece = (piece.withColumn("start", F.explode(F.sequence(F.lit(1), F.greatest(n - PIECE + 1, F.lit(1)))))
-             .withColumn("length", F.explode(F.sequence(F.least(F.lit(PIECE), n - F.col("start") + 1), n - F.col("start") + 1)))
-             .where("start = 1 or length % 3 = 0")
-             .select("label", F.array_join(F.slice("tokens", F.col("start"), F.col("length")), " ").alias("notice")))
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("line")).where("length(line) > 0")
-    total = lines.count()
-    lot = F.pmod(F.xxhash64("line"), F.lit(1_000_000)) / 1e6
-    drawn = stored(lines.where(lot < DRAWN_ROWS / max(total, DRAWN_ROWS)).withColumn("n", F.pmod(F.xxhash64("line", F.lit(3)), F.lit(8))))
+    return (with_grams(template_table(spark), "notice")
+            .withColumn("start", F.explode(F.sequence(F.lit(1), F.greatest(n - PIECE + 1, F.lit(1)))))
+            .withColumn("length", F.explode(F.sequence(F.least(F.lit(PIECE), n - F.col("start") + 1), n - F.col("start") + 1)))
+            .where("start = 1 or length % 3 = 0")
+            .select("label", F.array_join(F.slice("tokens", F.col("start"), F.col("length")), " ").alias("notice")))
+
+
+def training_rows(lines: DataFrame) -> DataFrame:
+    """(label, grams, part, copies) of template pieces and of all ``lines`` (notice) that quote no template."""
+    spark = lines.sparkSession
+    pieces = [(i, *r) for i, r in enumerate(template_pieces(spark).distinct().orderBy("label", "notice").collect())]
+    piece = spark.createDataFrame(pieces, "piece long, label int, notice string")
     notices = with_grams(template_table(spark), "notice").select(F.col("pairs").alias("of"))
     quoted = F.size(F.array_intersect("pairs", "of")) >= F.least(F.lit(QUOTED), F.floor(F.size("of") / 2) + 1)
-    other = with_grams(drawn, "line").where(comparable(spark)).join(F.broadcast(notices), quoted, "left_anti")
-    # Plain uses of the tell-tale words, and notices that stand amid a paragraph's words.
-    plain = spark.createDataFrame([(t,) for t in (
+    other = (with_grams(lines.groupBy("notice").agg(F.count(F.lit(1)).alias("copies")), "notice")
+             .join(F.broadcast(notices), quoted, "left_anti").select("notice", "copies"))
+    # Plain uses of the tell-tale words.
+    plain = spark.createDataFrame([(t, 1) for t in (
         "a driving licence is needed to rent the car", "she lost her license and went home", "the shop sells beer without a licence",
         "the park is in the public domain of the town", "his license was taken by the police", "licensed doctors work in the clinic",
-        "ask for permission before you enter", "the licensing office opens at nine")], "line string")
-    short = F.array_join(F.slice(words(F.col("line")), 1, 12), " ")
-    around = drawn.orderBy(F.xxhash64("line", F.lit(7)), "line").limit(AROUND_ROWS).select("n", short.alias("around"))  # the same in each run
-    amid = (piece.withColumn("n", F.pmod(F.xxhash64("notice"), F.lit(8))).join(F.broadcast(around), "n")
-            .select("label", F.concat_ws(" ", "around", "notice").alias("notice")))
-    rows = (piece.unionByName(amid).unionByName(other.select(F.lit(0).alias("label"), F.col("line").alias("notice")))
-            .unionByName(plain.select(F.lit(0).alias("label"), F.col("line").alias("notice"))))
-    return with_grams(rows, "notice").select("label", "grams", F.pmod(F.xxhash64("notice", F.lit(5)), F.lit(5)).alias("part"))
+        "ask for permission before you enter", "the licensing office opens at nine")], "notice string, copies long")
+    part = F.pmod(F.xxhash64("notice", F.lit(5)), F.lit(5)).alias("part")
+    other = stored(other.unionByName(plain).select("*", part))
+    # Notices also stand amid other words: each paragraph's words surround some pieces, more of them where paragraphs are few.
+    # They stay in the paragraph's part: a held-out paragraph's words are not learned as those of a notice.
+    each = min(len(pieces), math.ceil(AROUND * len(pieces) / other.count()))
+    turn = F.explode(F.sequence(F.lit(0), F.lit(each - 1)))
+    amid = (other.select(F.array_join(F.slice(words(F.col("notice")), 1, 12), " ").alias("around"), F.xxhash64("notice").alias("at"), "part", turn.alias("turn"))
+            .withColumn("piece", F.pmod(F.pmod("at", F.lit(len(pieces))) + F.col("turn"), F.lit(len(pieces))))
+            .join(F.broadcast(piece), "piece").select("label", F.concat_ws(" ", "around", "notice").alias("notice"), "part"))
+    rows = (piece.select("label", "notice", part).unionByName(amid).withColumn("copies", F.lit(1).cast("long"))
+            .unionByName(other.select(F.lit(0).alias("label"), "notice", "part", "copies")))
+    return with_grams(rows, "notice").select("label", "grams", "copies", "part")
 
 
 def best_family(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -159,21 +173,34 @@ def best_family(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def fit(docs: DataFrame) -> tuple[PipelineModel, float]:
-    """The classifier and the probability that a family needs."""
-    rows = stored(training_rows(docs))
+    """The classifier and the probability that a family needs, learned from all of ``docs`` (text)."""
+    return fit_paragraphs(paragraphs(docs.select("text")))
+
+
+def fit_paragraphs(lines: DataFrame) -> tuple[PipelineModel, float]:
+    rows = stored(training_rows(lines))
+    known, unknown = rows.agg(F.sum(F.when(F.col("label") > 0, F.col("copies"))), F.sum(F.when(F.col("label") == 0, F.col("copies")))).first()
+    # However large the corpus, its plain paragraphs weigh as much as the notices that stand amid the same words.
+    weight = F.when(F.col("label") > 0, F.lit(1.0)).otherwise(F.col("copies") * (known / unknown))
     model = Pipeline(stages=[
         HashingTF(inputCol="grams", outputCol="features", numFeatures=BUCKETS, binary=True),
         LogisticRegression(family="multinomial", regParam=1e-4, maxIter=60, probabilityCol="all", rawPredictionCol="raw",
-                           predictionCol="predicted")]).fit(rows.where("part > 0"))
+                           predictionCol="predicted", weightCol="weight")]).fit(rows.where("part > 0").withColumn("weight", weight))
+    # Rounded, so that the values counted stay few.
     passed = best_family(model, rows.where("part = 0 and label = 0")).agg(
-        F.percentile("probability", F.lit(1 - FALSE_RATE))).first()[0]
+        F.percentile(F.round("probability", 6), F.lit(1 - FALSE_RATE), F.col("copies"))).first()[0]
     return model, min(0.9, max(0.5, passed or 0.0))
 
 
 def find_licences(docs: DataFrame, model: PipelineModel, needed: float) -> DataFrame:
     """Confirmed notices of ``docs`` (doc_id, text, ...): one row each with family, probability and similarity."""
-    notices = with_grams(docs.withColumn("notice", F.explode(F.split("text", "\n"))), "notice").where(comparable(docs.sparkSession))
-    known = (with_grams(template_table(docs.sparkSession), "notice").groupBy(F.col("label").alias("best"), "family")
+    return confirmed(paragraphs(docs), model, needed)
+
+
+def confirmed(lines: DataFrame, model: PipelineModel, needed: float) -> DataFrame:
+    """The ``lines`` (notice, ...) that the model and the templates take for a notice."""
+    notices = with_grams(lines, "notice")
+    known = (with_grams(template_table(lines.sparkSession), "notice").groupBy(F.col("label").alias("best"), "family")
              .agg(F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("known")))
     scored = best_family(model, notices).where(F.col("probability") >= needed)
     # The notice may stand amid other words: only pairs from its first to its last known one are compared.
@@ -191,7 +218,8 @@ def find_licences(docs: DataFrame, model: PipelineModel, needed: float) -> DataF
 def scan_licences(spark: SparkSession, root: str) -> DataFrame:
     """The licence families named in each document, none for most."""
     docs = read(spark, root, "documents").select("doc_id", "text")
-    found = find_licences(docs.withColumn("mark", F.xxhash64("text")), *fit(docs))
+    lines = stored(paragraphs(docs.withColumn("mark", F.xxhash64("text"))))
+    found = confirmed(lines, *fit_paragraphs(lines))
     per = found.groupBy(F.col("doc_id").alias("of"), "mark").agg(
         F.array_sort(F.collect_set("family")).alias("licences"), F.max_by("family", "probability").alias("licence"),
         F.max("probability").alias("probability"), F.max("similarity").alias("similarity"))

@@ -84,6 +84,14 @@ def test_plain_lines_that_share_words_with_notices_are_not_marked(frame, rng):
     assert [r["doc_id"] for r in licences.find_licences(table, *licences.fit(table)).collect()] == [1000]
 
 
+def test_every_plain_paragraph_is_learned_from(frame):
+    # Made-up lines, more than a drawn part of a corpus would hold.
+    docs = [(i, "\n".join(f"they rented house {i} {k} under the terms of the licence" for k in range(250))) for i in range(100)]
+    rows = licences.training_rows(licences.paragraphs(frame(docs + docs[:1]).select("text")))
+    plain = rows.where("label = 0 and array_contains(grams, 'rented house')").selectExpr("count(1)", "sum(copies)").first()
+    assert tuple(plain) == (25_000, 25_250)
+
+
 # --------------------------------------------------------- language model
 
 def test_base_scores_and_counts(frame, rng):
