@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
@@ -22,23 +23,45 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """The session's setting ``name`` is ``value`` for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+@contextmanager
+def new_step(spark: SparkSession) -> Iterator[str]:
+    """A new folder for a step, whose shuffle files are freed at once, as only its result is read again."""
+    name = f"step-{uuid.uuid4().hex}"
+    _steps[name] = f"{work_dir(spark)}/{name}"
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        yield _steps[name]
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to a new folder under the shared checkpoint folder and read back.
 
     The files outlive lost executors and cut the lineage of iterative steps.
-    They stay, like Spark's checkpoints, until the folder is cleaned.  The
-    step's shuffle files are freed at once, as only its result is read again.
+    They stay, like Spark's checkpoints, until the folder is cleaned.
     """
+    with new_step(df.sparkSession) as path:
+        return materialize(df, df.sparkSession, path)
+
+
+def stored_by(df: DataFrame, key: str) -> DataFrame:
+    """``df`` stored in Spark's buckets of ``key``, so that joins by it leave these rows where they lie."""
     spark = df.sparkSession
-    name = f"step-{uuid.uuid4().hex}"
-    _steps[name] = f"{work_dir(spark)}/{name}"
-    free = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(free)
-    spark.conf.set(free, "true")
-    try:
-        return materialize(df, spark, _steps[name])
-    finally:
-        spark.conf.set(free, before)
+    with new_step(spark) as path:
+        name = path.split("/")[-1].replace("-", "_")
+        df.write.bucketBy(partitions(spark), key).option("path", path).saveAsTable(name)
+        rows = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")  # forgets the name; the files stay
+        return rows
 
 
 def discard(steps: DataFrame | list[DataFrame]) -> None:

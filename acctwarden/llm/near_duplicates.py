@@ -20,14 +20,15 @@ smallest id.  Repeated rows are copies.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctwarden.llm.common import discard, read, runs, stored
+from acctwarden.llm.common import discard, read, runs, stored, stored_by
 from acctwarden.llm.components import components
 from acctwarden.llm.fingerprints import with_shingles
 
@@ -55,21 +56,31 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The buckets (key, path) that sets (key, shingles, paths) move on to."""
-    for batch in batches:
-        keys, paths = [], []
-        for key, shingles, now in zip(batch.column("key"), batch.column("shingles"), batch.column("paths")):
-            tokens = shingles.values.to_numpy().view(np.uint64)
-            at = now.values.to_numpy().view(np.uint64)
-            rate = 1.0 / (SIMILARITY * max(len(tokens), 1))
-            drawn = mixed(tokens[None, :] ^ mixed(at)[:, None])
-            chosen = drawn[drawn < np.uint64(min(rate, 1.0) * (2 ** 64 - 2048))]
-            if len(chosen):
-                keys += [key.as_py()] * len(chosen)
-                paths.append(mixed(chosen).view(np.int64))
-        if keys:
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(np.concatenate(paths))], ["key", "path"])
+def split(tries: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each set and depth, the buckets that it would leave (path) and those that it would move on to (next).
+
+    These follow from the set alone, so texts are read once however deep buckets are split.
+    """
+    starts = np.arange(1, tries + 1, dtype=np.uint64)
+
+    def moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [([], [], [0]) for _ in range(DEPTH)]
+            for shingles in batch.column("shingles"):
+                tokens, at = shingles.values.to_numpy().view(np.uint64), starts
+                rate = 1.0 / (SIMILARITY * max(len(tokens), 1))
+                for left, reached, ends in found:
+                    drawn = mixed(tokens[None, :] ^ mixed(at)[:, None])
+                    row, column = np.nonzero(drawn < np.uint64(min(rate, 1.0) * (2 ** 64 - 2048)))
+                    left.append(at[row])
+                    at = mixed(drawn[row, column])
+                    reached.append(at)
+                    ends.append(ends[-1] + len(at))
+            if batch.num_rows:
+                lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+                    [pa.array(np.concatenate(x).view(np.int64)) for x in (left, reached)], ["path", "next"])) for left, reached, ends in found]
+                yield pa.RecordBatch.from_arrays([batch.column("key"), *lists], ["key", *(f"moves{d}" for d in range(1, DEPTH + 1))])
+    return moves
 
 
 def similar(left: pa.Table, right: pa.Table) -> np.ndarray:
@@ -124,33 +135,24 @@ def link_counts(left: pa.Table, right: pa.Table) -> pa.Table:
     return pa.table({"key": left.column("key"), "links": pa.array(similar(left, right).sum(axis=1) - own, pa.int64())})
 
 
-def compared(members: DataFrame, sets: DataFrame, work, schema: str, mirrored: bool, steps: list[DataFrame]) -> DataFrame:
+def compared(members: DataFrame, sets: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str, mirrored: bool) -> DataFrame:
     """Run ``work`` on each group of ``members`` (group, key, size), large groups by pairs of blocks.
 
-    ``mirrored`` compares each pair of blocks from both sides.  ``steps`` gets
-    what can be discarded once the result is stored.
+    ``mirrored`` compares each pair of blocks from both sides.
     """
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in runs(batches, "group"):
-            yield from work(table, table).to_batches()
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in runs(batches, "pair"):
+            left, right = (table.filter(pc.equal(table.column("mine"), table.column(c))) for c in ("i", "j"))
+            yield from work(left, right).to_batches()
+            if mirrored and table.column("i")[0] != table.column("j")[0]:
+                yield from work(right, left).to_batches()
 
-    placed = members.join(sets, "key")
-    small = (placed.where(F.col("size") <= BLOCK).select("group", "key", "shingles")
-             .repartition("group").sortWithinPartitions("group").mapInArrow(whole, schema))
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    large = stored(placed.where(F.col("size") > BLOCK).withColumn("blocks", blocks)
-                   .withColumn("mine", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")))
-    steps.append(large)
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    above, below = F.sequence(F.col("mine"), F.col("blocks") - 1), F.sequence(F.lit(0), F.col("mine"))
-    left = large.select("group", F.col("mine").alias("i"), F.explode(every if mirrored else above).alias("j"), "key", "shingles")
-    right = large.select(F.col("group").alias("group_"), F.explode(every if mirrored else below).alias("i_"), F.col("mine").alias("j_"),
-                         F.col("key").alias("key_"), F.col("shingles").alias("shingles_"))
-
-    def paired(a: pa.Table, b: pa.Table) -> pa.Table:
-        return work(a, b.rename_columns([c.rstrip("_") for c in b.column_names]))
-
-    return small.unionByName(left.groupBy("group", "i", "j").cogroup(right.groupBy("group_", "i_", "j_")).applyInArrow(paired, schema))
+    placed = (members.withColumn("blocks", blocks).withColumn("mine", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")).join(sets, "key")
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .withColumns({"i": F.least("mine", "other"), "j": F.greatest("mine", "other")}))
+    return (placed.select(F.concat_ws(" ", F.hex("group"), "i", "j").alias("pair"), "mine", "i", "j", "key", "shingles")
+            .repartition("pair").sortWithinPartitions("pair").mapInArrow(each, schema))
 
 
 def text_key(text: str = "text"):
@@ -175,43 +177,37 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     A third of the buckets is compared first.  As runs gather the same texts again,
     most other buckets then hold texts of one class only and need no comparison.
     """
-    steps: list[DataFrame] = []
     texts = docs.select(text_key().alias("key"), "text")
-    starts = F.array(*[F.lit(i + 1).cast("bigint") for i in range(runs_needed(RECALL, DEPTH))])
-    now = text_sets(texts).withColumn("paths", starts).mapInArrow(split, "key binary, path long")
-    found = None
+    move = "array<struct<path:long,next:long>>"
+    moves = stored(text_sets(texts).mapInArrow(split(runs_needed(RECALL, DEPTH)), ", ".join(["key binary", *(f"moves{d} {move}" for d in range(1, DEPTH + 1))])))
+    steps = [moves]
+    found = large = None
     for depth in range(1, DEPTH + 1):
-        rows = stored(now.distinct())
-        steps.append(rows)
-        buckets = rows.groupBy("path").agg(F.count(F.lit(1)).alias("size"),
-                                           F.sum(F.xxhash64("key").cast("decimal(38,0)")).alias("who")).where("size > 1")
-        large = F.col("size") > (SMALL if depth < DEPTH else float("inf"))
+        now = moves.select("key", F.inline(f"moves{depth}"))
+        rows = stored((now if large is None else now.join(large, "path")).select("key", F.col("next").alias("path")).distinct())
+        buckets = stored(rows.groupBy("path").agg(F.count(F.lit(1)).alias("size"),
+                                                  F.sum(F.xxhash64("key").cast("decimal(38,0)")).alias("who")).where("size > 1"))
+        steps += [rows, buckets]
+        is_large = F.col("size") > (SMALL if depth < DEPTH else float("inf"))
+        large = buckets.where(is_large).select("path")
         # Runs often gather the same texts again: one bucket of each kind is enough.
-        ready = buckets.where(~large).groupBy("size", "who").agg(F.min("path").alias("path")).select("path", "size")
+        ready = buckets.where(~is_large).groupBy("size", "who").agg(F.min("path").alias("path")).select("path", "size")
         members = rows.join(ready, "path").select(F.col("path").alias("group"), "key", "size")
         found = members if found is None else found.unionByName(members)
-        if depth < DEPTH:
-            # Stored, as it both picks the texts to split further and tells their buckets.
-            open_rows = stored(rows.join(buckets.where(large).select("path"), "path").groupBy("key").agg(F.collect_list("path").alias("paths")))
-            steps.append(open_rows)
-            now = (text_sets(texts.join(open_rows.select("key"), "key", "left_semi").dropDuplicates(["key"]))
-                   .join(open_rows, "key").mapInArrow(split, "key binary, path long"))
     found = stored(found)
     discard(steps)
-    sets = stored(text_sets(texts.join(found.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])))
+    sets = stored_by(text_sets(texts.join(found.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])), "key")
     early = F.pmod(F.xxhash64("group"), F.lit(3)) == 0
-    first = components(compared(found.where(early), sets, spanning_links, "a binary, b binary", False, steps))
-    discard(steps)
+    first = components(compared(found.where(early), sets, spanning_links, "a binary, b binary", False))
     rest = stored(still_open(found.where(~early), first))
-    links = compared(rest, sets, spanning_links, "a binary, b binary", False, steps)
+    links = compared(rest, sets, spanning_links, "a binary, b binary", False)
     nodes = components(links.unionByName(first.select(F.col("node").alias("a"), F.col("root").alias("b"))))
-    discard([*steps, found, rest, first])
+    discard([found, rest, first])
     sizes = nodes.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
     classes = nodes.join(sizes, "root").select(F.col("root").alias("group"), F.col("node").alias("key"), "size")
-    steps = [nodes, sets]
-    counts = compared(classes, sets, link_counts, "key binary, links long", True, steps).groupBy("key").agg(F.sum("links").alias("links"))
+    counts = compared(classes, sets, link_counts, "key binary, links long", True).groupBy("key").agg(F.sum("links").alias("links"))
     done = stored(nodes.select(F.col("node").alias("key"), "root").join(counts, "key"))
-    discard(steps)
+    discard([nodes, sets])
     return done
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from acctwarden.llm import near_duplicates as near
 from acctwarden.llm import repeated_passages as passages
-from acctwarden.llm.common import discard, stored
+from acctwarden.llm.common import discard, stored, stored_by
 from acctwarden.llm.components import components
 from corpus_rows import sentence, shingles
 
@@ -95,6 +95,16 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 140)}
 
 
+def test_rows_stored_by_key_are_joined_where_they_lie(spark):
+    step = stored_by(spark.range(100).withColumnRenamed("id", "key"), "key")
+    joined = spark.range(50).selectExpr("id * 3 as key").hint("merge").join(step, "key")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(key") == 1
+    assert joined.count() == 34
+    own = step.inputFiles()[0].removeprefix("file://")
+    discard(step)
+    assert not os.path.exists(own)
+
+
 def test_only_own_steps_are_discarded(spark, tmp_path):
     given = str(tmp_path / "step-of-someone-else")
     spark.range(3).write.parquet(given)
