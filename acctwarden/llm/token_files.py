@@ -40,11 +40,18 @@ LANES, STRETCH = 1_024, 64
 BITS, LOW, WORD = 20, np.uint64(1 << 31), np.uint64(32)
 #: A Python worker keeps this many encoded words, and as many older ones.
 KEPT_WORDS = 150_000
-#: Documents whose texts a worker holds as Python strings at once.
-TOGETHER = 500
-#: A tokenizer cuts before white space and signs that follow a word, so these parts encode on their own.
-PART = re.compile(r"[ \n]*[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ \n!-/:-@\[-`{-~])|[ \n]*[^ \n]+|[ \n]+")
+#: Documents that a worker encodes at once.
+TOGETHER = 1_000
+#: A tokenizer cuts before white space and signs that follow a word, so the parts between encode on their own.
+GAP, SIGN, LETTER = 1, 2, 3
+KINDS = np.zeros(256, dtype=np.uint8)
+KINDS[list(b" \n")] = GAP
+KINDS[[c for c in range(33, 127) if not chr(c).isalnum()]] = SIGN
+KINDS[[c for c in range(128) if chr(c).isalpha()]] = LETTER
 OTHER_SPACE = re.compile(r"[^\S \n]")
+#: One word in the eyes of a byte-level tokenizer, and the signs in it that such a tokenizer spells in another way.
+WORD_PART = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+RESPELLED = " ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
 
 # ---------------------------------------------------------------- the coder
@@ -112,6 +119,20 @@ def decompress(block: dict, table: Frequencies, first: int = 0, last: int | None
 
 # ------------------------------------------------------------- the tokenizer
 
+def part_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where the parts of texts begin; ``data`` holds the texts' bytes and ``starts`` where each text begins."""
+    kinds = KINDS[data]
+    before, now = kinds[:-1], kinds[1:]
+    first = np.zeros(len(data) + 1, dtype=bool)
+    first[1:-1] = (now == GAP) & (before != GAP)
+    signs = np.flatnonzero((now == SIGN) & ((before == LETTER) | (before == 0))) + 1
+    # Letters from À to ÿ take two bytes, the first of which is 0xC3; the signs × and ÷ stand among them.
+    accented = (data[signs - 2] == 0xC3) & (data[signs - 1] >= 0x80) & (data[signs - 1] != 0x97) & (data[signs - 1] != 0xB7)
+    first[signs[(kinds[signs - 1] == LETTER) | accented & (signs > 1)]] = True
+    first[starts] = True
+    return np.flatnonzero(first[:-1])
+
+
 class Encoder(dict):
     """The 32-bit ids of parts of texts, encoded when first asked for.
 
@@ -122,32 +143,58 @@ class Encoder(dict):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
+        cut = self.tokenizer.pre_tokenizer
+        by_bytes = isinstance(cut, ByteLevel) and cut.use_regex and not cut.add_prefix_space and self.tokenizer.normalizer is None
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        #: How the model spells the signs of a word; None where words need the whole tokenizer.
+        self.spelling = str.maketrans({c: spell(c)[0][0] for c in RESPELLED}) if by_bytes else None
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, part: str) -> bytes:
         ids = self.older.get(part)
         if ids is None:
-            ids = self.plain(part)
+            ids = self.word(part) if self.spelling and WORD_PART.fullmatch(part) else self.plain(part)
         if len(part) <= 100:  # longer ones are unlikely to come again
             self[part] = ids
         return ids
 
+    def word(self, part: str) -> bytes:
+        """The ids of one word straight from the tokenizer's model, as there is nothing to cut."""
+        return array("i", [token.id for token in self.model.tokenize(part.translate(self.spelling))]).tobytes()
+
     def plain(self, text: str) -> bytes:
         return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a text; one with a special token's name goes to the tokenizer whole."""
-        if not text:
-            return b""
-        if OTHER_SPACE.search(text) or any(name in text for name in self.special):
-            return self.plain(text)
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text, for which every different part of them is looked up once.
+
+        A text with a special token's name goes to the tokenizer whole.
+        """
         if len(self) > KEPT_WORDS:
             self.older = dict(self)
             self.clear()
-        return b"".join(map(self.__getitem__, PART.findall(text)))
+        whole = {i: self.plain(t) for i, t in enumerate(texts) if t and (OTHER_SPACE.search(t) or any(name in t for name in self.special))}
+        raw = [b"" if i in whole or not t else t.encode() for i, t in enumerate(texts)]
+        data, ends = b"".join(raw), np.cumsum([0, *map(len, raw)])
+        if not data:
+            return [whole.get(i, b"") for i in range(len(texts))]
+        cuts = np.append(part_starts(np.frombuffer(data, dtype=np.uint8), ends), len(data))
+        parts = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]).dictionary_encode()
+        known, codes = [self[part] for part in parts.dictionary.to_pylist()], parts.indices.to_numpy()
+        sizes = np.array([len(ids) // 4 for ids in known])
+        begins, size = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
+        after = np.cumsum(size)
+        ids = np.frombuffer(b"".join(known), dtype=np.int32)[np.repeat(begins - after + size, size) + np.arange(after[-1])]
+        places = np.append(0, after)[np.searchsorted(cuts, ends)].tolist()
+        return [whole[i] if i in whole else ids[a:b].tobytes() for i, (a, b) in enumerate(zip(places, places[1:]))]
+
+    def encode(self, text: str | None) -> bytes:
+        return self.encode_all([text])[0]
 
 
 @functools.cache
@@ -174,9 +221,9 @@ def gathered(tokenizer_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                 "ids": pa.array([b"".join(found)], pa.binary())})
 
         for some in (batch.slice(at, TOGETHER) for batch in batches for at in range(0, batch.num_rows, TOGETHER)):
-            for key, text in zip(some.column("key").to_pylist(), some.column("text").to_pylist()):
+            for key, ids in zip(some.column("key").to_pylist(), encoder(tokenizer_file).encode_all(some.column("text").to_pylist())):
                 keys.append(key)
-                found.append(encoder(tokenizer_file).encode(text) + np.int32(END).tobytes())
+                found.append(ids + np.int32(END).tobytes())
                 size += len(found[-1]) // 4
                 if size >= BLOCK_IDS:
                     yield block()

@@ -93,6 +93,25 @@ def test_words_return_after_the_cache_was_full(monkeypatch):
     assert len(encoder) + len(encoder.older) < 12
 
 
+def test_each_different_part_is_looked_up_once(texts):
+    from tokenizers import Tokenizer
+
+    class Counted(token_files.Encoder):
+        asked = 0
+
+        def __getitem__(self, part):
+            self.asked += 1
+            return super().__getitem__(part)
+
+    file = os.path.join(tokenizer_dir(), "byte_bpe_50k.json")
+    encoder, plain = Counted(file), Tokenizer.from_file(file)
+    encoder.encode_all(["one two, two"] * 200)
+    assert encoder.asked == 3
+    odd = ["it's x'sy a.b.c é. ÿ, 3×! ÷? ß'll", "Ünï,\n\n a  b \n", "", None, " ", "!é", "a\tb", "x<|endoftext|>y", "漢字, 漢. \u00a0a", *texts]
+    got = [np.frombuffer(ids, dtype=np.int32).tolist() for ids in encoder.encode_all(odd)]
+    assert got == [plain.encode(t or "", add_special_tokens=False).ids for t in odd]
+
+
 def test_pieces_equal_the_library_and_decode(frame, texts):
     import sentencepiece
 
