@@ -126,6 +126,19 @@ def test_words_in_a_familiar_order_score_higher(frame, rng):
     assert got[1002]["score"] == got[1003]["score"] < 0 and got[1002]["n_tokens"] == 1
 
 
+def test_chunks_reach_python_one_at_a_time(frame, rng, monkeypatch):
+    at_once, stored = [], language_model.stored
+
+    def noted(df):
+        at_once.append(df.sparkSession.conf.get(language_model.ROWS_AT_ONCE))
+        return stored(df)
+
+    monkeypatch.setattr(language_model, "stored", noted)
+    docs = frame([(i, sentence(rng, 20)) for i in range(20)]).select(F.col("doc_id").alias("id"), F.lit(False).alias("held"), "text")
+    assert language_model.score_texts(docs).count() == 20
+    assert at_once[1:] == ["1", "1"] and docs.sparkSession.conf.get(language_model.ROWS_AT_ONCE) == at_once[0] != "1"
+
+
 def test_symbol_probabilities_add_up():
     data = b"some words and some more words\nand others\n" * 50
     for length in language_model.LENGTHS:
