@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -101,6 +102,12 @@ def with_ranges(df: DataFrame, by: str, name: str, pieces: int) -> DataFrame:
             .withColumn(name, F.when(F.col(by).isNull(), -1).otherwise(F.col(name).cast("int"))))
 
 
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of stretches of an array, one stretch after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Tables of neighbouring rows with equal ``key`` from batches that are sorted by it.
 

@@ -122,6 +122,27 @@ def test_pieces_equal_the_library_and_decode(frame, texts):
         assert r["restored"]
 
 
+@pytest.mark.parametrize("few", [1, 16, 1_000_000])
+def test_different_words_are_encoded_together_and_once(texts, monkeypatch, few):
+    import sentencepiece
+
+    asked = []
+
+    class Counted(pieces.Pieces):
+        def encode_words(self, text, sizes):
+            asked.append(len(sizes))
+            return super().encode_words(text, sizes)
+
+    monkeypatch.setattr(pieces, "FEW", few)
+    file = os.path.join(tokenizer_dir(), "piece_bpe_32k.model")
+    encoder, plain = Counted(file), sentencepiece.SentencePieceProcessor(model_file=file)
+    encoder.encode_all(["one two  two\n"] * 200)
+    assert asked == [4]
+    odd = [*texts, " \n \n", "a▁b ▁", "\n\na", "漢🎉\U0010ffff ≋≋", None, ""]
+    ids, offsets = encoder.encode_all(odd)
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [plain.encode(t or "") for t in odd]
+
+
 def test_one_endless_word():
     """A made-up word without any space takes memory in proportion to its length."""
     import random
