@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from acctwarden.llm.common import discard, partitions, read, stored
+from acctwarden.llm.common import discard, partitions, read, spans, stored
 from acctwarden.sources.sinks import work_dir, write_table
 
 END = 0
@@ -152,20 +152,30 @@ class Encoder(dict):
         spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         #: How the model spells the signs of a word; None where words need the whole tokenizer.
         self.spelling = str.maketrans({c: spell(c)[0][0] for c in RESPELLED}) if by_bytes else None
+        self.space = spell(" ")[0][0]
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, part: str) -> bytes:
         ids = self.older.get(part)
         if ids is None:
-            ids = self.word(part) if self.spelling and WORD_PART.fullmatch(part) else self.plain(part)
+            ids = self.word(part) if self.spelling else self.plain(part)
         if len(part) <= 100:  # longer ones are unlikely to come again
             self[part] = ids
         return ids
 
     def word(self, part: str) -> bytes:
-        """The ids of one word straight from the tokenizer's model, as there is nothing to cut."""
-        return array("i", [token.id for token in self.model.tokenize(part.translate(self.spelling))]).tobytes()
+        """The ids of one word straight from the tokenizer's model, as there is nothing to cut; other parts take the whole way."""
+        letters = part[1:] if part[0] == " " else part
+        if letters.isascii() and letters.isalpha():  # only the space is spelled in another way
+            part = letters if letters is part else self.space + letters
+        elif WORD_PART.fullmatch(part):
+            part = part.translate(self.spelling)
+        elif part[0] == "\n" and part[1:].isascii() and part[1:].isalpha():  # one newline is cut from the word after it
+            return self["\n"] + self.word(part[1:])
+        else:
+            return self.plain(part)
+        return array("i", [token.id for token in self.model.tokenize(part)]).tobytes()
 
     def plain(self, text: str) -> bytes:
         return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -185,12 +195,11 @@ class Encoder(dict):
             return [whole.get(i, b"") for i in range(len(texts))]
         cuts = np.append(part_starts(np.frombuffer(data, dtype=np.uint8), ends), len(data))
         parts = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]).dictionary_encode()
-        known, codes = [self[part] for part in parts.dictionary.to_pylist()], parts.indices.to_numpy()
-        sizes = np.array([len(ids) // 4 for ids in known])
+        known, codes = [self[part] for part in parts.dictionary.to_numpy(zero_copy_only=False)], parts.indices.to_numpy()
+        sizes = np.fromiter(map(len, known), dtype=np.int64, count=len(known)) // 4
         begins, size = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
-        after = np.cumsum(size)
-        ids = np.frombuffer(b"".join(known), dtype=np.int32)[np.repeat(begins - after + size, size) + np.arange(after[-1])]
-        places = np.append(0, after)[np.searchsorted(cuts, ends)].tolist()
+        ids = np.frombuffer(b"".join(known), dtype=np.int32)[spans(begins, size)]
+        places = np.append(0, np.cumsum(size))[np.searchsorted(cuts, ends)].tolist()
         return [whole[i] if i in whole else ids[a:b].tobytes() for i, (a, b) in enumerate(zip(places, places[1:]))]
 
     def encode(self, text: str | None) -> bytes:

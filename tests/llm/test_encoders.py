@@ -112,6 +112,23 @@ def test_each_different_part_is_looked_up_once(texts):
     assert got == [plain.encode(t or "", add_special_tokens=False).ids for t in odd]
 
 
+def test_plain_words_skip_the_way_through_the_whole_tokenizer():
+    from tokenizers import Tokenizer
+
+    class Counted(token_files.Encoder):
+        whole = ()
+
+        def plain(self, text):
+            self.whole += (text,)
+            return super().plain(text)
+
+    file = os.path.join(tokenizer_dir(), "byte_bpe_50k.json")
+    encoder, plain = Counted(file), Tokenizer.from_file(file)
+    text = "First line here\nsecond line\nthird\n\nfourth\n fifth"
+    assert np.frombuffer(encoder.encode(text), dtype=np.int32).tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert sorted(encoder.whole) == ["\n", "\n\nfourth", "\n fifth"]
+
+
 def test_pieces_equal_the_library_and_decode(frame, texts):
     import sentencepiece
 
