@@ -8,7 +8,6 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,6 +94,8 @@ def with_ranges(df: DataFrame, by: str, name: str, pieces: int) -> DataFrame:
     The cuts are approximate quantiles, so ranges hold about equally many rows
     however the values are spread.  Only the cuts reach the driver.
     """
+    from pyspark.ml.feature import Bucketizer  # takes 45 MB, which tasks that import this module need not spend
+
     cuts = df.approxQuantile(by, [i / pieces for i in range(1, pieces)], 0.25 / pieces)
     splits = [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
     cut = Bucketizer(splits=splits, inputCol=f"{name}_of", outputCol=name, handleInvalid="keep")

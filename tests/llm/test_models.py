@@ -139,6 +139,22 @@ def test_chunks_reach_python_one_at_a_time(frame, rng, monkeypatch):
     assert at_once[1:] == ["1", "1"] and docs.sparkSession.conf.get(language_model.ROWS_AT_ONCE) == at_once[0] != "1"
 
 
+def test_spark_never_holds_all_answers_of_a_chunk_in_a_row(frame, rng, monkeypatch):
+    read_at_once, plans, stored = [], [], language_model.stored
+
+    def noted(df):
+        read_at_once.append(df.sparkSession.conf.get("spark.sql.parquet.columnarReaderBatchSize"))
+        plans.append(df._jdf.queryExecution().toString())
+        return stored(df)
+
+    monkeypatch.setattr(language_model, "stored", noted)
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 1000)
+    docs = frame([(i, sentence(rng, 20)) for i in range(60)]).select(F.col("doc_id").alias("id"), F.lit(False).alias("held"), "text")
+    assert language_model.score_texts(docs).select("id").distinct().count() == 60
+    assert read_at_once[1:] == ["1", "1"] and docs.sparkSession.conf.get("spark.sql.parquet.columnarReaderBatchSize") == read_at_once[0] != "1"
+    assert not any("collect_list" in plan for plan in plans)
+
+
 def test_symbol_probabilities_add_up():
     data = b"some words and some more words\nand others\n" * 50
     for length in language_model.LENGTHS:
