@@ -151,7 +151,7 @@ def test_spark_never_holds_all_answers_of_a_chunk_in_a_row(frame, rng, monkeypat
     monkeypatch.setattr(language_model, "CHUNK_BYTES", 1000)
     docs = frame([(i, sentence(rng, 20)) for i in range(60)]).select(F.col("doc_id").alias("id"), F.lit(False).alias("held"), "text")
     assert language_model.score_texts(docs).select("id").distinct().count() == 60
-    assert read_at_once[1:] == ["1", "1"] and docs.sparkSession.conf.get("spark.sql.parquet.columnarReaderBatchSize") == read_at_once[0] != "1"
+    assert read_at_once == ["64", "1", "1"] and docs.sparkSession.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "4096"
     assert not any("collect_list" in plan for plan in plans)
 
 
